@@ -1,10 +1,9 @@
 """Plain SQL statements of the hot spot analysis, used to test the DataFrame plans.
 
 They are written for an engine that holds the input tables as views under
-their own names (DuckDB in the tests). They find neighbours with a band
-self-join, which is correct but quadratic inside each band, so they are
-meant for small test tables only; the DataFrame plans use the tile-local
-aggregation of ``hotgrid.operators.neighbors``.
+their own names (DuckDB in the tests). They find neighbours by joining each
+cell to the cube at its 26 offsets, a different method from the tile-local
+aggregation of ``hotgrid.operators.neighbors``, so the two check each other.
 """
 
 from __future__ import annotations
@@ -73,18 +72,25 @@ def moments_sql(cube: str = "cube", by: str = "") -> str:
     """
 
 
-def local_sql(cube: str = "cube", by: str = "") -> str:
-    """Occupied cells with k > 0 via a band self-join."""
-    same = "".join(f" AND o.{b} = c.{b}" for b in by.split(",") if b.strip()) if by else ""
-    sel = "".join(f"c.{b.strip()}, " for b in by.split(",") if b.strip()) if by else ""
+OFFSETS_SQL = (
+    "SELECT CAST(x.range AS INTEGER) AS dx, CAST(y.range AS INTEGER) AS dy, CAST(t.range AS INTEGER) AS dt "
+    "FROM range(-1, 2) x, range(-1, 2) y, range(-1, 2) t"
+)
+
+
+def local_sql(cube: str = "cube", by: str = "", sum_type: str = "BIGINT") -> str:
+    """Every occupied cell with its occupied-neighbour count and sum (isolated cells included)."""
+    keys = [b.strip() for b in by.split(",") if b.strip()]
+    same = "".join(f" AND n.{b} = c.{b}" for b in keys)
+    sel = "".join(f"c.{b}, " for b in keys)
     return f"""
-        SELECT {sel} c.cell_x, c.cell_y, c.time_step, any_value(c.value) AS value,
-               count(*) AS neighbor_count, CAST(sum(o.value) AS BIGINT) AS neighbor_sum
-        FROM {cube} c JOIN {cube} o
-          ON o.cell_x BETWEEN c.cell_x - 1 AND c.cell_x + 1
-         AND o.cell_y BETWEEN c.cell_y - 1 AND c.cell_y + 1
-         AND o.time_step BETWEEN c.time_step - 1 AND c.time_step + 1
-         AND NOT (o.cell_x = c.cell_x AND o.cell_y = c.cell_y AND o.time_step = c.time_step){same}
+        SELECT {sel} c.cell_x, c.cell_y, c.time_step, c.value,
+               count(n.value) AS neighbor_count, CAST(coalesce(sum(n.value), 0) AS {sum_type}) AS neighbor_sum
+        FROM {cube} c
+        CROSS JOIN ({OFFSETS_SQL}) o
+        LEFT JOIN {cube} n
+          ON n.cell_x = c.cell_x + o.dx AND n.cell_y = c.cell_y + o.dy AND n.time_step = c.time_step + o.dt
+         AND NOT (o.dx = 0 AND o.dy = 0 AND o.dt = 0){same}
         GROUP BY ALL
     """
 
@@ -96,20 +102,239 @@ def z_sql(k: str = "neighbor_count", a: str = "neighbor_sum") -> str:
     )
 
 
-def hot_spots_sql(points: str | None = None, floor_binning: bool = False, cell: float = 0.001,
-                  step: int = 172800, gi_star: bool = False, sum_type: str = "BIGINT") -> str:
-    points = points or points_sql()
+def scored_cube_sql(cube: str, gi_star: bool = False, sum_type: str = "BIGINT", with_value: bool = False,
+                    order: str = "z_score DESC NULLS LAST, cell_x, cell_y, time_step",
+                    select: str = "cell_x, cell_y, time_step") -> str:
+    """Scored, ranked cells of a cube query (cell_x, cell_y, time_step, value)."""
     k, a = ("(neighbor_count + 1)", "(neighbor_sum + value)") if gi_star else ("neighbor_count", "neighbor_sum")
     return f"""
-        WITH cube AS ({cube_sql(points, cell, step, floor_binning=floor_binning, sum_type=sum_type)}),
+        WITH cube AS ({cube}),
         mom AS ({moments_sql()}),
-        loc AS ({local_sql()}),
+        loc AS (SELECT * FROM ({local_sql(sum_type=sum_type)}) WHERE neighbor_count > 0),
         z AS (SELECT loc.*, {z_sql(k, a)} AS z_score FROM loc, mom),
         za AS (SELECT *, abs(z_score) AS a FROM z)
-        SELECT cell_x, cell_y, time_step, z_score, {P_OF_A} AS p_value
-        FROM za ORDER BY z_score DESC NULLS LAST, cell_x, cell_y, time_step
+        SELECT {select}, z_score, {P_OF_A} AS p_value{", value" if with_value else ""}
+        FROM za ORDER BY {order}
     """
 
 
+def hot_spots_sql(points: str | None = None, floor_binning: bool = False, cell: float = 0.001,
+                  step: int = 172800, gi_star: bool = False, sum_type: str = "BIGINT",
+                  with_value: bool = False) -> str:
+    cube = cube_sql(points or points_sql(), cell, step, floor_binning=floor_binning, sum_type=sum_type)
+    return scored_cube_sql(cube, gi_star, sum_type, with_value)
+
+
+CUBE = cube_sql(points_sql())
+SCORED = hot_spots_sql(with_value=True)
+
 # Ranked hot spot cells of the reference setting over every trips row.
 HOT_SPOTS_SQL = hot_spots_sql()
+
+# Every trips row reduced to its weighted drop-off point.
+DROPOFF_POINTS_SQL = """
+    SELECT trip_id, received_at, dropoff_ts AS ts, dropoff_lon AS lon, dropoff_lat AS lat,
+           CAST(passenger_count AS BIGINT) AS weight
+    FROM trips
+"""
+
+# Drop-off positions inside the absolute-value study box.
+FILTER_STUDY_AREA_SQL = """
+    SELECT trip_id, received_at, dropoff_lon, dropoff_lat FROM trips
+    WHERE abs(dropoff_lon) BETWEEN 73.7 AND 74.25 AND abs(dropoff_lat) BETWEEN 40.5 AND 40.9
+"""
+
+_QX = "CAST(trunc(dropoff_lon / CAST(0.001 AS DOUBLE)) AS BIGINT)"
+_QY = "CAST(trunc(dropoff_lat / CAST(0.001 AS DOUBLE)) AS BIGINT)"
+
+# Truncating grid index of every non-null drop-off position.
+ASSIGN_GRID_CELLS_SQL = f"""
+    SELECT trip_id, received_at,
+           CASE WHEN {_QX} < 0 AND dropoff_lon % CAST(0.001 AS DOUBLE) <> 0 THEN {_QX} - 1 ELSE {_QX} END AS cell_x,
+           CASE WHEN {_QY} < 0 AND dropoff_lat % CAST(0.001 AS DOUBLE) <> 0 THEN {_QY} - 1 ELSE {_QY} END AS cell_y
+    FROM trips WHERE dropoff_lon IS NOT NULL AND dropoff_lat IS NOT NULL
+"""
+
+_D = "(date_diff('minute', TIMESTAMP '2015-01-01 00:00:00', date_trunc('minute', dropoff_ts)) * 60)"
+_QT = f"CAST(trunc({_D} / 172800.0) AS BIGINT)"
+
+# Truncating 2-day step index of every drop-off time.
+ASSIGN_TIME_STEPS_SQL = f"""
+    SELECT trip_id, received_at,
+           CASE WHEN {_QT} < 0 AND {_D} % 172800 <> 0 THEN {_QT} - 1 ELSE {_QT} END AS time_step
+    FROM trips
+"""
+
+# The sparse cube of passenger sums.
+BUILD_CUBE_SQL = f"SELECT cell_x, cell_y, time_step, value FROM ({CUBE})"
+
+# The cube with its row counts, as persisted.
+WRITE_CUBE_TABLE_SQL = f"SELECT cell_x, cell_y, time_step, value, trips FROM ({CUBE})"
+
+# Global moments of the cube.
+CELL_MOMENTS_SQL = f"WITH cube AS ({CUBE}) {moments_sql()}"
+
+# 27 copies of every occupied cell, one per offset.
+EXPAND_NEIGHBORHOOD_SQL = f"""
+    WITH cube AS ({CUBE})
+    SELECT c.cell_x + o.dx AS cell_x, c.cell_y + o.dy AS cell_y, c.time_step + o.dt AS time_step,
+           o.dx, o.dy, o.dt, c.value
+    FROM cube c CROSS JOIN ({OFFSETS_SQL}) o
+"""
+
+# Neighbour count and sum at every position within one step of an occupied cell.
+NEIGHBOR_SUMS_SQL = f"""
+    WITH cube AS ({CUBE}),
+    pos AS (SELECT DISTINCT c.cell_x + o.dx AS cell_x, c.cell_y + o.dy AS cell_y, c.time_step + o.dt AS time_step
+            FROM cube c CROSS JOIN ({OFFSETS_SQL}) o)
+    SELECT p.cell_x, p.cell_y, p.time_step, any_value(me.value) AS value,
+           count(n.value) AS neighbor_count, CAST(coalesce(sum(n.value), 0) AS BIGINT) AS neighbor_sum
+    FROM pos p
+    LEFT JOIN cube me ON me.cell_x = p.cell_x AND me.cell_y = p.cell_y AND me.time_step = p.time_step
+    CROSS JOIN ({OFFSETS_SQL}) o
+    LEFT JOIN cube n ON n.cell_x = p.cell_x + o.dx AND n.cell_y = p.cell_y + o.dy AND n.time_step = p.time_step + o.dt
+         AND NOT (o.dx = 0 AND o.dy = 0 AND o.dt = 0)
+    GROUP BY p.cell_x, p.cell_y, p.time_step
+"""
+
+# Occupied cells with their neighbour terms, isolated ones included.
+KEEP_OCCUPIED_CELLS_SQL = f"WITH cube AS ({CUBE}) {local_sql()}"
+
+# Occupied cells with at least one occupied neighbour.
+DROP_ISOLATED_CELLS_SQL = f"WITH cube AS ({CUBE}) SELECT * FROM ({local_sql()}) WHERE neighbor_count > 0"
+
+# The reference z-score of every cell with an occupied neighbour.
+GETIS_ORD_SCORES_SQL = f"""
+    WITH cube AS ({CUBE}), mom AS ({moments_sql()}),
+    loc AS (SELECT * FROM ({local_sql()}) WHERE neighbor_count > 0)
+    SELECT cell_x, cell_y, time_step, value, neighbor_count, neighbor_sum, {z_sql()} AS z_score FROM loc, mom
+"""
+
+# z-scores with their two-tailed p-values.
+ADD_P_VALUES_SQL = f"SELECT cell_x, cell_y, time_step, z_score, p_value FROM ({HOT_SPOTS_SQL})"
+
+# The scored cells with their rank.
+SORT_BY_SCORE_SQL = f"""
+    SELECT row_number() OVER (ORDER BY z_score DESC NULLS LAST, cell_x, cell_y, time_step) AS rank, *
+    FROM ({HOT_SPOTS_SQL}) ORDER BY rank
+"""
+
+# The 100 hottest cells.
+TOP_HOT_CELLS_SQL = f"SELECT CAST(rank AS INTEGER) AS rank, * EXCLUDE (rank) FROM ({SORT_BY_SCORE_SQL}) WHERE rank <= 100"
+
+# Significant cold cells, coldest first.
+COLD_SPOTS_SQL = f"""
+    SELECT * FROM ({HOT_SPOTS_SQL}) WHERE z_score < 0 AND p_value < 0.05
+    ORDER BY z_score, cell_x, cell_y, time_step
+"""
+
+# Cells significant at 90 percent or more, with kind and confidence.
+SIGNIFICANT_HOT_SPOTS_SQL = f"""
+    SELECT *, CASE WHEN z_score > 0 THEN 'hot' ELSE 'cold' END AS kind,
+           CAST(CASE WHEN p_value < 0.01 THEN 99 WHEN p_value < 0.05 THEN 95 ELSE 90 END AS INTEGER) AS confidence
+    FROM ({HOT_SPOTS_SQL}) WHERE p_value < 0.10
+    ORDER BY z_score DESC NULLS LAST, cell_x, cell_y, time_step
+"""
+
+# Benjamini-Hochberg q-values at 5 percent.
+FDR_HOT_SPOTS_SQL = f"""
+    WITH s AS (SELECT * FROM ({HOT_SPOTS_SQL}) WHERE p_value IS NOT NULL),
+    r AS (SELECT *, row_number() OVER (ORDER BY p_value, cell_x, cell_y, time_step) AS j, count(*) OVER () AS total FROM s),
+    q AS (SELECT *, least(1.0, min(total * p_value / j) OVER (ORDER BY j ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS q_value FROM r)
+    SELECT cell_x, cell_y, time_step, z_score, p_value, q_value FROM q WHERE q_value <= 0.05
+    ORDER BY z_score DESC NULLS LAST, cell_x, cell_y, time_step
+"""
+
+# Cells and passengers per confidence band.
+SIGNIFICANCE_BANDS_SQL = f"""
+    SELECT CASE WHEN z_score IS NULL THEN 'undefined'
+                WHEN p_value >= 0.10 OR z_score = 0 THEN 'not significant'
+                ELSE (CASE WHEN z_score > 0 THEN 'hot ' ELSE 'cold ' END)
+                     || (CASE WHEN p_value < 0.01 THEN '99' WHEN p_value < 0.05 THEN '95' ELSE '90' END) END AS band,
+           count(*) AS cells, CAST(sum(value) AS BIGINT) AS passengers
+    FROM ({SCORED}) GROUP BY 1
+"""
+
+# Hot steps per map cell.
+HOT_SPOT_PERSISTENCE_SQL = f"""
+    SELECT cell_x, cell_y, count(*) AS scored_steps,
+           count(*) FILTER (WHERE z_score > 0 AND p_value < 0.05) AS hot_steps,
+           min(time_step) FILTER (WHERE z_score > 0 AND p_value < 0.05) AS first_hot_step,
+           max(time_step) FILTER (WHERE z_score > 0 AND p_value < 0.05) AS last_hot_step,
+           max(z_score) AS max_z
+    FROM ({HOT_SPOTS_SQL}) GROUP BY cell_x, cell_y
+"""
+
+# Mann-Kendall S per map cell, by the pairwise definition.
+HOT_SPOT_TREND_SQL = f"""
+    WITH s AS (SELECT * FROM ({HOT_SPOTS_SQL}) WHERE z_score IS NOT NULL),
+    m AS (SELECT cell_x, cell_y, count(*) AS steps, min(time_step) AS first_step, max(time_step) AS last_step
+          FROM s GROUP BY ALL HAVING count(*) >= 4),
+    pairs AS (
+        SELECT a.cell_x, a.cell_y,
+               sum(CASE WHEN abs(b.z_score - a.z_score) <= 1e-9 * greatest(abs(a.z_score), abs(b.z_score)) THEN 0
+                        ELSE sign(b.z_score - a.z_score) END) AS s_stat
+        FROM s a JOIN s b ON a.cell_x = b.cell_x AND a.cell_y = b.cell_y AND a.time_step < b.time_step
+        GROUP BY ALL)
+    SELECT m.cell_x, m.cell_y, steps, first_step, last_step, CAST(coalesce(s_stat, 0) AS BIGINT) AS s_stat
+    FROM m LEFT JOIN pairs USING (cell_x, cell_y)
+"""
+
+# Each cube cell with its centred three-step moving sum and previous occupied step.
+CELL_TIME_SERIES_SQL = f"""
+    WITH cube AS ({CUBE})
+    SELECT c.cell_x, c.cell_y, c.time_step, c.value,
+           CAST((SELECT sum(o.value) FROM cube o WHERE o.cell_x = c.cell_x AND o.cell_y = c.cell_y
+                 AND o.time_step BETWEEN c.time_step - 1 AND c.time_step + 1) AS BIGINT) AS moving_sum,
+           (SELECT max(o.time_step) FROM cube o WHERE o.cell_x = c.cell_x AND o.cell_y = c.cell_y
+                 AND o.time_step < c.time_step) AS prev_step
+    FROM cube c
+"""
+
+# Global Moran's I over 26-neighbour links, from explicit pairs.
+GLOBAL_MORANS_I_SQL = f"""
+    WITH cube AS ({CUBE}), mom AS ({moments_sql()}),
+    pairs AS (SELECT (c.value - mean) * (n.value - mean) AS cross_dev
+              FROM cube c CROSS JOIN mom CROSS JOIN ({OFFSETS_SQL}) o
+              JOIN cube n ON n.cell_x = c.cell_x + o.dx AND n.cell_y = c.cell_y + o.dy AND n.time_step = c.time_step + o.dt
+              WHERE NOT (o.dx = 0 AND o.dy = 0 AND o.dt = 0)),
+    dev AS (SELECT sum((value - mean) * (value - mean)) AS ss FROM cube, mom)
+    SELECT (SELECT n FROM mom) AS n, (SELECT count(*) FROM pairs) AS links,
+           CASE WHEN (SELECT count(*) FROM pairs) = 0 OR ss = 0 THEN NULL
+                ELSE (SELECT n FROM mom) * 1.0 / (SELECT count(*) FROM pairs) * (SELECT sum(cross_dev) FROM pairs) / ss END AS morans_i
+    FROM dev
+"""
+
+# Local Moran's I and quadrant of every cell with an occupied neighbour.
+LOCAL_MORANS_I_SQL = f"""
+    WITH cube AS ({CUBE}), mom AS ({moments_sql()}),
+    loc AS (SELECT * FROM ({local_sql()}) WHERE neighbor_count > 0),
+    l AS (SELECT loc.*, value - mean AS dev, neighbor_sum - neighbor_count * mean AS lag, stddev * stddev AS v FROM loc, mom)
+    SELECT cell_x, cell_y, time_step, CASE WHEN v = 0 THEN NULL ELSE dev / v * lag END AS local_i,
+           CASE WHEN dev > 0 AND lag > 0 THEN 'HH' WHEN dev < 0 AND lag < 0 THEN 'LL'
+                WHEN dev > 0 AND lag < 0 THEN 'HL' WHEN dev < 0 AND lag > 0 THEN 'LH' ELSE 'none' END AS quadrant
+    FROM l
+"""
+
+# Cells and passengers by value bucket and neighbour count.
+CUBE_VALUE_HISTOGRAM_SQL = f"""
+    WITH cube AS ({CUBE})
+    SELECT CAST(CASE WHEN value = 0 THEN 0 ELSE length(bin(value)) END AS INTEGER) AS bucket,
+           CAST(neighbor_count AS INTEGER) AS neighbor_count, count(*) AS cells, CAST(sum(value) AS BIGINT) AS passengers
+    FROM ({local_sql()}) GROUP BY ALL
+"""
+
+# Variants of the flagship.
+HOT_SPOTS_TEXTBOOK_GI_STAR_SQL = hot_spots_sql(gi_star=True)
+HOT_SPOTS_FLOOR_BINNING_SQL = hot_spots_sql(floor_binning=True)
+HOT_SPOTS_200M_TWO_HOURS_SQL = hot_spots_sql(cell=0.0025, step=7200)
+HOT_SPOTS_PICKUPS_SQL = hot_spots_sql(points_sql("pickup_ts", "pickup_lon", "pickup_lat"))
+HOT_SPOTS_TRIP_COUNTS_SQL = hot_spots_sql(points_sql(weight="CAST(1 AS BIGINT)"))
+HOT_SPOTS_FARE_WEIGHTED_SQL = hot_spots_sql(points_sql(weight="total_amount"), sum_type="DOUBLE")
+HOT_SPOTS_TIME_WINDOW_SQL = hot_spots_sql(points_sql(source=(
+    "(SELECT * FROM trips WHERE dropoff_ts >= TIMESTAMP '2015-01-01' AND dropoff_ts < TIMESTAMP '2015-02-01')"
+)))
+DEDUPED_TRIPS = (
+    "(SELECT * FROM trips QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY received_at) = 1)"
+)
+HOT_SPOTS_DEDUPLICATED_SQL = hot_spots_sql(points_sql(source=DEDUPED_TRIPS))
