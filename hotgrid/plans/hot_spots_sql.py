@@ -60,13 +60,14 @@ def cube_sql(points: str, cell: float = 0.001, step: int = 172800, origin: str =
     """
 
 
-def moments_sql(cube: str = "cube", by: str = "") -> str:
+def moments_sql(cube: str = "cube", by: str = "", sum_type: str = "BIGINT") -> str:
     group = f"GROUP BY {by}" if by else ""
     sel = f"{by}," if by else ""
+    square = "value * value" if sum_type == "DOUBLE" else "CAST(value AS HUGEINT) * value"
     return f"""
-        SELECT {sel} count(*) AS n, CAST(coalesce(sum(value), 0) AS BIGINT) AS total,
+        SELECT {sel} count(*) AS n, CAST(coalesce(sum(value), 0) AS {sum_type}) AS total,
                CAST(sum(value) AS DOUBLE) / count(*) AS mean,
-               sqrt(greatest(CAST(sum(CAST(value AS HUGEINT) * value) AS DOUBLE) / count(*)
+               sqrt(greatest(CAST(sum({square}) AS DOUBLE) / count(*)
                     - (CAST(sum(value) AS DOUBLE) / count(*)) * (CAST(sum(value) AS DOUBLE) / count(*)), 0)) AS stddev
         FROM {cube} {group}
     """
@@ -109,7 +110,7 @@ def scored_cube_sql(cube: str, gi_star: bool = False, sum_type: str = "BIGINT",
     k, a = ("(neighbor_count + 1)", "(neighbor_sum + value)") if gi_star else ("neighbor_count", "neighbor_sum")
     return f"""
         WITH cube AS ({cube}),
-        mom AS ({moments_sql()}),
+        mom AS ({moments_sql(sum_type=sum_type)}),
         loc AS (SELECT * FROM ({local_sql(sum_type=sum_type)}) WHERE neighbor_count > 0),
         z AS (SELECT loc.*, {z_sql(k, a)} AS z_score FROM loc, mom),
         za AS (SELECT *, abs(z_score) AS a FROM z)

@@ -81,7 +81,8 @@ class VersionedTable:
 
     def commits(self) -> list[dict]:
         try:
-            rows = self.spark.read.schema("seq long, version string, meta string").json(f"{self.root}/_commits")
+            rows = self.spark.read.schema("seq long, version string, meta string").option("recursiveFileLookup", "true").json(
+                f"{self.root}/_commits")
             latest = rows.orderBy(F.col("seq").desc()).limit(1000).collect()
         except AnalysisException:
             return []
