@@ -9,6 +9,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def wall_clock(ts: datetime) -> Column:
+    """A timestamp_ntz literal of the wall-clock value ``ts``; no session time zone is applied."""
+    return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 @dataclass(frozen=True)
 class GridColumns:
     """Analysis settings as column expressions.
@@ -66,7 +71,7 @@ class GridSpec:
         return GridColumns(
             cell_size=F.lit(float(self.cell_size)),
             step_seconds=F.lit(int(self.step_seconds)).cast("long"),
-            origin=F.lit(self.origin).cast("timestamp_ntz"),
+            origin=wall_clock(self.origin),
             min_abs_lon=F.lit(float(lo_x)),
             max_abs_lon=F.lit(float(hi_x)),
             min_abs_lat=F.lit(float(lo_y)),

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hotgrid.config import REFERENCE_GRID, GridSpec
+from hotgrid.config import REFERENCE_GRID, GridSpec, wall_clock
 from hotgrid.functions.box import in_abs_box
 
 SPAN = (datetime(2014, 11, 1), datetime(2015, 3, 1))
@@ -98,7 +98,7 @@ def quality_checks(spec: GridSpec = REFERENCE_GRID, span: tuple[datetime, dateti
     pos = _positions(spec)
     pc = F.col("passenger_count")
     duration = (F.col("dropoff_ts") - F.col("pickup_ts")).cast("long")
-    start, end = (F.lit(t).cast("timestamp_ntz") for t in span)
+    start, end = (wall_clock(t) for t in span)
     checks = {
         "null_dropoff_position": pos["null_dropoff_position"],
         "zero_dropoff_position": pos["zero_dropoff_position"],

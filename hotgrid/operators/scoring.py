@@ -51,25 +51,23 @@ def cell_moments(cube: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "n",
         F.coalesce(F.col("total"), zero).alias("total"),
         mean.alias("mean"),
-        F.sqrt(F.greatest(var, F.lit(0.0))).alias("stddev"),
+        F.when(var.isNotNull(), F.sqrt(F.greatest(var, F.lit(0.0)))).alias("stddev"),
     )
 
 
 def attach_moments(local: DataFrame, moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Put n, mean and stddev on every row.
 
-    Without ``by`` the moments are one row, read as scalar subqueries that
-    Spark computes once and inlines. With ``by`` they are one row per group
-    and are joined on the group key; adaptive execution broadcasts them
-    when the measured size is small.
+    With ``by`` the moments are one row per group and are joined on the
+    group key; adaptive execution broadcasts them when the measured size is
+    small. Without ``by`` they are exactly one row (a global aggregate), so
+    they are broadcast on a constant key. Both branches then hang off the
+    same cube exchange, which Spark reuses: the trips are read once.
     """
     if by:
         return local.join(moments.select(*by, "n", "mean", "stddev"), on=list(by), how="inner")
-    return local.withColumns({
-        "n": moments.select("n").scalar(),
-        "mean": moments.select("mean").scalar(),
-        "stddev": moments.select("stddev").scalar(),
-    })
+    one = moments.select(F.lit(0).alias("_g"), "n", "mean", "stddev")
+    return local.withColumn("_g", F.lit(0)).join(F.broadcast(one), "_g").drop("_g")
 
 
 def z_score(k: Column, a: Column, n: Column, m: Column, s: Column) -> Column:

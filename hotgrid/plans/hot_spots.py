@@ -1,11 +1,12 @@
 """The hot spot analysis composed from the operators, and its variants.
 
-    trips -> points -> study box -> cells -> cube ─┬─ tile-local neighbour sums -> occupied, k > 0 ─┐
-                                                   └─ global moments (one row per group) ───────────┴─> z, p -> sort
+    trips -> points -> study box -> cells -> cube -> tile-local neighbour sums -> occupied cells ─┬─ k > 0 ──────┐
+                                                                                                  └─ moments ────┴─> z, p -> sort
 
-All of it is one lazy plan: Spark reads the trips once, the cube exchange
-feeds both branches, and the moments enter the scoring as scalar
-subqueries (or a join on the group key for grouped runs).
+All of it is one lazy plan: Spark reads the trips once, the exchange of
+the neighbour step feeds both branches (a reused exchange), and the
+moments enter the scoring as a one-row broadcast (or a join on the group
+key for grouped runs).
 """
 
 from __future__ import annotations
@@ -61,10 +62,15 @@ def cube_of_points(points: DataFrame, grid: GridColumns | GridSpec = REFERENCE_G
 
 
 def score_cube(cube: DataFrame, by: Sequence[str] = (), statistic: str = "reference") -> DataFrame:
-    """Scored cells, unsorted: key, value, neighbor_count, neighbor_sum, z_score, p_value."""
-    moments = cell_moments(cube, by)
-    local = drop_isolated_cells(occupied_neighborhoods(cube, by))
-    return add_p_values(getis_ord_scores(local, moments, by, statistic))
+    """Scored cells, unsorted: key, value, neighbor_count, neighbor_sum, z_score, p_value.
+
+    The moments are taken over the occupied-cell rows of the neighbour
+    step (one row per occupied cell, isolated ones included), so the scores
+    and the moments hang off one subtree and Spark reads the trips once.
+    """
+    occupied = occupied_neighborhoods(cube, by)
+    moments = cell_moments(occupied, by)
+    return add_p_values(getis_ord_scores(drop_isolated_cells(occupied), moments, by, statistic))
 
 
 def rank_cube(cube: DataFrame, by: Sequence[str] = (), statistic: str = "reference") -> DataFrame:

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.config import REFERENCE_GRID, GridColumns, GridSpec
+from hotgrid.config import REFERENCE_GRID, GridColumns, GridSpec, wall_clock
 from hotgrid.functions.box import in_abs_box
 from hotgrid.operators import approx, cleaning, fleet, ranking, spatial, temporal, zones
 from hotgrid.operators.cube import KEY, assign_cells, assign_grid_cells, assign_time_steps, build_cube
@@ -112,13 +112,13 @@ def drop_isolated_cells_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def getis_ord_scores_job(spark: SparkSession, d: str) -> DataFrame:
-    cube = _cube(spark, d)
-    return getis_ord_scores(drop_isolated_cells(occupied_neighborhoods(cube)), cell_moments(cube))
+    occupied = occupied_neighborhoods(_cube(spark, d))
+    return getis_ord_scores(drop_isolated_cells(occupied), cell_moments(occupied))
 
 
 def add_p_values_job(spark: SparkSession, d: str) -> DataFrame:
-    cube = _cube(spark, d)
-    scored = getis_ord_scores(drop_isolated_cells(occupied_neighborhoods(cube)), cell_moments(cube))
+    occupied = occupied_neighborhoods(_cube(spark, d))
+    scored = getis_ord_scores(drop_isolated_cells(occupied), cell_moments(occupied))
     return add_p_values(scored).select(*RESULT_COLUMNS)
 
 
@@ -177,13 +177,13 @@ def hot_spot_clusters_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def global_morans_i_job(spark: SparkSession, d: str) -> DataFrame:
-    cube = _cube(spark, d)
-    return spatial.global_morans_i(occupied_neighborhoods(cube), cell_moments(cube))
+    occupied = occupied_neighborhoods(_cube(spark, d))
+    return spatial.global_morans_i(occupied, cell_moments(occupied))
 
 
 def local_morans_i_job(spark: SparkSession, d: str) -> DataFrame:
-    cube = _cube(spark, d)
-    return spatial.local_morans_i(occupied_neighborhoods(cube), cell_moments(cube))
+    occupied = occupied_neighborhoods(_cube(spark, d))
+    return spatial.local_morans_i(occupied, cell_moments(occupied))
 
 
 # Variants of the flagship ----------------------------------------------------------------
@@ -229,7 +229,7 @@ def hot_spots_after_updates_job(spark: SparkSession, d: str) -> DataFrame:
 def hot_spots_time_window_job(spark: SparkSession, d: str) -> DataFrame:
     start, end = datetime(2015, 1, 1), datetime(2015, 2, 1)
     ts = F.col("dropoff_ts")
-    window = _trips(spark, d).where((ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz")))
+    window = _trips(spark, d).where((ts >= wall_clock(start)) & (ts < wall_clock(end)))
     return hot_spots(window)
 
 
@@ -259,7 +259,7 @@ def _swept_points(trips: DataFrame, settings: list) -> tuple[DataFrame, GridColu
             F.lit(r.grid_id).alias("grid_id"),
             F.lit(float(r.cell_size_deg)).alias("_cell"),
             F.lit(int(r.step_seconds)).cast("long").alias("_step"),
-            F.lit(r.origin_ts).cast("timestamp_ntz").alias("_origin"),
+            wall_clock(r.origin_ts).alias("_origin"),
             F.lit(float(r.min_abs_lon)).alias("_lo_x"),
             F.lit(float(r.max_abs_lon)).alias("_hi_x"),
             F.lit(float(r.min_abs_lat)).alias("_lo_y"),
@@ -286,9 +286,8 @@ def hot_spots_grid_sweep_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def grid_resolution_summary_job(spark: SparkSession, d: str) -> DataFrame:
-    cube = _swept_cube(spark, d)
-    moments = cell_moments(cube, by=["grid_id"])
-    local = occupied_neighborhoods(cube, by=["grid_id"])
+    local = occupied_neighborhoods(_swept_cube(spark, d), by=["grid_id"])
+    moments = cell_moments(local, by=["grid_id"])
     isolated = local.groupBy("grid_id").agg(F.count_if(F.col("neighbor_count") == 0).alias("isolated"))
     return moments.join(isolated, "grid_id").select(
         "grid_id", F.col("n").alias("cells"), "mean", "stddev", "isolated",
