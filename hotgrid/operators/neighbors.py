@@ -51,6 +51,16 @@ def expand_neighborhood(cube: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _parallelism(df: DataFrame) -> int:
+    """Partitions for the tile exchange: the session's shuffle partitions.
+
+    The count is given explicitly because the expansion multiplies the rows
+    27-fold after the exchange; adaptive execution would otherwise merge the
+    small pre-expansion partitions and run the expansion in a few tasks.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _tile(c: Column, size: int) -> Column:
     return F.floor(c / F.lit(size)).cast("long")
 
@@ -74,7 +84,7 @@ def neighbor_sums(cube: DataFrame, by: Sequence[str] = (), tile: tuple[int, int,
         .withColumn("_tx", F.explode(_tiles_touching(F.col("cell_x"), sx)))
         .withColumn("_ty", F.explode(_tiles_touching(F.col("cell_y"), sy)))
         .withColumn("_tt", F.explode(_tiles_touching(F.col("time_step"), st)))
-        .repartition(*by, *tiles)
+        .repartition(_parallelism(cube), *by, *tiles)
     )
     own = (F.col("dx") == 0) & (F.col("dy") == 0) & (F.col("dt") == 0)
     received = (

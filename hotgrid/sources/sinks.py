@@ -23,10 +23,14 @@ from hotgrid.operators.cube import KEY
 SCI_RE = r"^(-?)([0-9])(?:[.]([0-9]+))?e([+-][0-9]+)$"
 
 
-def double_text(x: Column) -> Column:
-    """Shortest round-trip decimal text of a double, in the layout of the JVM's Double.toString."""
+def shortest_scientific(x: Column) -> Column:
+    """``x`` as ``d.ddde+XX`` text with the fewest digits that read back to the same double."""
     candidates = [F.format_string(f"%.{p}e", x) for p in range(17)]
-    sci = F.coalesce(*[F.when(c.try_cast("double") == x, c) for c in candidates])
+    return F.coalesce(*[F.when(c.try_cast("double") == x, c) for c in candidates])
+
+
+def layout_double(x: Column, sci: Column) -> Column:
+    """Lay out the shortest digits ``sci`` of ``x`` as the JVM's Double.toString does."""
     sign = F.regexp_extract(sci, SCI_RE, 1)
     lead = F.regexp_extract(sci, SCI_RE, 2)
     frac = F.regexp_replace(F.regexp_extract(sci, SCI_RE, 3), "0+$", "")
@@ -50,10 +54,28 @@ def double_text(x: Column) -> Column:
     )
 
 
-def hot_spot_line(key: Sequence[str] = KEY) -> Column:
-    """One ``(cell_x,cell_y,time_step,z,p)`` line; integers plain, doubles by ``double_text``."""
-    parts = [F.col(k).cast("string") for k in key] + [double_text(F.col("z_score")), double_text(F.col("p_value"))]
-    return F.concat(F.lit("("), F.concat_ws(",", *parts), F.lit(")"))
+def with_double_text(df: DataFrame, columns: Sequence[str], suffix: str = "_text") -> DataFrame:
+    """Add ``<column><suffix>`` text for each double column.
+
+    The digit search runs in its own projection, so the layout step reads
+    its result as a column instead of repeating the search in every
+    expression that uses it.
+    """
+    searched = df.withColumns({f"_sci_{c}": shortest_scientific(F.col(c)) for c in columns})
+    laid = searched.withColumns({f"{c}{suffix}": layout_double(F.col(c), F.col(f"_sci_{c}")) for c in columns})
+    return laid.drop(*[f"_sci_{c}" for c in columns])
+
+
+def double_text(x: Column) -> Column:
+    """Shortest round-trip decimal text of a double, in the layout of the JVM's Double.toString."""
+    return layout_double(x, shortest_scientific(x))
+
+
+def hot_spot_lines(ranked: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+    """One ``(cell_x,cell_y,time_step,z,p)`` line per row as ``value``; integers plain, doubles shortest."""
+    texts = with_double_text(ranked, ["z_score", "p_value"])
+    parts = [F.col(k).cast("string") for k in key] + [F.col("z_score_text"), F.col("p_value_text")]
+    return texts.select(F.concat(F.lit("("), F.concat_ws(",", *parts), F.lit(")")).alias("value"))
 
 
 def write_hot_spot_lines(ranked: DataFrame, path: str) -> None:
@@ -62,7 +84,7 @@ def write_hot_spot_lines(ranked: DataFrame, path: str) -> None:
     ``ranked`` must be globally sorted; part files follow its range
     partitions, so reading them in name order gives the rank order.
     """
-    ranked.select(hot_spot_line().alias("value")).write.mode("errorifexists").text(path)
+    hot_spot_lines(ranked).write.mode("errorifexists").text(path)
 
 
 class VersionedTable:
