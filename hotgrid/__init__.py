@@ -15,6 +15,6 @@ Subpackages:
 * ``streaming``  Structured Streaming versions of the cube and related feeds
 """
 
-from hotgrid.config import GridSpec, REFERENCE_GRID
+from hotgrid.config import GridSpec, DEFAULT_GRID
 
-__all__ = ["GridSpec", "REFERENCE_GRID"]
+__all__ = ["GridSpec", "DEFAULT_GRID"]

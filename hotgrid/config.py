@@ -79,6 +79,6 @@ class GridSpec:
         )
 
 
-# The setting of the original job: 0.001-degree cells, 2-day steps from
+# The default setting: 0.001-degree cells, 2-day steps from
 # 2015-01-01 00:00 and the New York study box on absolute coordinates.
-REFERENCE_GRID = GridSpec()
+DEFAULT_GRID = GridSpec()

@@ -1,6 +1,6 @@
 """Grid and time-step index expressions.
 
-The original job indexes a value ``v`` on a grid of width ``w`` by
+Cells index a value ``v`` on a grid of width ``w`` by
 truncating the quotient toward zero and subtracting one when the quotient
 is negative and the remainder is not zero. That is not ``floor``: index 0
 covers (-w, w), and on a negative grid line such as -74.0 the double

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hotgrid.config import REFERENCE_GRID, GridSpec, wall_clock
+from hotgrid.config import DEFAULT_GRID, GridSpec, wall_clock
 from hotgrid.functions.box import in_abs_box
 
 SPAN = (datetime(2014, 11, 1), datetime(2015, 3, 1))
@@ -93,7 +93,7 @@ def _positions(spec: GridSpec) -> dict[str, Column]:
     }
 
 
-def quality_checks(spec: GridSpec = REFERENCE_GRID, span: tuple[datetime, datetime] = SPAN) -> dict[str, Column]:
+def quality_checks(spec: GridSpec = DEFAULT_GRID, span: tuple[datetime, datetime] = SPAN) -> dict[str, Column]:
     """Row-level checks of the trips feed; each is true when the row fails it."""
     pos = _positions(spec)
     pc = F.col("passenger_count")
@@ -143,7 +143,7 @@ VALIDATION_REASONS = (
 )
 
 
-def rejection_reasons(spec: GridSpec = REFERENCE_GRID) -> Column:
+def rejection_reasons(spec: GridSpec = DEFAULT_GRID) -> Column:
     """Sorted array of the validation rules a trip row fails (empty when usable).
 
     Mirrored positions count as outside the study box here.
@@ -153,7 +153,7 @@ def rejection_reasons(spec: GridSpec = REFERENCE_GRID) -> Column:
     return F.array_compact(F.array(*[F.when(checks[r], F.lit(r)) for r in VALIDATION_REASONS]))
 
 
-def split_valid_trips(trips: DataFrame, spec: GridSpec = REFERENCE_GRID) -> DataFrame:
+def split_valid_trips(trips: DataFrame, spec: GridSpec = DEFAULT_GRID) -> DataFrame:
     """Trips with a ``reasons`` column; an empty array marks a usable row."""
     return trips.withColumn("reasons", rejection_reasons(spec))
 

@@ -8,9 +8,9 @@ of occupied cells among the 26 around i and a_i the sum of their values:
     p_i = 2 * (1 - Phi(|z_i|))
 
 The local sum leaves the cell itself out while n, m and s include every
-occupied cell, isolated ones too; this is the statistic of the original
-job, not textbook Gi*. The textbook form (own value and the cell itself
-included, K = k + 1, A = a + x) is available as ``statistic='gi_star'``.
+occupied cell, isolated ones too (``statistic='neighbors'``); it is not
+textbook Gi*. The textbook form (own value and the cell itself included,
+K = k + 1, A = a + x) is available as ``statistic='gi_star'``.
 """
 
 from __future__ import annotations
@@ -78,10 +78,10 @@ def z_score(k: Column, a: Column, n: Column, m: Column, s: Column) -> Column:
 
 
 def getis_ord_scores(local: DataFrame, moments: DataFrame, by: Sequence[str] = (),
-                     statistic: str = "reference") -> DataFrame:
+                     statistic: str = "neighbors") -> DataFrame:
     """Add ``z_score`` to occupied cells with at least one occupied neighbour."""
-    if statistic not in ("reference", "gi_star"):
-        raise ValueError("statistic must be 'reference' or 'gi_star'")
+    if statistic not in ("neighbors", "gi_star"):
+        raise ValueError("statistic must be 'neighbors' or 'gi_star'")
     rows = attach_moments(local, moments, by)
     k, a = F.col("neighbor_count"), F.col("neighbor_sum")
     if statistic == "gi_star":

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hotgrid.operators.cube import KEY
 from hotgrid.operators.neighbors import OFFSETS
+from hotgrid.session import fresh_dir
 
 
 def _centred(local: DataFrame, moments: DataFrame) -> DataFrame:
@@ -70,41 +71,64 @@ def neighbor_links(cells: DataFrame) -> DataFrame:
     return src.join(cells.select(F.struct(*KEY).alias("dst")), "dst").select("src", "dst")
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame, work_dir: str, max_rounds: int = 200) -> DataFrame:
     """Label every node with the least node of its connected component.
 
     ``nodes`` has a struct column ``id``; ``links`` has ``src`` and ``dst``
     in both directions. Each round lowers every label to the least label
     among its neighbours, then jumps each label to the label of its label,
-    which roughly halves the remaining distance. Labels are checkpointed
-    every round in the session's checkpoint folder, so lineage stays short
-    and a lost executor recomputes one round, not all of them.
+    which roughly halves the remaining distance. Every round is written
+    once to ``work_dir`` (a folder in the shared checkpoint location) and
+    read back, so lineage stays one round long, a lost executor recomputes
+    one round, and the convergence check reads a flag instead of
+    recomputing the round.
     """
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    spark = nodes.sparkSession
+    labels = nodes.select("id", F.col("id").alias("label"))
+    for round_no in range(max_rounds):
         offered = (
             links.join(labels.withColumnRenamed("id", "src"), "src")
             .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer"))
         )
         lowered = labels.join(offered, "id", "left").select(
-            "id", F.least("label", F.coalesce("offer", "label")).alias("label")
+            "id", "label", F.least("label", F.coalesce("offer", "label")).alias("low")
         )
         jumped = (
             lowered.alias("l")
-            .join(lowered.alias("r"), F.col("l.label") == F.col("r.id"), "left")
-            .select(F.col("l.id").alias("id"), F.least(F.col("l.label"), F.coalesce(F.col("r.label"), F.col("l.label"))).alias("label"))
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+            .join(lowered.select("id", "low").alias("r"), F.col("l.low") == F.col("r.id"), "left")
+            .select(
+                F.col("l.id").alias("id"),
+                F.least(F.col("l.low"), F.coalesce(F.col("r.low"), F.col("l.low"))).alias("label"),
+                F.col("l.label").alias("_old"),
+            )
+            .withColumn("_changed", F.col("label") != F.col("_old"))
+            .drop("_old")
+        )
+        path = f"{work_dir}/round={round_no}"
+        jumped.write.mode("errorifexists").parquet(path)
+        written = spark.read.parquet(path)
+        labels = written.select("id", "label")
+        if written.where("_changed").limit(1).count() == 0:
             return labels
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
-def cluster_cells(cells: DataFrame) -> DataFrame:
-    """Connected space-time clusters of ``cells`` (key and value) with their size and total."""
+def cluster_cells(cells: DataFrame, work_dir: str | None = None) -> DataFrame:
+    """Connected space-time clusters of ``cells`` (key and value) with their size and total.
+
+    ``work_dir`` holds the rounds of the component search; by default a new
+    folder under the session's shared folder.
+    """
+    spark = cells.sparkSession
+    work_dir = work_dir or fresh_dir(spark, "components")
+    # The cells and their links are written once: every round reads them,
+    # and recomputing their lineage each round would redo the scoring.
+    cells.select(*KEY, "value").write.mode("errorifexists").parquet(f"{work_dir}/cells")
+    cells = spark.read.parquet(f"{work_dir}/cells")
+    neighbor_links(cells).write.mode("errorifexists").parquet(f"{work_dir}/links")
+    links = spark.read.parquet(f"{work_dir}/links")
     nodes = cells.select(F.struct(*KEY).alias("id"), "value")
-    labels = connected_components(nodes.select("id"), neighbor_links(cells))
+    labels = connected_components(nodes.select("id"), links, work_dir)
     members = nodes.join(labels, "id")
     summary = members.groupBy("label").agg(
         F.count(F.lit(1)).alias("cluster_cells"), F.sum("value").alias("cluster_value")

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hotgrid.config import REFERENCE_GRID, GridColumns, GridSpec
+from hotgrid.config import DEFAULT_GRID, GridColumns, GridSpec
 from hotgrid.operators.cube import KEY, assign_cells, build_cube
 from hotgrid.operators.neighbors import drop_isolated_cells, occupied_neighborhoods
 from hotgrid.operators.points import complete_points, filter_study_area, to_points
@@ -51,7 +51,7 @@ def trip_points(trips: DataFrame, end: str = "dropoff", weight="passengers", kee
     return complete_points(to_points(trips, ts, lon, lat, w, keep, wtype))
 
 
-def cube_of_points(points: DataFrame, grid: GridColumns | GridSpec = REFERENCE_GRID, binning: str | None = None,
+def cube_of_points(points: DataFrame, grid: GridColumns | GridSpec = DEFAULT_GRID, binning: str | None = None,
                    by: Sequence[str] = (), with_trips: bool = False) -> DataFrame:
     """Study box, cell and step index, then the sum of weights per occupied cell."""
     if isinstance(grid, GridSpec):
@@ -61,7 +61,7 @@ def cube_of_points(points: DataFrame, grid: GridColumns | GridSpec = REFERENCE_G
     return build_cube(cells, by, with_trips)
 
 
-def score_cube(cube: DataFrame, by: Sequence[str] = (), statistic: str = "reference") -> DataFrame:
+def score_cube(cube: DataFrame, by: Sequence[str] = (), statistic: str = "neighbors") -> DataFrame:
     """Scored cells, unsorted: key, value, neighbor_count, neighbor_sum, z_score, p_value.
 
     The moments are taken over the occupied-cell rows of the neighbour
@@ -73,13 +73,13 @@ def score_cube(cube: DataFrame, by: Sequence[str] = (), statistic: str = "refere
     return add_p_values(getis_ord_scores(drop_isolated_cells(occupied), moments, by, statistic))
 
 
-def rank_cube(cube: DataFrame, by: Sequence[str] = (), statistic: str = "reference") -> DataFrame:
+def rank_cube(cube: DataFrame, by: Sequence[str] = (), statistic: str = "neighbors") -> DataFrame:
     """Scored cells in rank order with the result columns."""
     return sort_by_score(score_cube(cube, by, statistic), by).select(*by, *RESULT_COLUMNS)
 
 
-def hot_spots(trips: DataFrame, spec: GridSpec = REFERENCE_GRID, end: str = "dropoff", weight="passengers",
-              by: Sequence[str] = (), statistic: str = "reference") -> DataFrame:
+def hot_spots(trips: DataFrame, spec: GridSpec = DEFAULT_GRID, end: str = "dropoff", weight="passengers",
+              by: Sequence[str] = (), statistic: str = "neighbors") -> DataFrame:
     """The whole analysis, from trip rows to ranked cells.
 
     One row per occupied cell that has an occupied neighbour:

@@ -129,7 +129,7 @@ def hot_spots_sql(points: str | None = None, floor_binning: bool = False, cell:
 CUBE = cube_sql(points_sql())
 SCORED = hot_spots_sql(with_value=True)
 
-# Ranked hot spot cells of the reference setting over every trips row.
+# Ranked hot spot cells of the default setting over every trips row.
 HOT_SPOTS_SQL = hot_spots_sql()
 
 # Every trips row reduced to its weighted drop-off point.
@@ -204,7 +204,7 @@ KEEP_OCCUPIED_CELLS_SQL = f"WITH cube AS ({CUBE}) {local_sql()}"
 # Occupied cells with at least one occupied neighbour.
 DROP_ISOLATED_CELLS_SQL = f"WITH cube AS ({CUBE}) SELECT * FROM ({local_sql()}) WHERE neighbor_count > 0"
 
-# The reference z-score of every cell with an occupied neighbour.
+# The z-score of every cell with an occupied neighbour.
 GETIS_ORD_SCORES_SQL = f"""
     WITH cube AS ({CUBE}), mom AS ({moments_sql()}),
     loc AS (SELECT * FROM ({local_sql()}) WHERE neighbor_count > 0)

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.config import REFERENCE_GRID, GridColumns, GridSpec, wall_clock
+from hotgrid.config import DEFAULT_GRID, GridColumns, GridSpec, wall_clock
 from hotgrid.functions.box import in_abs_box
 from hotgrid.operators import approx, cleaning, fleet, ranking, spatial, temporal, zones
 from hotgrid.operators.cube import KEY, assign_cells, assign_grid_cells, assign_time_steps, build_cube
@@ -39,7 +39,7 @@ from hotgrid.sources import lines as text
 from hotgrid.sources.sinks import VersionedTable, write_hot_spot_lines
 from hotgrid.sources.tables import read_table
 
-GRID = REFERENCE_GRID
+GRID = DEFAULT_GRID
 
 
 def _trips(spark: SparkSession, d: str) -> DataFrame:
@@ -63,7 +63,7 @@ def _deduped(spark: SparkSession, d: str) -> DataFrame:
 
 
 def hot_spots_job(spark: SparkSession, d: str) -> DataFrame:
-    """Ranked hot spot cells of the reference setting over every trip row."""
+    """Ranked hot spot cells of the default setting over every trip row."""
     return hot_spots(_trips(spark, d))
 
 

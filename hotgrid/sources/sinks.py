@@ -1,4 +1,4 @@
-"""Result sinks: the ranked text lines of the original job and versioned tables.
+"""Result sinks: ranked hot spot text lines and versioned tables.
 
 Text lines look like ``(cell_x,cell_y,time_step,z,p)``. Doubles are written
 as the shortest decimal that reads back to the same value, always with a

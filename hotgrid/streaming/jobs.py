@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hotgrid.config import REFERENCE_GRID, GridSpec
+from hotgrid.config import DEFAULT_GRID, GridSpec
 from hotgrid.operators.cube import KEY, assign_cells
 from hotgrid.operators.points import complete_points, filter_study_area, to_points
 from hotgrid.plans.hot_spots import rank_cube
@@ -26,7 +26,7 @@ STEP_GRACE_SECONDS = 48 * 3600
 ZONE_GRACE_HOURS = 3
 
 
-def cube_rows(trips: DataFrame, spec: GridSpec = REFERENCE_GRID) -> DataFrame:
+def cube_rows(trips: DataFrame, spec: GridSpec = DEFAULT_GRID) -> DataFrame:
     """Cell-indexed drop-off points with their step close time and on-time flag.
 
     A step closes ``STEP_GRACE_SECONDS`` after it ends; a row is on time if
@@ -40,14 +40,14 @@ def cube_rows(trips: DataFrame, spec: GridSpec = REFERENCE_GRID) -> DataFrame:
     return cells.withColumns({"_close": close, "_on_time": F.col("received_at") < close})
 
 
-def late_rows(trips: DataFrame, spec: GridSpec = REFERENCE_GRID) -> DataFrame:
+def late_rows(trips: DataFrame, spec: GridSpec = DEFAULT_GRID) -> DataFrame:
     """Rows reaching a cell after their step closed, with whole seconds of lateness."""
     rows = cube_rows(trips, spec).where(~F.col("_on_time"))
     return rows.select("trip_id", "received_at", "time_step",
                        (F.col("received_at") - F.col("_close")).cast("long").alias("lateness_seconds"))
 
 
-def cube_totals(trips: DataFrame, spec: GridSpec = REFERENCE_GRID) -> DataFrame:
+def cube_totals(trips: DataFrame, spec: GridSpec = DEFAULT_GRID) -> DataFrame:
     """Stream of running and final cell totals over on-time rows."""
     rows = cube_rows(trips, spec).where(F.col("_on_time"))
     return closing_totals(rows, KEY, F.col("_close"))

@@ -3,7 +3,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from hotgrid.config import REFERENCE_GRID
+from hotgrid.config import DEFAULT_GRID
 from hotgrid.functions.binning import floor_index, seconds_since, truncating_index, truncating_step
 from hotgrid.functions.box import in_abs_box
 
@@ -35,7 +35,7 @@ def test_truncating_index_is_not_floor(spark):
 
 def test_time_steps_cut_to_minute_with_negative_correction(spark):
     df = spark.createDataFrame([(ts,) for ts, _ in STEP_CASES], "ts timestamp_ntz")
-    origin = REFERENCE_GRID.columns().origin
+    origin = DEFAULT_GRID.columns().origin
     got = df.select(truncating_step(seconds_since(origin, F.col("ts")), 172800).alias("s")).collect()
     assert [r.s for r in got] == [s for _, s in STEP_CASES]
 
@@ -46,7 +46,7 @@ def test_elapsed_seconds_ignore_session_zone(spark, zone):
     spark.conf.set("spark.sql.session.timeZone", zone)
     try:
         df = spark.createDataFrame([(datetime(2015, 3, 8, 2, 30, 45),)], "ts timestamp_ntz")
-        got = df.select(seconds_since(REFERENCE_GRID.columns().origin, F.col("ts")).alias("d")).first().d
+        got = df.select(seconds_since(DEFAULT_GRID.columns().origin, F.col("ts")).alias("d")).first().d
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == int((datetime(2015, 3, 8, 2, 30) - datetime(2015, 1, 1)).total_seconds())
