@@ -31,9 +31,13 @@ OFFSETS = [(dx, dy, dt) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dt in (-1,
 TILE = (64, 64, 16)
 
 
-def _offsets() -> Column:
+# Offsets within the same time step only: the 8 spatial neighbours and the cell itself.
+SPATIAL_OFFSETS = [(dx, dy, 0) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
+
+
+def _offsets(offsets=OFFSETS) -> Column:
     return F.array(*[
-        F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dt).alias("dt")) for dx, dy, dt in OFFSETS
+        F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dt).alias("dt")) for dx, dy, dt in offsets
     ])
 
 
@@ -69,13 +73,15 @@ def _tiles_touching(c: Column, size: int) -> Column:
     return F.array_distinct(F.array(_tile(c - 1, size), _tile(c, size), _tile(c + 1, size)))
 
 
-def neighbor_sums(cube: DataFrame, by: Sequence[str] = (), tile: tuple[int, int, int] = TILE) -> DataFrame:
+def neighbor_sums(cube: DataFrame, by: Sequence[str] = (), tile: tuple[int, int, int] = TILE,
+                  offsets=OFFSETS) -> DataFrame:
     """Occupied-neighbour count and sum for every position near an occupied cell.
 
     One row per position within one step on every axis of some occupied
     cell, the cell itself included: ``value`` is the position's own value
     (null if unoccupied), ``neighbor_count`` the number of occupied cells
     among its 26 neighbours and ``neighbor_sum`` their total (0 if none).
+    ``offsets`` may narrow the neighbourhood, e.g. to ``SPATIAL_OFFSETS``.
     """
     sx, sy, st = tile
     tiles = ["_tx", "_ty", "_tt"]
@@ -88,7 +94,7 @@ def neighbor_sums(cube: DataFrame, by: Sequence[str] = (), tile: tuple[int, int,
     )
     own = (F.col("dx") == 0) & (F.col("dy") == 0) & (F.col("dt") == 0)
     received = (
-        halo.select(*by, *tiles, *KEY, "value", F.inline(_offsets()))
+        halo.select(*by, *tiles, *KEY, "value", F.inline(_offsets(offsets)))
         .select(
             *by, *tiles, "value",
             own.alias("_own"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hotgrid.config import DEFAULT_GRID, GridColumns, GridSpec, wall_clock
 from hotgrid.functions.box import in_abs_box
-from hotgrid.operators import approx, cleaning, fleet, ranking, spatial, temporal, zones
+from hotgrid.operators import approx, cleaning, fleet, models, ranking, spatial, temporal, zones
 from hotgrid.operators.cube import KEY, assign_cells, assign_grid_cells, assign_time_steps, build_cube
 from hotgrid.operators.neighbors import (
     drop_isolated_cells,
@@ -500,3 +500,22 @@ def write_hot_spot_lines_job(spark: SparkSession, d: str) -> DataFrame:
     write_hot_spot_lines(hot_spots(_trips(spark, d)), out)
     written = text.read_text_lines(spark, out)
     return ranking.with_position(written, [F.col("file_name"), F.col("line_no")]).select("rank", "line").orderBy("rank")
+
+
+# Learned summaries ---------------------------------------------------------------------------
+
+
+def kmeans_dropoff_centers_job(spark: SparkSession, d: str, k: int = 8) -> DataFrame:
+    """k drop-off centres over in-box positions with their true (western, northern) signs."""
+    lon, lat = F.col("lon"), F.col("lat")
+    points = filter_study_area(trip_points(_trips(spark, d)), GRID.columns()).where((lon < 0) & (lat > 0))
+    return models.kmeans_centers(points, k=k)
+
+
+# Steps of the trips span: 2014-11-01 is step -31 and 2015-02-27 starts step 29.
+FIRST_STEP, SPLIT_STEP, LAST_STEP = -31, 15, 29
+
+
+def forecast_cell_demand_job(spark: SparkSession, d: str) -> DataFrame:
+    """Per-cell passenger forecasts for the held-out last steps of the span."""
+    return models.forecast_demand(_cube(spark, d), FIRST_STEP, SPLIT_STEP, LAST_STEP)
