@@ -339,3 +339,88 @@ DEDUPED_TRIPS = (
     "(SELECT * FROM trips QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY received_at) = 1)"
 )
 HOT_SPOTS_DEDUPLICATED_SQL = hot_spots_sql(points_sql(source=DEDUPED_TRIPS))
+
+_VENDOR_CUBE = f"""
+    SELECT vendor_id, cell_x, cell_y, time_step, CAST(sum(w) AS BIGINT) AS value
+    FROM (
+        SELECT vendor_id, {_QX.replace('dropoff_lon', 'lon')} AS qx, {_QY.replace('dropoff_lat', 'lat')} AS qy,
+               CASE WHEN qx < 0 AND lon % CAST(0.001 AS DOUBLE) <> 0 THEN qx - 1 ELSE qx END AS cell_x,
+               CASE WHEN qy < 0 AND lat % CAST(0.001 AS DOUBLE) <> 0 THEN qy - 1 ELSE qy END AS cell_y,
+               CASE WHEN {_QT.replace('dropoff_ts', 'ts')} < 0 AND {_D.replace('dropoff_ts', 'ts')} % 172800 <> 0
+                    THEN {_QT.replace('dropoff_ts', 'ts')} - 1 ELSE {_QT.replace('dropoff_ts', 'ts')} END AS time_step, w
+        FROM (SELECT vendor_id, dropoff_ts AS ts, dropoff_lon AS lon, dropoff_lat AS lat, CAST(passenger_count AS BIGINT) AS w
+              FROM trips WHERE dropoff_ts IS NOT NULL AND dropoff_lon IS NOT NULL AND dropoff_lat IS NOT NULL
+                AND passenger_count IS NOT NULL)
+        WHERE abs(lon) BETWEEN 73.7 AND 74.25 AND abs(lat) BETWEEN 40.5 AND 40.9)
+    GROUP BY ALL
+"""
+
+
+def grouped_scores_sql(cube: str, group: str, order: str) -> str:
+    """Scored cells of a cube with a group column: own moments and neighbours per group."""
+    return f"""
+        WITH cube AS ({cube}),
+        mom AS ({moments_sql(by=group)}),
+        loc AS (SELECT * FROM ({local_sql(by=group)}) WHERE neighbor_count > 0),
+        z AS (SELECT loc.*, {z_sql()} AS z_score FROM loc JOIN mom USING ({group})),
+        za AS (SELECT *, abs(z_score) AS a FROM z)
+        SELECT {group}, cell_x, cell_y, time_step, z_score, {P_OF_A} AS p_value
+        FROM za ORDER BY {order}
+    """
+
+
+# One analysis per vendor.
+HOT_SPOTS_BY_VENDOR_SQL = grouped_scores_sql(
+    _VENDOR_CUBE, "vendor_id", "vendor_id, z_score DESC NULLS LAST, cell_x, cell_y, time_step"
+)
+
+_SWEPT_CUBE = """
+    SELECT grid_id, cell_x, cell_y, time_step, CAST(sum(w) AS BIGINT) AS value
+    FROM (
+        SELECT grid_id, w,
+               CASE WHEN qx < 0 AND lon % cell <> 0 THEN qx - 1 ELSE qx END AS cell_x,
+               CASE WHEN qy < 0 AND lat % cell <> 0 THEN qy - 1 ELSE qy END AS cell_y,
+               CASE WHEN qt < 0 AND d % step <> 0 THEN qt - 1 ELSE qt END AS time_step
+        FROM (
+            SELECT g.grid_id, CAST(g.cell_size_deg AS DOUBLE) AS cell, g.step_seconds AS step, t.lon, t.lat, t.w,
+                   CAST(trunc(t.lon / g.cell_size_deg) AS BIGINT) AS qx, CAST(trunc(t.lat / g.cell_size_deg) AS BIGINT) AS qy,
+                   date_diff('minute', date_trunc('minute', g.origin_ts), date_trunc('minute', t.ts)) * 60 AS d,
+                   CAST(trunc((date_diff('minute', date_trunc('minute', g.origin_ts), date_trunc('minute', t.ts)) * 60)
+                              / CAST(g.step_seconds AS DOUBLE)) AS BIGINT) AS qt
+            FROM (SELECT dropoff_ts AS ts, dropoff_lon AS lon, dropoff_lat AS lat, CAST(passenger_count AS BIGINT) AS w
+                  FROM trips WHERE dropoff_ts IS NOT NULL AND dropoff_lon IS NOT NULL AND dropoff_lat IS NOT NULL
+                    AND passenger_count IS NOT NULL) t
+            CROSS JOIN study_grids g
+            WHERE abs(t.lon) BETWEEN g.min_abs_lon AND g.max_abs_lon AND abs(t.lat) BETWEEN g.min_abs_lat AND g.max_abs_lat))
+    GROUP BY ALL
+"""
+
+# One analysis per study_grids setting.
+HOT_SPOTS_GRID_SWEEP_SQL = grouped_scores_sql(
+    _SWEPT_CUBE, "grid_id", "grid_id, z_score DESC NULLS LAST, cell_x, cell_y, time_step"
+)
+
+# Cube size, moments and isolated share per setting.
+GRID_RESOLUTION_SUMMARY_SQL = f"""
+    WITH cube AS ({_SWEPT_CUBE}), mom AS ({moments_sql(by="grid_id")}),
+    loc AS ({local_sql(by="grid_id")}),
+    iso AS (SELECT grid_id, count(*) FILTER (WHERE neighbor_count = 0) AS isolated FROM loc GROUP BY grid_id)
+    SELECT grid_id, n AS cells, mean, stddev, isolated, n - isolated AS scored FROM mom JOIN iso USING (grid_id)
+"""
+
+# Points, in-box points, passengers, cells and the largest cell per step.
+STEP_SUMMARY_SQL = f"""
+    WITH p AS (
+        SELECT CASE WHEN {_QT} < 0 AND {_D} % 172800 <> 0 THEN {_QT} - 1 ELSE {_QT} END AS time_step,
+               abs(dropoff_lon) BETWEEN 73.7 AND 74.25 AND abs(dropoff_lat) BETWEEN 40.5 AND 40.9 AS inside,
+               CASE WHEN {_QX} < 0 AND dropoff_lon % CAST(0.001 AS DOUBLE) <> 0 THEN {_QX} - 1 ELSE {_QX} END AS cell_x,
+               CASE WHEN {_QY} < 0 AND dropoff_lat % CAST(0.001 AS DOUBLE) <> 0 THEN {_QY} - 1 ELSE {_QY} END AS cell_y,
+               CAST(passenger_count AS BIGINT) AS w
+        FROM trips WHERE dropoff_ts IS NOT NULL AND dropoff_lon IS NOT NULL AND dropoff_lat IS NOT NULL
+          AND passenger_count IS NOT NULL),
+    c AS (SELECT time_step, cell_x, cell_y, sum(w) AS value FROM p WHERE inside GROUP BY ALL),
+    s AS (SELECT time_step, count(*) AS points, count(*) FILTER (WHERE inside) AS in_box,
+                 CAST(coalesce(sum(w) FILTER (WHERE inside), 0) AS BIGINT) AS passengers FROM p GROUP BY ALL)
+    SELECT s.time_step, s.points, s.in_box, s.passengers, count(c.value) AS cells, CAST(max(c.value) AS BIGINT) AS max_value
+    FROM s LEFT JOIN c USING (time_step) GROUP BY ALL
+"""

@@ -230,3 +230,50 @@ ZONE_HOT_SPOTS_SQL = scored_cube_sql(
     order="z_score DESC NULLS LAST, zone_id, time_step",
     select="CAST(cell_y * 20 + cell_x + 1 AS INTEGER) AS zone_id, time_step",
 )
+
+_TIME = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2})(:([0-9]{1,2}))?$"
+_INT = r"^ *[+-]?[0-9]+ *$"
+_DEC = r"^ *[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)? *$"
+
+
+def _time_ok(f: str) -> str:
+    part = lambda g: f"TRY_CAST(regexp_extract({f}, '{_TIME}', {g}) AS INTEGER)"
+    return (
+        f"(coalesce(regexp_matches({f}, '{_TIME}'), false) AND {part(4)} <= 23 AND {part(5)} <= 59"
+        f" AND coalesce({part(7)}, 0) <= 59"
+        f" AND TRY_CAST(printf('%04d-%02d-%02d', {part(1)}, {part(2)}, {part(3)}) AS DATE) IS NOT NULL)"
+    )
+
+
+def _time_value(f: str) -> str:
+    part = lambda g: f"CAST(regexp_extract({f}, '{_TIME}', {g}) AS INTEGER)"
+    return f"make_timestamp({part(1)}, {part(2)}, {part(3)}, {part(4)}, {part(5)}, 0)"
+
+
+_CLASSIFIED = f"""
+    (SELECT *,
+        CASE WHEN line IS NOT DISTINCT FROM (SELECT line FROM trip_lines WHERE line_no = 1 ORDER BY file_name LIMIT 1) THEN 'header'
+             WHEN length(line) = 0 THEN 'empty'
+             WHEN len(f) < 11 THEN 'too_few_fields'
+             WHEN NOT {_time_ok('f[2]')} THEN 'bad_pickup_time'
+             WHEN NOT {_time_ok('f[3]')} THEN 'bad_dropoff_time'
+             WHEN NOT (coalesce(regexp_matches(f[4], '{_INT}'), false) AND TRY_CAST(trim(f[4]) AS INTEGER) IS NOT NULL)
+                  THEN 'bad_passenger_count'
+             WHEN NOT (coalesce(regexp_matches(f[6], '{_DEC}'), false) AND coalesce(regexp_matches(f[7], '{_DEC}'), false)
+                       AND coalesce(regexp_matches(f[10], '{_DEC}'), false) AND coalesce(regexp_matches(f[11], '{_DEC}'), false))
+                  THEN 'bad_coordinate'
+             ELSE 'valid' END AS outcome
+     FROM (SELECT file_name, line_no, line, string_split(line, ',') AS f FROM trip_lines))
+"""
+
+# Lines and files per first failing rule.
+LINE_QUALITY_REPORT_SQL = f"SELECT outcome, count(*) AS lines, count(DISTINCT file_name) AS files FROM {_CLASSIFIED} GROUP BY 1"
+
+# Typed trips of the valid delivered lines.
+QUARANTINE_TRIP_LINES_SQL = f"""
+    SELECT file_name, line_no, f[1] AS vendor_id, {_time_value('f[2]')} AS pickup_ts, {_time_value('f[3]')} AS dropoff_ts,
+           CAST(trim(f[4]) AS INTEGER) AS passenger_count,
+           CAST(trim(f[6]) AS DOUBLE) AS pickup_lon, CAST(trim(f[7]) AS DOUBLE) AS pickup_lat,
+           CAST(trim(f[10]) AS DOUBLE) AS dropoff_lon, CAST(trim(f[11]) AS DOUBLE) AS dropoff_lat
+    FROM {_CLASSIFIED} WHERE outcome = 'valid'
+"""

@@ -28,6 +28,12 @@ CASES = {
     "taxi_shifts": trips_sql.TAXI_SHIFTS_SQL,
     "zone_hot_spots": trips_sql.ZONE_HOT_SPOTS_SQL,
     "drop_header_lines": trips_sql.DROP_HEADER_LINES_SQL,
+    "hot_spots_by_vendor": hot_spots_sql.HOT_SPOTS_BY_VENDOR_SQL,
+    "hot_spots_grid_sweep": hot_spots_sql.HOT_SPOTS_GRID_SWEEP_SQL,
+    "grid_resolution_summary": hot_spots_sql.GRID_RESOLUTION_SUMMARY_SQL,
+    "step_summary": hot_spots_sql.STEP_SUMMARY_SQL,
+    "line_quality_report": trips_sql.LINE_QUALITY_REPORT_SQL,
+    "quarantine_trip_lines": trips_sql.QUARANTINE_TRIP_LINES_SQL,
 }
 
 
