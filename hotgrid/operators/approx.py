@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark import cloudpickle
 
 from hotgrid.operators.cube import KEY
+from hotgrid.operators.scoring import attach_one_row
 
 # Relative standard deviation of the HyperLogLog++ sketches: 1%, so a 5%
 # error is five standard deviations away.
@@ -98,9 +99,7 @@ def approx_heavy_cells(cells: DataFrame, share: float = 0.001, counters: int = 4
     merged = summaries.groupBy(*KEY).agg(
         F.sum("count").alias("count"), F.sum("total").alias("total"), F.sum("error").alias("error")
     )
-    totals = merged.where(F.col("cell_x").isNull()).agg(
-        F.sum("total").alias("T"), F.sum("error").alias("E")
-    )
-    T, E = totals.select("T").scalar(), totals.select("E").scalar()
-    heavy = merged.where(F.col("cell_x").isNotNull() & (F.col("count") >= F.lit(share) * T - E))
-    return heavy.select(*KEY, (F.col("count") + F.floor(E / 2)).cast("long").alias("est_value"))
+    totals = merged.where(F.col("cell_x").isNull()).agg(F.sum("total").alias("_T"), F.sum("error").alias("_E"))
+    rows = attach_one_row(merged.where(F.col("cell_x").isNotNull()), totals)
+    heavy = rows.where(F.col("count") >= F.lit(share) * F.col("_T") - F.col("_E"))
+    return heavy.select(*KEY, (F.col("count") + F.floor(F.col("_E") / 2)).cast("long").alias("est_value"))

@@ -15,24 +15,29 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "rank", ke
     """Add the 1-based position of each row in a global order.
 
     A window without a partition key would pull every row into one task.
-    Instead the rows are range-partitioned by the order, numbered inside
-    each partition, and shifted by the row count of all earlier partitions.
-    The table of per-partition counts has one row per partition, so it is
-    safe to broadcast.
+    Instead the rows are range-partitioned and sorted by the order; the
+    monotonically increasing id then holds each row's partition (high bits)
+    and its place in that partition (low 33 bits). A row's position is its
+    place plus the row count of all earlier partitions. The count table has
+    one row per partition, so it is safe to broadcast, and both branches
+    read the same sorted exchange, which Spark materialises once.
     """
-    parted = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    local = parted.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
+    parted = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).withColumns({
+        "_part": F.shiftright(F.col("_mid"), 33),
+        "_local": F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)) + 1,
+    }).drop("_mid")
+    counts = parted.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_part",
         F.coalesce(
             F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0).cast("long"),
-        ),
-    ).drop("_n")
-    out = local.join(F.broadcast(offsets), "_part").withColumn(name, F.col("_offset") + F.col("_local"))
+        ).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy()).alias("_total"),
+    )
+    out = parted.join(F.broadcast(offsets), "_part").withColumn(name, F.col("_offset") + F.col("_local"))
     out = out.drop("_offset")
-    return out if keep_parts else out.drop("_part", "_local")
+    return out if keep_parts else out.drop("_part", "_local", "_total")
 
 
 def rank_scored(scored: DataFrame, by: Sequence[str] = (), key: Sequence[str] = KEY) -> DataFrame:
@@ -94,9 +99,8 @@ def benjamini_hochberg(scored: DataFrame, alpha: float = 0.05) -> DataFrame:
     with the minimum of all later partitions, so no task sees all rows.
     """
     valid = scored.where(F.col("p_value").isNotNull())
-    total = valid.select(F.count(F.lit(1)).cast("double")).scalar()
     pos = with_position(valid, [F.col("p_value").asc(), *[F.col(k).asc() for k in KEY]], "_j", keep_parts=True)
-    pos = pos.withColumn("_v", total * F.col("p_value") / F.col("_j"))
+    pos = pos.withColumn("_v", F.col("_total").cast("double") * F.col("p_value") / F.col("_j"))
     within = Window.partitionBy("_part").orderBy("_local").rowsBetween(Window.currentRow, Window.unboundedFollowing)
     pos = pos.withColumn("_suffix", F.min("_v").over(within))
     later = (
@@ -106,4 +110,4 @@ def benjamini_hochberg(scored: DataFrame, alpha: float = 0.05) -> DataFrame:
     )
     q = F.least(F.col("_suffix"), F.coalesce(F.col("_later"), F.col("_suffix")), F.lit(1.0))
     out = pos.join(F.broadcast(later), "_part").withColumn("q_value", q)
-    return out.where(F.col("q_value") <= alpha).drop("_part", "_local", "_j", "_v", "_suffix", "_later")
+    return out.where(F.col("q_value") <= alpha).drop("_part", "_local", "_j", "_v", "_suffix", "_later", "_total")

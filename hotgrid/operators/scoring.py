@@ -66,8 +66,17 @@ def attach_moments(local: DataFrame, moments: DataFrame, by: Sequence[str] = ())
     """
     if by:
         return local.join(moments.select(*by, "n", "mean", "stddev"), on=list(by), how="inner")
-    one = moments.select(F.lit(0).alias("_g"), "n", "mean", "stddev")
-    return local.withColumn("_g", F.lit(0)).join(F.broadcast(one), "_g").drop("_g")
+    return attach_one_row(local, moments.select("n", "mean", "stddev"))
+
+
+def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Put the columns of a one-row DataFrame (a global aggregate) on every row of ``df``.
+
+    The row is broadcast on a constant key; it shares its lineage with
+    ``df`` where both come from the same plan, so Spark reuses the exchange
+    instead of computing the aggregate from the input a second time.
+    """
+    return df.withColumn("_g", F.lit(0)).join(F.broadcast(one_row.withColumn("_g", F.lit(0))), "_g").drop("_g")
 
 
 def z_score(k: Column, a: Column, n: Column, m: Column, s: Column) -> Column:

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from hotgrid.operators.cube import KEY
 from hotgrid.operators.neighbors import OFFSETS
+from hotgrid.operators.scoring import attach_one_row
 from hotgrid.session import fresh_dir
 
 
 def _centred(local: DataFrame, moments: DataFrame) -> DataFrame:
-    mean = moments.select("mean").scalar()
+    rows = attach_one_row(local, moments.select(F.col("mean").alias("_mean"), (F.col("stddev") * F.col("stddev")).alias("_var")))
     k, a, x = (F.col(c).cast("double") for c in ("neighbor_count", "neighbor_sum", "value"))
-    return local.withColumns({"_dev": x - mean, "_lag": a - k * mean})
+    return rows.withColumns({"_dev": x - F.col("_mean"), "_lag": a - k * F.col("_mean")})
 
 
 def global_morans_i(local: DataFrame, moments: DataFrame) -> DataFrame:
@@ -37,8 +38,8 @@ def global_morans_i(local: DataFrame, moments: DataFrame) -> DataFrame:
 
 def local_morans_i(local: DataFrame, moments: DataFrame) -> DataFrame:
     """Local Moran's I and quadrant for occupied cells with at least one occupied neighbour."""
-    var = moments.select((F.col("stddev") * F.col("stddev")).alias("v")).scalar()
     rows = _centred(local.where(F.col("neighbor_count") > 0), moments)
+    var = F.col("_var")
     dev, lag = F.col("_dev"), F.col("_lag")
     quadrant = (
         F.when((dev > 0) & (lag > 0), "HH")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark import cloudpickle
 
 from hotgrid.operators.ranking import is_cold, is_hot
+from hotgrid.operators.scoring import attach_one_row
 
 MAP_KEY = ("cell_x", "cell_y")
 
@@ -115,10 +116,15 @@ def emerging_hot_spots(scored: DataFrame, trend: DataFrame, last_step: F.Column
     historical    hot in at least 90% of steps but not in the final one
     none          never hot
     """
-    end = last_step if last_step is not None else scored.select(F.max("time_step")).scalar()
     hot, cold = F.coalesce(is_hot(alpha), F.lit(False)), F.coalesce(is_cold(alpha), F.lit(False))
     w = Window.partitionBy(*MAP_KEY).orderBy("time_step")
-    marked = scored.select(*MAP_KEY, "time_step", hot.alias("_hot"), cold.alias("_cold")).withColumn(
+    marked = scored.select(*MAP_KEY, "time_step", hot.alias("_hot"), cold.alias("_cold"))
+    if last_step is None:
+        marked = attach_one_row(marked, scored.agg(F.max("time_step").alias("_end")))
+    else:
+        marked = marked.withColumn("_end", last_step)
+    end = F.col("_end")
+    marked = marked.withColumn(
         "_run", F.sum(F.when(F.col("_hot") != F.lag("_hot", 1, False).over(w), 1).otherwise(0)).over(w)
     )
     per_cell = marked.groupBy(*MAP_KEY).agg(
@@ -126,6 +132,7 @@ def emerging_hot_spots(scored: DataFrame, trend: DataFrame, last_step: F.Column
         F.count_if("_hot").alias("hot_steps"),
         F.count_if("_cold").alias("cold_steps"),
         F.max(F.when(F.col("time_step") == end, F.col("_hot"))).alias("hot_at_end"),
+        F.max("_end").alias("_end"),
         F.countDistinct(F.when(F.col("_hot"), F.col("_run"))).alias("hot_runs"),
         F.min(F.when(F.col("_hot"), F.col("time_step"))).alias("first_hot"),
     )

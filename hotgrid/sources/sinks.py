@@ -3,9 +3,8 @@
 Text lines look like ``(cell_x,cell_y,time_step,z,p)``. Doubles are written
 as the shortest decimal that reads back to the same value, always with a
 fractional digit, in ``d.dddE-n`` form below 0.001 or from 1E7 up, e.g.
--1.0, 0.5, 1.234E-5; a null score is written NaN. The digits are chosen
-with JVM string formatting (the first precision whose text round-trips),
-so the sink stays inside whole-stage code generation.
+-1.0, 0.5, 1.234E-5; a null score is written NaN. All of it is JVM string
+formatting inside Spark expressions; no Python runs per row.
 """
 
 from __future__ import annotations
@@ -23,10 +22,15 @@ from hotgrid.operators.cube import KEY
 SCI_RE = r"^(-?)([0-9])(?:[.]([0-9]+))?e([+-][0-9]+)$"
 
 
+def _scientific(x: Column, digits_after_point: Column) -> Column:
+    fmt = F.concat(F.lit("%."), digits_after_point.cast("string"), F.lit("e"))
+    return F.call_function("format_string", fmt, x)
+
+
 def shortest_scientific(x: Column) -> Column:
     """``x`` as ``d.ddde+XX`` text with the fewest digits that read back to the same double."""
-    candidates = [F.format_string(f"%.{p}e", x) for p in range(17)]
-    return F.coalesce(*[F.when(c.try_cast("double") == x, c) for c in candidates])
+    texts = F.transform(F.sequence(F.lit(0), F.lit(16)), lambda p: _scientific(x, p))
+    return F.get(F.filter(texts, lambda t: t.try_cast("double") == x), 0)
 
 
 def layout_double(x: Column, sci: Column) -> Column:
@@ -46,36 +50,34 @@ def layout_double(x: Column, sci: Column) -> Column:
     plain = F.when(exp >= 0, plain_big).otherwise(plain_small)
     scientific = F.concat(lead, F.lit("."), F.when(frac == "", "0").otherwise(frac), F.lit("E"), exp.cast("string"))
     body = F.when((exp >= -3) & (exp < 7), plain).otherwise(scientific)
-    return (
-        F.when(x.isNull() | F.isnan(x), F.lit("NaN"))
-        .when(x == float("inf"), F.lit("Infinity"))
-        .when(x == float("-inf"), F.lit("-Infinity"))
-        .otherwise(F.concat(sign, body))
-    )
+    return F.concat(sign, body)
 
 
-def with_double_text(df: DataFrame, columns: Sequence[str], suffix: str = "_text") -> DataFrame:
-    """Add ``<column><suffix>`` text for each double column.
+def double_text(x: Column) -> Column:
+    """Shortest round-trip decimal text of a double, in the layout of the JVM's Double.toString.
 
-    The digit search runs in its own projection, so the layout step reads
-    its result as a column instead of repeating the search in every
-    expression that uses it.
+    The JVM's own text (a cast to string) has that layout and is shortest
+    for almost every value; it is kept unless a decimal one digit shorter
+    also reads back to the same double, and only then are the digits
+    searched for. A null or NaN is written NaN.
     """
-    searched = df.withColumns({f"_sci_{c}": shortest_scientific(F.col(c)) for c in columns})
-    laid = searched.withColumns({f"{c}{suffix}": layout_double(F.col(c), F.col(f"_sci_{c}")) for c in columns})
-    return laid.drop(*[f"_sci_{c}" for c in columns])
-
-
-def double_text(x: Column) -> Column:
-    """Shortest round-trip decimal text of a double, in the layout of the JVM's Double.toString."""
-    return layout_double(x, shortest_scientific(x))
+    jvm = x.cast("string")
+    significant = F.regexp_replace(
+        F.regexp_replace(F.regexp_replace(F.regexp_replace(jvm, "E.*$", ""), "[-.]", ""), "^0+", ""), "0+$", ""
+    )
+    n = F.length(significant)
+    shorter = (n >= 2) & (_scientific(x, n - 2).try_cast("double") == x)
+    return (
+        F.when(x.isNull() | F.isnan(x), F.lit("NaN"))
+        .when(F.coalesce(shorter, F.lit(False)), layout_double(x, shortest_scientific(x)))
+        .otherwise(jvm)
+    )
 
 
 def hot_spot_lines(ranked: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
     """One ``(cell_x,cell_y,time_step,z,p)`` line per row as ``value``; integers plain, doubles shortest."""
-    texts = with_double_text(ranked, ["z_score", "p_value"])
-    parts = [F.col(k).cast("string") for k in key] + [F.col("z_score_text"), F.col("p_value_text")]
-    return texts.select(F.concat(F.lit("("), F.concat_ws(",", *parts), F.lit(")")).alias("value"))
+    parts = [F.col(k).cast("string") for k in key] + [double_text(F.col("z_score")), double_text(F.col("p_value"))]
+    return ranked.select(F.concat(F.lit("("), F.concat_ws(",", *parts), F.lit(")")).alias("value"))
 
 
 def write_hot_spot_lines(ranked: DataFrame, path: str) -> None:
