@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotgrid.config import GridColumns
-from hotgrid.functions.box import in_abs_box
+from hotgrid.functions.box import box_predicate
 
 POINT_COLUMNS = ("ts", "lon", "lat", "weight")
 
@@ -61,5 +61,5 @@ def complete_points(points: DataFrame) -> DataFrame:
 def filter_study_area(points: DataFrame, grid: GridColumns, lon: str = "lon", lat: str = "lat") -> DataFrame:
     """Keep points whose absolute coordinates lie in the inclusive study box."""
     return points.where(
-        in_abs_box(F.col(lon), F.col(lat), grid.min_abs_lon, grid.max_abs_lon, grid.min_abs_lat, grid.max_abs_lat)
+        box_predicate(F.col(lon), F.col(lat), grid.min_abs_lon, grid.max_abs_lon, grid.min_abs_lat, grid.max_abs_lat)
     )
