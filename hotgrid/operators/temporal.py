@@ -6,9 +6,9 @@ import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark import cloudpickle
 
 from hotgrid.operators.ranking import is_cold, is_hot
 from hotgrid.operators.scoring import attach_one_row
@@ -103,18 +103,19 @@ def emerging_hot_spots(scored: DataFrame, trend: DataFrame, last_step: F.Column
                        alpha: float = 0.05) -> DataFrame:
     """Label each map cell with an emerging hot spot pattern from its significance series.
 
-    Patterns, tested in order over the cell's scored steps, with the
-    analysis end taken as the latest scored step of the run:
-
-    new           hot only in the final step
-    consecutive   a single unbroken run of hot steps that reaches the final step
-    intensifying  hot in at least 90% of steps, including the final one, with a significant upward trend
-    persistent    hot in at least 90% of steps, no significant trend
-    diminishing   hot in at least 90% of steps, including the final one, with a significant downward trend
-    oscillating   hot in the final step and cold in some earlier step
-    sporadic      hot in the final step on and off, never cold
-    historical    hot in at least 90% of steps but not in the final one
+    Patterns, tested in this order over the cell's scored steps, with the
+    analysis end taken as the latest scored step of the run (or
+    ``last_step``) and "trend" the Mann-Kendall z beyond +-1.96:
+
     none          never hot
+    new           hot in the final step and in no other
+    intensifying  hot in the final step and in at least 90% of steps, upward trend
+    diminishing   hot in the final step and in at least 90% of steps, downward trend
+    persistent    hot in the final step and in at least 90% of steps, no trend
+    consecutive   hot in the final step, all hot steps in one unbroken run
+    oscillating   hot in the final step, hot steps in several runs, cold in some step
+    sporadic      hot in the final step, hot steps in several runs, never cold
+    historical    hot before but not in the final step
     """
     hot, cold = F.coalesce(is_hot(alpha), F.lit(False)), F.coalesce(is_cold(alpha), F.lit(False))
     w = Window.partitionBy(*MAP_KEY).orderBy("time_step")
