@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hotgrid.config import DEFAULT_GRID, GridSpec
 from hotgrid.operators.cube import KEY, assign_cells
 from hotgrid.operators.points import complete_points, filter_study_area, to_points
-from hotgrid.plans.hot_spots import rank_cube
+from hotgrid.plans.hot_spots import RESULT_COLUMNS, rank_cube, score_cube
 from hotgrid.streaming.closing import closing_totals, first_arrivals, hour_start, latest_totals, plus_seconds
 
 STEP_GRACE_SECONDS = 48 * 3600
@@ -102,7 +102,8 @@ def start_streaming_hot_spots(trips: DataFrame, out: str, checkpoint: str, avail
     Each micro-batch appends its cell totals under ``out/updates`` in a
     folder keyed by batch id (a replayed batch writes identical rows, which
     the reader folds together). When a batch closes a step, the scores over
-    the current cube are rewritten as a new snapshot under ``out/scores``.
+    the current cube are written as a new snapshot under ``out/scores``,
+    unsorted; readers rank them.
     """
     spark = trips.sparkSession
 
@@ -110,7 +111,8 @@ def start_streaming_hot_spots(trips: DataFrame, out: str, checkpoint: str, avail
         batch.write.parquet(f"{out}/updates/epoch={epoch}/attempt={uuid.uuid4().hex}")
         if batch.where(F.col("closed")).limit(1).count():
             cube = read_cube(spark, f"{out}/updates")
-            rank_cube(cube.select(*KEY, "value")).write.parquet(f"{out}/scores/epoch={epoch}/attempt={uuid.uuid4().hex}")
+            scores = score_cube(cube.select(*KEY, "value")).select(*RESULT_COLUMNS)
+            scores.write.parquet(f"{out}/scores/epoch={epoch}/attempt={uuid.uuid4().hex}")
 
     writer = cube_totals(trips).writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
