@@ -424,3 +424,22 @@ STEP_SUMMARY_SQL = f"""
     SELECT s.time_step, s.points, s.in_box, s.passengers, count(c.value) AS cells, CAST(max(c.value) AS BIGINT) AS max_value
     FROM s LEFT JOIN c USING (time_step) GROUP BY ALL
 """
+
+# Connected space-time clusters of significant hot cells, from the transitive closure of links.
+HOT_SPOT_CLUSTERS_SQL = f"""
+    WITH RECURSIVE hot AS (SELECT cell_x, cell_y, time_step, value FROM ({SCORED}) WHERE z_score > 0 AND p_value < 0.05),
+    links AS (
+        SELECT a.cell_x AS ax, a.cell_y AS ay, a.time_step AS at, b.cell_x AS bx, b.cell_y AS b_y, b.time_step AS bt
+        FROM hot a JOIN hot b
+          ON abs(a.cell_x - b.cell_x) <= 1 AND abs(a.cell_y - b.cell_y) <= 1 AND abs(a.time_step - b.time_step) <= 1),
+    reach(x, y, t, rx, ry, rt) AS (
+        SELECT cell_x, cell_y, time_step, cell_x, cell_y, time_step FROM hot
+        UNION
+        SELECT r.x, r.y, r.t, l.bx, l.b_y, l.bt FROM reach r JOIN links l ON l.ax = r.rx AND l.ay = r.ry AND l.at = r.rt),
+    named AS (SELECT x, y, t, min(struct_pack(cx := rx, cy := ry, ct := rt)) AS n FROM reach GROUP BY x, y, t),
+    members AS (SELECT n.x, n.y, n.t, n.n, h.value FROM named n JOIN hot h ON h.cell_x = n.x AND h.cell_y = n.y AND h.time_step = n.t),
+    summary AS (SELECT n, count(*) AS cluster_cells, CAST(sum(value) AS BIGINT) AS cluster_value FROM members GROUP BY n)
+    SELECT m.x AS cell_x, m.y AS cell_y, m.t AS time_step, m.n.cx AS cluster_x, m.n.cy AS cluster_y, m.n.ct AS cluster_t,
+           s.cluster_cells, s.cluster_value
+    FROM members m JOIN summary s ON s.n = m.n
+"""

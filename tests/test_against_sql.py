@@ -29,6 +29,7 @@ CASES = {
     "zone_hot_spots": trips_sql.ZONE_HOT_SPOTS_SQL,
     "drop_header_lines": trips_sql.DROP_HEADER_LINES_SQL,
     "hot_spots_by_vendor": hot_spots_sql.HOT_SPOTS_BY_VENDOR_SQL,
+    "hot_spot_clusters": hot_spots_sql.HOT_SPOT_CLUSTERS_SQL,
     "hot_spots_grid_sweep": hot_spots_sql.HOT_SPOTS_GRID_SWEEP_SQL,
     "grid_resolution_summary": hot_spots_sql.GRID_RESOLUTION_SUMMARY_SQL,
     "step_summary": hot_spots_sql.STEP_SUMMARY_SQL,
