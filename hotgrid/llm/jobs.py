@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.llm import mixing, quality, rules, secrets, simhash
+from hotgrid.llm import credentials, language_model, lines, mixing, pages, pieces, quality, rules, simhash, vectors
 from hotgrid.llm.common import fold, written
 from hotgrid.sources.tables import read_table
 
@@ -28,7 +30,8 @@ def mix_document_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def group_documents_by_simhash(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
-    return simhash.near_duplicates(read_table(spark, tables_dir, "documents"), words=4, distance=4)
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return simhash.near_duplicates(docs, words=4, distance=4).select("doc_id", "fingerprint", "component_id")
 
 
 def judge_documents_by_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,8 +50,43 @@ def _digest(spans: str) -> Column:
 def scan_documents_for_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in every document: those of fixed patterns and those of a learned format."""
     docs = read_table(spark, tables_dir, "documents")
-    found = secrets.find_secrets(docs, secrets.fit_secrets(docs))
+    found = credentials.find_secrets(docs, credentials.fit_secrets(docs))
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(
-        "doc_id", *map(count, secrets.KINDS), F.sha2(_digest("base"), 256).alias("base_sha256"), _digest("spans").alias("spans")
+        "doc_id", *map(count, credentials.KINDS), F.sha2(_digest("base"), 256).alias("base_sha256"), _digest("spans").alias("spans")
     )
+
+
+def score_document_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document by a model that never saw a seventh of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = fold("doc_id", 7) == 2
+    scored = language_model.score_texts(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    found = pages.extract_text(read_table(spark, tables_dir, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def group_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every vector."""
+    return vectors.near_vectors(read_table(spark, tables_dir, "embeddings"), cosine=0.9)
+
+
+def tokenizer_path(folder: str | None = None) -> str:
+    """The SentencePiece model in ``folder``, by default the one TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as piece numbers, and the text they give back."""
+    return pieces.encode_texts(read_table(spark, tables_dir, "documents"), pieces.Pieces.load(tokenizer_path()))
+
+
+def drop_repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier document has, and where those were seen first."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return lines.drop_repeated_lines(docs)

@@ -48,7 +48,7 @@ class QualityModel:
         table, out = self.log_odds, np.empty(len(texts))
         for i, text in enumerate(texts):
             words = text.split()
-            if new := list(set(words) - known.keys()):
+            if new := [w for w in set(words) if w not in known]:
                 each = [word_buckets(w, len(table)) for w in new]
                 sizes = np.fromiter(map(len, each), np.int64, len(each))
                 sums = np.add.reduceat(table[np.fromiter(chain.from_iterable(each), np.int64, sizes.sum())], np.cumsum(sizes) - sizes, dtype=float)
@@ -66,7 +66,7 @@ def _features(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Re
         idx, weight = [], []
         for text in utf8(batch.column("text")):
             words = text.split()
-            for w in set(words) - known.keys():
+            for w in {w for w in words if w not in known}:
                 known[w] = np.array(word_buckets(w, buckets), dtype=np.int32)
             each = [known[w] for w in words]
             if len(known) > REMEMBERED_WORDS:

@@ -47,13 +47,13 @@ def fingerprint(text: bytes, words: int, seed: int) -> int:
 def _fingerprints(batches: Iterator[pa.RecordBatch], words: int, seed: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         prints = np.array([fingerprint(t, words, seed) for t in utf8(batch.column("text"))], dtype=np.uint64)
-        rest = [(n, c) for n, c in zip(batch.schema.names, batch.columns, strict=True) if n != "text"]
-        yield batch_of((*(n for n, _ in rest), "bits"), (*(c for _, c in rest), pa.array(prints.view(np.int64))))
+        yield batch_of((*batch.schema.names, "bits"), (*batch.columns, pa.array(prints.view(np.int64))))
 
 
 def simhash(docs: DataFrame, words: int = 4, seed: int = 42) -> DataFrame:
-    """(doc_id, bits) of every row of ``docs``: the SimHash of its text as a signed long; null texts count as empty."""
-    return docs.select("doc_id", "text").mapInArrow(partial(_fingerprints, words=words, seed=seed), "doc_id long, bits long")
+    """``docs`` with ``bits``, the SimHash of ``text`` as a signed long; null texts count as empty."""
+    docs = docs.drop("bits")
+    return docs.mapInArrow(partial(_fingerprints, words=words, seed=seed), docs.select("*", F.lit(0).cast("long").alias("bits")).schema)
 
 
 def gray_rank(bits: np.ndarray) -> np.ndarray:
@@ -140,16 +140,28 @@ def _search(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.Rec
 
 
 def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4, seed: int = 42) -> DataFrame:
-    """(doc_id, fingerprint, component_id) of every row of ``docs`` (doc_id, text).
+    """``docs`` (doc_id, text, ...) without the text, with fingerprint, component_id and kept.
 
     ``fingerprint`` is in hexadecimal; ``component_id`` is the smallest doc_id
-    reachable over links of ``distance`` bits or less, itself included. Null
-    and empty texts have fingerprint zero and link like any other. A row
-    without an id keeps its fingerprint and has the component of the others
-    with that fingerprint, or null. Equal fingerprints enter the search once.
+    reachable over links of ``distance`` bits or less, itself included;
+    ``kept`` holds for one row of each such group, one with that id. Null and
+    empty texts have fingerprint zero and link like any other, and so do rows
+    without an id. Equal fingerprints enter the search once.
     """
-    prints = written(simhash(docs, words, seed), "fingerprints")
-    distinct = prints.where("doc_id is not null").groupBy("bits").agg(F.min("doc_id").alias("node"))
+    docs = docs.drop("fingerprint", "component_id", "kept", "_row")
+    prints = written(simhash(docs, words, seed).drop("text").withColumn("_row", F.monotonically_increasing_id()), "fingerprints")
+    return _grouped(prints, distance)
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4, seed: int = 42) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicates`` keeps: one for each group."""
+    prints = written(simhash(docs, words, seed).withColumn("_row", F.monotonically_increasing_id()), "fingerprints")
+    return _grouped(prints, distance).where("kept").select(*docs.columns)
+
+
+def _grouped(prints: DataFrame, distance: int) -> DataFrame:
+    owner = F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"), F.col("_row").alias("row"))
+    distinct = written(prints.groupBy("bits").agg(F.min("_row").alias("node"), F.min(owner).alias("owner")), "distinct")
     edge = [round(i * BITS / (distance + 1)) for i in range(distance + 2)]
     bands = F.array(*[
         F.xxhash64(F.lit(i), F.shiftrightunsigned("bits", lo).bitwiseAND(F.lit((1 << (hi - lo)) - 1)))
@@ -158,7 +170,10 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4, seed: in
     dealt = distinct.select("bits", "node", F.explode(bands).alias("band")).repartition("band")
     groups = components(dealt.mapInArrow(partial(_search, distance=distance), "a long, b long"))
     named = distinct.join(groups, F.col("node") == F.col("id"), "left").select(
-        F.col("bits").alias("_bits"), F.coalesce("component_id", "node").alias("component_id"))
-    return prints.join(named, F.col("bits") == F.col("_bits"), "left").select(
-        "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"
+        F.col("bits").alias("_bits"), "owner", F.coalesce("component_id", "node").alias("_group"))
+    least = named.groupBy(F.col("_group").alias("_of")).agg(F.min("owner").alias("_first"))
+    known = named.join(least, F.col("_group") == F.col("_of")).select("_bits", "_first")
+    return prints.join(known, F.col("bits") == F.col("_bits")).select(
+        *[c for c in prints.columns if c not in ("bits", "_row")], F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"),
+        F.when(F.col("_first.doc") < (1 << 63) - 1, F.col("_first.doc")).alias("component_id"), (F.col("_row") == F.col("_first.row")).alias("kept"),
     )
