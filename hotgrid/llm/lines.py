@@ -10,7 +10,7 @@ bit-parallel edit distance.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,19 +30,40 @@ def segments(length: int, parts: int) -> list[tuple[int, int]]:
     return [(sum(sizes[:i]), n) for i, n in enumerate(sizes)]
 
 
-def keys(line: str, distance: int) -> tuple[list[int], list[int]]:
-    """What the line offers, and what it looks up among lines of its length or up to ``distance`` less."""
-    own, wanted, n = [], set(), len(line)
+@cache
+def places(n: int, distance: int) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
+    """(seed, start, end) of what a line of ``n`` characters offers, and of what it looks up among lines up to ``distance`` shorter."""
+    own, wanted = [], []
     for length in range(max(distance + 1, n - distance), n + 1):
         more = n - length
         for i, (start, size) in enumerate(segments(length, distance + 1)):
             seed = length * (distance + 1) + i
             low = max(0, start - i, start + more - (distance - i))
             high = min(n - size, start + i, start + more + (distance - i))
-            wanted.update(xxh64_intdigest(line[at : at + size].encode(), seed) for at in range(low, high + 1))
+            wanted += [(seed, at, at + size) for at in range(low, high + 1)]
             if not more:
-                own.append(xxh64_intdigest(line[start : start + size].encode(), seed))
-    return own, list(wanted)
+                own.append((seed, start, start + size))
+    return own, wanted
+
+
+def keys(line: str, distance: int) -> tuple[list[int], list[int]]:
+    """Hashes of the line's own segments, and of the substrings it looks up."""
+    own, wanted = places(len(line), distance)
+    return [xxh64_intdigest(line[a:b], seed) for seed, a, b in own], [xxh64_intdigest(line[a:b], seed) for seed, a, b in wanted]
+
+
+def pair_parity(lines: list[str]) -> np.ndarray:
+    """For each line, 64 bits: the parity of its neighbouring character pairs that fall in each of 64 bins.
+
+    An edit removes at most two pairs and adds at most two, so it turns at most four bits.
+    """
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    codes = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    owner = np.repeat(np.arange(len(lines)), sizes)
+    inside = owner[1:] == owner[:-1]
+    bins = ((codes[:-1] * np.uint64(0x9E3779B1) + codes[1:] * np.uint64(0x85EBCA77)) >> np.uint64(13) & np.uint64(63)).astype(np.int64)
+    odd = np.bincount(owner[1:][inside] * 64 + bins[inside], minlength=64 * len(lines)) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def within(a: str, b: str, distance: int) -> bool:
@@ -83,15 +104,20 @@ def within(a: str, b: str, distance: int) -> bool:
 
 
 def _keys(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        out, who, asks = [], [], []
-        for line, i in zip(batch.column("word").to_pylist(), batch.column("id").to_pylist(), strict=True):
-            own, wanted = keys(line, distance)
-            out += own
-            out += wanted
-            who += [i] * (len(own) + len(wanted))
-            asks += [False] * len(own) + [True] * len(wanted)
-        yield batch_of(("key", "id", "asks"), (pa.array(np.array(out, np.uint64).view(np.int64)), pa.array(who, pa.int64()), pa.array(asks, pa.bool_())))
+    for whole in batches:
+        for at in range(0, whole.num_rows, 1000):
+            batch = whole.slice(at, 1000)
+            lines, out, sizes = batch.column("word").to_pylist(), [], []
+            for line in lines:
+                own, wanted = keys(line, distance)
+                out += own
+                out += wanted
+                sizes += [len(own), len(wanted)]
+            both = np.array(sizes).reshape(-1, 2).sum(1)
+            yield batch_of(("key", "id", "parity", "asks"), (
+                pa.array(np.array(out, np.uint64).view(np.int64)), pa.array(np.repeat(batch.column("id").to_numpy(), both)),
+                pa.array(np.repeat(pair_parity(lines), both)), pa.array(np.repeat(np.tile([False, True], len(lines)), sizes)),
+            ))
 
 
 def _verify(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
@@ -102,13 +128,16 @@ def _verify(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.Rec
 
 def near_pairs(lines: DataFrame, distance: int = 2) -> DataFrame:
     """(a, b) for distinct lines (id, word) within ``distance`` edits of each other, each pair once."""
-    dealt = lines.select("id", "word").mapInArrow(partial(_keys, distance=distance), "key long, id long, asks boolean")
+    dealt = lines.select("id", "word").mapInArrow(partial(_keys, distance=distance), "key long, id long, parity long, asks boolean")
+    line = F.struct("id", "parity")
     # Only keys that two lines have can make a pair; most have one.
-    met = written(
-        dealt.groupBy("key").agg(F.collect_set(F.when(~F.col("asks"), F.col("id"))).alias("own"), F.collect_set(F.when(F.col("asks"), F.col("id"))).alias("asking"))
-        .where("size(own) > 0 and (size(asking) > 1 or (size(asking) = 1 and own[0] <> asking[0]))"), "shared")
+    met = dealt.groupBy("key").agg(
+        F.collect_set(F.when(~F.col("asks"), line)).alias("own"), F.collect_set(F.when(F.col("asks"), line)).alias("asking")
+    ).where("size(own) > 0 and (size(asking) > 1 or (size(asking) = 1 and own[0].id <> asking[0].id))")
+    # Lines of one template share segments without being alike; their character pairs tell before they become rows.
+    alike = F.filter("asking", lambda y: (y["id"] != F.col("mine.id")) & (F.bit_count(y["parity"].bitwiseXOR(F.col("mine.parity"))) <= 4 * distance))
     pairs = written(
-        met.select(F.explode("own").alias("x"), "asking").select("x", F.explode("asking").alias("y")).where("x <> y")
+        met.select(F.explode("own").alias("mine"), "asking").select(F.col("mine.id").alias("x"), F.explode(F.transform(alike, lambda y: y["id"])).alias("y"))
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "pairs")
     named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = written(lines.select("id", "word").join(named, "id", "left_semi").dropDuplicates(["id"]), "texts")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hotgrid.llm.common import WORD_PATTERN
+from hotgrid.llm.common import WORD_PATTERN, written
 
 #: Slices of the key's range. Sizes are summed by slice, so that no task sorts a whole source.
 SLICES = 4096
@@ -57,6 +57,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), mos
 
 def mix_sources(
     docs: DataFrame, quality: Column | None = None, weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0, seed: int = 11,
+    with_text: bool = False,
 ) -> DataFrame:
     """``docs`` (doc_id, source, text, ...) with size, source_size, target and taken, in words.
 
@@ -67,12 +68,14 @@ def mix_sources(
     of a document (default: ``plain_share``). Null and empty texts have size 0
     and give nothing; a null source is a source of its own. Keys are hashes of
     id and text, so reruns agree; equal rows share a key and are told apart by
-    position. Columns named as the added ones are replaced.
+    position. Columns named as the added ones are replaced. The text itself is
+    only carried along ``with_text``.
     """
     docs = docs.drop("size", "source_size", "target", "taken").withColumn("size", n_words())
     draw = (F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) + 0.5) / float(1 << 53)
     key = -F.log(draw) / (quality if quality is not None else plain_share())
     docs = docs.withColumn("_key", key).withColumn("_slice", F.least(F.floor((1 - F.exp(-F.col("_key"))) * SLICES), F.lit(SLICES - 1)).cast("int"))
+    docs = written(docs if with_text else docs.drop("text"), "sizes")  # texts are read and counted once
     slices = docs.groupBy("source", "_slice").agg(F.sum("size").alias("_size"))
     targets = source_targets(slices.groupBy("source").agg(F.sum("_size").alias("source_size")), weights, most)
     running = Window.partitionBy("source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
