@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from math import ceil
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -72,6 +73,8 @@ def _misra_gries(counters: int):
                 error += cut
                 summary = summary - cut
                 summary = summary[summary > 0]
+        if not len(summary):  # an empty or pruned split
+            return
         out = summary.reset_index()
         out.columns = [*KEY, "count"]
         out["total"] = 0
@@ -85,15 +88,16 @@ def _misra_gries(counters: int):
     return summarize
 
 
-def approx_heavy_cells(cells: DataFrame, share: float = 0.001, counters: int = 4000) -> DataFrame:
+def approx_heavy_cells(cells: DataFrame, share: float = 0.001, counters: int | None = None) -> DataFrame:
     """Cells holding at least ``share`` of all weight, from one pass in bounded memory.
 
     Every partition keeps a Misra-Gries summary of at most ``counters``
-    cells; the summaries are added per cell. With T the total weight and E
+    cells (default: four times as many as can hold that share); the summaries are added per cell. With T the total weight and E
     the summed error (E <= T / (counters + 1)), every cell of true value
     v >= share * T has a lower bound >= share * T - E and is reported, and
     the estimate is the lower bound plus E / 2, within E / 2 of v.
     """
+    counters = counters or ceil(4 / share)
     summaries = cells.select(*KEY, "weight").mapInPandas(_misra_gries(counters), HEAVY_SCHEMA)
     merged = summaries.groupBy(*KEY).agg(
         F.sum("count").alias("count"), F.sum("total").alias("total"), F.sum("error").alias("error")

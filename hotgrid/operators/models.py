@@ -49,8 +49,8 @@ FEATURES = ("lag1", "lag2", "lag3", "nb_lag1", "nb_lag2")
 
 
 def demand_features(cube: DataFrame, first_step: int, last_step: int) -> DataFrame:
-    """One row per (map cell, step) in [first_step, last_step] where the cell was occupied then or
-    in one of the three steps before, with the step's value as ``target`` (0 if empty).
+    """One row per (map cell, step) in [first_step, last_step] where the cell was occupied in one of
+    the three steps before, with the step's value as ``target`` (0 if empty).
 
     Features use earlier steps only: the cell's values one, two and three
     steps back and the sum over its 8 spatial neighbours one and two steps
@@ -59,7 +59,7 @@ def demand_features(cube: DataFrame, first_step: int, last_step: int) -> DataFra
     cube = cube.where(F.col("time_step").between(first_step - 3, last_step)).select(*KEY, "value")
     spatial = neighbor_sums(cube, offsets=SPATIAL_OFFSETS).select(*KEY, F.col("neighbor_sum").alias("nb"))
     candidates = (
-        cube.select("cell_x", "cell_y", F.explode(F.sequence(F.col("time_step"), F.col("time_step") + 3)).alias("time_step"))
+        cube.select("cell_x", "cell_y", F.explode(F.sequence(F.col("time_step") + 1, F.col("time_step") + 3)).alias("time_step"))
         .where(F.col("time_step").between(first_step, last_step))
         .distinct()
     )
@@ -77,17 +77,30 @@ def demand_features(cube: DataFrame, first_step: int, last_step: int) -> DataFra
     )
 
 
+def busy_steps(cube: DataFrame, share: float = 0.1) -> tuple[int, int]:
+    """First and last time step with at least ``share`` of the busiest step's total.
+
+    Leaves out the stray steps of meters whose clock was wrong, and a last
+    step of which only the beginning has arrived.
+    """
+    steps = cube.groupBy("time_step").agg(F.sum("value").alias("_total"))
+    busiest = steps.agg(F.max("_total")).scalar()
+    found = steps.where(F.col("_total") >= share * busiest).agg(F.min("time_step"), F.max("time_step")).first()
+    return (found[0] or 0, found[1] or 0)
+
+
 def forecast_demand(cube: DataFrame, first_step: int, split_step: int, last_step: int) -> DataFrame:
     """Fit on steps before ``split_step`` and predict each later step's passengers per map cell.
 
     Returns cell_x, cell_y, time_step, actual, predicted (clipped at 0) for
-    the held-out steps [split_step, last_step].
+    the held-out steps [split_step, last_step] and for the step after them,
+    whose ``actual`` is null.
     """
-    rows = demand_features(cube, first_step, last_step)
+    rows = demand_features(cube.where(F.col("time_step") <= last_step), first_step, last_step + 1)
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
     train = assembled.where(F.col("time_step") < split_step)
     test = assembled.where(F.col("time_step") >= split_step)
     model = LinearRegression(featuresCol="features", labelCol="target", regParam=0.01).fit(train)
     return model.transform(test).select(
-        *KEY, F.col("target").cast("long").alias("actual"), F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted")
+        *KEY, F.when(F.col("time_step") <= last_step, F.col("target").cast("long")).alias("actual"), F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hotgrid.operators.cube import KEY
 from hotgrid.operators.scoring import score_order
+from hotgrid.session import fresh_dir
 
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "rank", keep_parts: bool = False) -> DataFrame:
@@ -19,13 +20,17 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "rank", ke
     monotonically increasing id then holds each row's partition (high bits)
     and its place in that partition (low 33 bits). A row's position is its
     place plus the row count of all earlier partitions. The count table has
-    one row per partition, so it is safe to broadcast, and both branches
-    read the same sorted exchange, which Spark materialises once.
+    one row per partition, so it is safe to broadcast. The sorted rows are
+    written once under the session's shared folder and read by both branches:
+    sorted twice, the two could differ in where their partitions end.
     """
     parted = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).withColumns({
         "_part": F.shiftright(F.col("_mid"), 33),
         "_local": F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)) + 1,
     }).drop("_mid")
+    path = fresh_dir(df.sparkSession, "positions")
+    parted.write.mode("errorifexists").parquet(path)
+    parted = df.sparkSession.read.schema(parted.schema).parquet(path)
     counts = parted.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
@@ -96,16 +101,17 @@ def benjamini_hochberg(scored: DataFrame, alpha: float = 0.05) -> DataFrame:
 
     q at the i-th smallest p is min over j >= i of N * p_j / j, capped at 1.
     The suffix minimum is taken inside each range partition and combined
-    with the minimum of all later partitions, so no task sees all rows.
+    with the minimum of all later partitions, so no task sees all rows. Both
+    run from the largest p down, where a running minimum takes one pass.
     """
     valid = scored.where(F.col("p_value").isNotNull())
     pos = with_position(valid, [F.col("p_value").asc(), *[F.col(k).asc() for k in KEY]], "_j", keep_parts=True)
     pos = pos.withColumn("_v", F.col("_total").cast("double") * F.col("p_value") / F.col("_j"))
-    within = Window.partitionBy("_part").orderBy("_local").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    within = Window.partitionBy("_part").orderBy(F.desc("_local")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     pos = pos.withColumn("_suffix", F.min("_v").over(within))
     later = (
         pos.groupBy("_part").agg(F.min("_v").alias("_pmin"))
-        .withColumn("_later", F.min("_pmin").over(Window.orderBy("_part").rowsBetween(1, Window.unboundedFollowing)))
+        .withColumn("_later", F.min("_pmin").over(Window.orderBy(F.desc("_part")).rowsBetween(Window.unboundedPreceding, -1)))
         .drop("_pmin")
     )
     q = F.least(F.col("_suffix"), F.coalesce(F.col("_later"), F.col("_suffix")), F.lit(1.0))

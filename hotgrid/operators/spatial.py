@@ -8,6 +8,8 @@ come from the neighbour sums without forming any pair of cells.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,7 +74,7 @@ def neighbor_links(cells: DataFrame) -> DataFrame:
     return src.join(cells.select(F.struct(*KEY).alias("dst")), "dst").select("src", "dst")
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, work_dir: str, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame, work_dir: str) -> DataFrame:
     """Label every node with the least node of its connected component.
 
     ``nodes`` has a struct column ``id``; ``links`` has ``src`` and ``dst``
@@ -86,7 +88,7 @@ def connected_components(nodes: DataFrame, links: DataFrame, work_dir: str, max_
     """
     spark = nodes.sparkSession
     labels = nodes.select("id", F.col("id").alias("label"))
-    for round_no in range(max_rounds):
+    for round_no in count():
         offered = (
             links.join(labels.withColumnRenamed("id", "src"), "src")
             .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer"))
@@ -111,7 +113,6 @@ def connected_components(nodes: DataFrame, links: DataFrame, work_dir: str, max_
         labels = written.select("id", "label")
         if written.where("_changed").limit(1).count() == 0:
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def cluster_cells(cells: DataFrame, work_dir: str | None = None) -> DataFrame:

@@ -25,7 +25,7 @@ from hotgrid.operators.neighbors import (
     occupied_neighborhoods,
 )
 from hotgrid.operators.points import dropoff_points, filter_study_area
-from hotgrid.operators.scoring import add_p_values, cell_moments, getis_ord_scores, sort_by_score
+from hotgrid.operators.scoring import add_p_values, attach_one_row, cell_moments, getis_ord_scores, sort_by_score
 from hotgrid.plans.hot_spots import (
     RESULT_COLUMNS,
     cube_of_points,
@@ -55,8 +55,10 @@ def _scored(spark: SparkSession, d: str) -> DataFrame:
     return score_cube(_cube(spark, d))
 
 
-def _deduped(spark: SparkSession, d: str) -> DataFrame:
-    return cleaning.dedupe_trips(_trips(spark, d))
+def _deduped(spark: SparkSession, d: str, *columns: str) -> DataFrame:
+    """Trips without repeated deliveries; only ``columns`` beside the keys are read if any are named."""
+    trips = _trips(spark, d)
+    return cleaning.dedupe_trips(trips.select("trip_id", "received_at", *columns) if columns else trips)
 
 
 # The flagship and its steps ---------------------------------------------------------------
@@ -218,7 +220,7 @@ def hot_spots_by_vendor_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def hot_spots_deduplicated_job(spark: SparkSession, d: str) -> DataFrame:
-    return hot_spots(_deduped(spark, d))
+    return hot_spots(_deduped(spark, d, "dropoff_ts", "dropoff_lon", "dropoff_lat", "passenger_count"))
 
 
 def hot_spots_after_updates_job(spark: SparkSession, d: str) -> DataFrame:
@@ -241,33 +243,24 @@ def sampled_hot_spots_job(spark: SparkSession, d: str, fraction: float = 0.25, s
 
 # Analysis settings from the study_grids table ----------------------------------------------
 
-MAX_SETTINGS = 64
-
-
-def grid_settings(study_grids: DataFrame) -> list:
-    """The analysis settings rows; a settings table, so at most ``MAX_SETTINGS`` rows are accepted."""
-    rows = study_grids.orderBy("grid_id").limit(MAX_SETTINGS + 1).collect()
-    if len(rows) > MAX_SETTINGS:
-        raise ValueError(f"study_grids holds more than {MAX_SETTINGS} settings")
-    return rows
-
-
-def _swept_points(trips: DataFrame, settings: list) -> tuple[DataFrame, GridColumns]:
-    """Each point once per setting, tagged with grid_id and that setting's parameters as columns."""
-    grid_rows = F.array(*[
-        F.struct(
-            F.lit(r.grid_id).alias("grid_id"),
-            F.lit(float(r.cell_size_deg)).alias("_cell"),
-            F.lit(int(r.step_seconds)).cast("long").alias("_step"),
-            wall_clock(r.origin_ts).alias("_origin"),
-            F.lit(float(r.min_abs_lon)).alias("_lo_x"),
-            F.lit(float(r.max_abs_lon)).alias("_hi_x"),
-            F.lit(float(r.min_abs_lat)).alias("_lo_y"),
-            F.lit(float(r.max_abs_lat)).alias("_hi_y"),
-        )
-        for r in settings
-    ])
-    points = trip_points(trips).select("*", F.inline(grid_rows))
+
+def _swept_points(trips: DataFrame, study_grids: DataFrame) -> tuple[DataFrame, GridColumns]:
+    """Each point once per setting whose box holds it, with grid_id and that setting's parameters as columns.
+
+    The settings enter the plan as one array, and a point is only multiplied
+    by those that are left after the box test.
+    """
+    settings = study_grids.agg(F.collect_list(F.struct(
+        "grid_id",
+        F.col("cell_size_deg").cast("double").alias("_cell"),
+        F.col("step_seconds").cast("long").alias("_step"),
+        F.col("origin_ts").cast("timestamp_ntz").alias("_origin"),
+        F.col("min_abs_lon").alias("_lo_x"), F.col("max_abs_lon").alias("_hi_x"),
+        F.col("min_abs_lat").alias("_lo_y"), F.col("max_abs_lat").alias("_hi_y"),
+    )).alias("_settings"))
+    held = F.filter("_settings", lambda g: in_abs_box(F.col("lon"), F.col("lat"), g["_lo_x"], g["_hi_x"], g["_lo_y"], g["_hi_y"]))
+    points = attach_one_row(trip_points(trips), settings)
+    points = points.select(*[c for c in points.columns if c != "_settings"], F.inline(held))
     cols = GridColumns(
         cell_size=F.col("_cell"), step_seconds=F.col("_step"), origin=F.col("_origin"),
         min_abs_lon=F.col("_lo_x"), max_abs_lon=F.col("_hi_x"),
@@ -277,7 +270,7 @@ def _swept_points(trips: DataFrame, settings: list) -> tuple[DataFrame, GridColu
 
 
 def _swept_cube(spark: SparkSession, d: str) -> DataFrame:
-    points, cols = _swept_points(_trips(spark, d), grid_settings(read_table(spark, d, "study_grids")))
+    points, cols = _swept_points(_trips(spark, d), read_table(spark, d, "study_grids"))
     return cube_of_points(points, cols, "truncate", by=["grid_id"])
 
 
@@ -354,7 +347,7 @@ def approx_taxis_per_zone_day_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def approx_trip_duration_quantiles_job(spark: SparkSession, d: str) -> DataFrame:
-    return fleet.approx_trip_duration_quantiles(_deduped(spark, d))
+    return fleet.approx_trip_duration_quantiles(_deduped(spark, d, "pickup_ts", "dropoff_ts", "dropoff_zone_id"))
 
 
 # Feed hygiene ------------------------------------------------------------------------------
@@ -401,23 +394,23 @@ def write_cube_table_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def idle_time_between_trips_job(spark: SparkSession, d: str) -> DataFrame:
-    return fleet.idle_time_between_trips(_deduped(spark, d))
+    return fleet.idle_time_between_trips(_deduped(spark, d, "taxi_id", "pickup_ts", "dropoff_ts", "dropoff_zone_id"))
 
 
 def taxi_shifts_job(spark: SparkSession, d: str) -> DataFrame:
-    return fleet.taxi_shifts(_deduped(spark, d))
+    return fleet.taxi_shifts(_deduped(spark, d, "taxi_id", "pickup_ts", "dropoff_ts", "total_amount"))
 
 
 def taxi_activity_job(spark: SparkSession, d: str) -> DataFrame:
-    return fleet.taxi_activity(_deduped(spark, d), read_table(spark, d, "taxis"))
+    return fleet.taxi_activity(_deduped(spark, d, "taxi_id", "pickup_ts", "dropoff_ts", "passenger_count", "total_amount"), read_table(spark, d, "taxis"))
 
 
 def vendor_day_share_job(spark: SparkSession, d: str) -> DataFrame:
-    return fleet.vendor_day_share(_deduped(spark, d))
+    return fleet.vendor_day_share(_deduped(spark, d, "vendor_id", "dropoff_ts", "passenger_count"))
 
 
 def trip_duration_by_zone_job(spark: SparkSession, d: str) -> DataFrame:
-    return fleet.trip_duration_by_zone(_deduped(spark, d))
+    return fleet.trip_duration_by_zone(_deduped(spark, d, "pickup_ts", "dropoff_ts", "dropoff_zone_id"))
 
 
 def assign_zones_job(spark: SparkSession, d: str) -> DataFrame:
@@ -425,15 +418,15 @@ def assign_zones_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def zone_day_counts_job(spark: SparkSession, d: str) -> DataFrame:
-    return zones.zone_day_counts(_deduped(spark, d), read_table(spark, d, "zones"))
+    return zones.zone_day_counts(_deduped(spark, d, "dropoff_zone_id", "dropoff_ts", "passenger_count", "total_amount"), read_table(spark, d, "zones"))
 
 
 def od_zone_flows_job(spark: SparkSession, d: str) -> DataFrame:
-    return zones.od_zone_flows(_deduped(spark, d))
+    return zones.od_zone_flows(_deduped(spark, d, "pickup_zone_id", "dropoff_zone_id", "passenger_count", "trip_distance", "total_amount"))
 
 
 def airport_share_by_day_job(spark: SparkSession, d: str) -> DataFrame:
-    return zones.airport_share_by_day(_deduped(spark, d), read_table(spark, d, "zones"), "2014-11-01", "2015-02-28")
+    return zones.airport_share_by_day(_deduped(spark, d, "dropoff_zone_id", "dropoff_ts"), read_table(spark, d, "zones"), "2014-11-01", "2015-02-28")
 
 
 def hot_cells_by_zone_job(spark: SparkSession, d: str) -> DataFrame:
@@ -512,10 +505,8 @@ def kmeans_dropoff_centers_job(spark: SparkSession, d: str, k: int = 8) -> DataF
     return models.kmeans_centers(points, k=k)
 
 
-# Steps of the trips span: 2014-11-01 is step -31 and 2015-02-27 starts step 29.
-FIRST_STEP, SPLIT_STEP, LAST_STEP = -31, 15, 29
-
-
-def forecast_cell_demand_job(spark: SparkSession, d: str) -> DataFrame:
-    """Per-cell passenger forecasts for the held-out last steps of the span."""
-    return models.forecast_demand(_cube(spark, d), FIRST_STEP, SPLIT_STEP, LAST_STEP)
+def forecast_cell_demand_job(spark: SparkSession, d: str, held_out: float = 0.25) -> DataFrame:
+    """Passenger forecasts per map cell for the last quarter of the time steps and the step after them."""
+    cube = _cube(spark, d)
+    first, last = models.busy_steps(cube)
+    return models.forecast_demand(cube, first, last - int((last - first) * held_out), last)

@@ -103,17 +103,19 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def commits(self) -> list[dict]:
+    def commits(self, newest: int | None = None) -> list[dict]:
+        """Commit records, newest first; all of them or the ``newest`` few."""
         try:
             rows = self.spark.read.schema("seq long, version string, meta string").option("recursiveFileLookup", "true").json(
                 f"{self.root}/_commits")
-            latest = rows.orderBy(F.col("seq").desc()).limit(1000).collect()
+            rows = rows.orderBy(F.col("seq").desc())
+            latest = (rows if newest is None else rows.limit(newest)).collect()
         except AnalysisException:
             return []
         return [{"seq": r.seq, "version": r.version, "meta": json.loads(r.meta or "{}")} for r in latest]
 
     def latest(self) -> dict | None:
-        commits = self.commits()
+        commits = self.commits(newest=1)
         return commits[0] if commits else None
 
     def write(self, df: DataFrame, partition_by: Sequence[str] = (), meta: dict | None = None) -> str:

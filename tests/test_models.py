@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from hotgrid.operators.models import demand_features
+from hotgrid.operators.models import busy_steps, demand_features
 from hotgrid.plans import jobs
 
 
@@ -29,9 +29,15 @@ def test_kmeans_assignments_are_nearest_and_complete(spark, tables):
 
 def test_forecast_beats_naive_baselines_on_held_out_steps(spark, tables):
     rows = jobs.forecast_cell_demand_job(spark, tables).collect()
-    assert rows and all(r.time_step >= jobs.SPLIT_STEP for r in rows)
-    feats = demand_features(jobs._cube(spark, tables), jobs.FIRST_STEP, jobs.LAST_STEP)
-    train_mean = feats.where(F.col("time_step") < jobs.SPLIT_STEP).agg(F.avg("target")).first()[0]
+    cube = jobs._cube(spark, tables)
+    first, last = busy_steps(cube)
+    split = min(r.time_step for r in rows)
+    assert first < split < last
+    coming = [r for r in rows if r.time_step == last + 1]
+    assert coming and all(r.actual is None for r in coming)
+    rows = [r for r in rows if r.time_step <= last]
+    feats = demand_features(cube, first, last)
+    train_mean = feats.where(F.col("time_step") < split).agg(F.avg("target")).first()[0]
     mae = sum(abs(r.actual - r.predicted) for r in rows) / len(rows)
     mae_mean = sum(abs(r.actual - train_mean) for r in rows) / len(rows)
     assert mae < mae_mean
