@@ -47,13 +47,13 @@ def fingerprint(text: bytes, words: int, seed: int) -> int:
 def _fingerprints(batches: Iterator[pa.RecordBatch], words: int, seed: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         prints = np.array([fingerprint(t, words, seed) for t in utf8(batch.column("text"))], dtype=np.uint64)
-        yield batch_of((*batch.schema.names, "bits"), (*batch.columns, pa.array(prints.view(np.int64))))
+        yield batch_of((*batch.schema.names, "_simhash"), (*batch.columns, pa.array(prints.view(np.int64))))
 
 
 def simhash(docs: DataFrame, words: int = 4, seed: int = 42) -> DataFrame:
-    """``docs`` with ``bits``, the SimHash of ``text`` as a signed long; null texts count as empty."""
-    docs = docs.drop("bits")
-    return docs.mapInArrow(partial(_fingerprints, words=words, seed=seed), docs.select("*", F.lit(0).cast("long").alias("bits")).schema)
+    """``docs`` with ``_simhash``, the SimHash of ``text`` as a signed long; null texts count as empty."""
+    docs = docs.drop("_simhash")
+    return docs.mapInArrow(partial(_fingerprints, words=words, seed=seed), docs.select("*", F.lit(0).cast("long").alias("_simhash")).schema)
 
 
 def gray_rank(bits: np.ndarray) -> np.ndarray:
@@ -161,7 +161,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4, see
 
 def _grouped(prints: DataFrame, distance: int) -> DataFrame:
     owner = F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc"), F.col("_row").alias("row"))
-    distinct = written(prints.groupBy("bits").agg(F.min("_row").alias("node"), F.min(owner).alias("owner")), "distinct")
+    distinct = written(prints.groupBy(F.col("_simhash").alias("bits")).agg(F.min("_row").alias("node"), F.min(owner).alias("owner")), "distinct")
     edge = [round(i * BITS / (distance + 1)) for i in range(distance + 2)]
     bands = F.array(*[
         F.xxhash64(F.lit(i), F.shiftrightunsigned("bits", lo).bitwiseAND(F.lit((1 << (hi - lo)) - 1)))
@@ -173,7 +173,7 @@ def _grouped(prints: DataFrame, distance: int) -> DataFrame:
         F.col("bits").alias("_bits"), "owner", F.coalesce("component_id", "node").alias("_group"))
     least = named.groupBy(F.col("_group").alias("_of")).agg(F.min("owner").alias("_first"))
     known = named.join(least, F.col("_group") == F.col("_of")).select("_bits", "_first")
-    return prints.join(known, F.col("bits") == F.col("_bits")).select(
-        *[c for c in prints.columns if c not in ("bits", "_row")], F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"),
+    return prints.join(known, F.col("_simhash") == F.col("_bits")).select(
+        *[c for c in prints.columns if c not in ("_simhash", "_row")], F.lpad(F.lower(F.hex("_simhash")), 16, "0").alias("fingerprint"),
         F.when(F.col("_first.doc") < (1 << 63) - 1, F.col("_first.doc")).alias("component_id"), (F.col("_row") == F.col("_first.row")).alias("kept"),
     )
