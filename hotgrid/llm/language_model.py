@@ -183,12 +183,12 @@ def score_texts(docs: DataFrame, training: Column, sweeps: int = 6, samples: int
     discount = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
     counted = known.select("word").mapInArrow(_count_grams, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow().sort_by("code")
     spelling = fit_spelling(counted["code"].to_numpy(), counted["n"].to_numpy(), sweeps, 0.5, strength, seed)
-    seated = partial(_seat_words, spelling=spelling, guests=guests, discount=discount, strength=strength, samples=samples, seed=seed)
+    seated = partial(_seat_words, spelling=spelling, guests=guests, discount=discount, strength=strength, seed=seed)
     schema = "word string, c long, tables double, spelled double, model double"
     tables, spelled = float(types), 0.0
     for _ in range(2):  # a restaurant's tables weigh on the next sweep's new tables
-        tables, spelled = (x or 0.0 for x in known.mapInArrow(partial(seated, tables=tables), schema).agg(F.sum("tables"), F.sum("spelled")).first())
-    scored = words.mapInArrow(partial(seated, tables=tables, known=spelled), schema).select("word", "c", "model")
+        tables, spelled = (x or 0.0 for x in known.mapInArrow(partial(seated, tables=tables, samples=1), schema).agg(F.sum("tables"), F.sum("spelled")).first())
+    scored = words.mapInArrow(partial(seated, tables=tables, samples=samples, known=spelled), schema).select("word", "c", "model")
     return vocabulary.answer(
         encoded, vocabulary.words_of(encoded).select("chunk", "idx", "word").join(scored, "word").drop("word"), partial(_score, guests=guests, types=types),
         "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double",

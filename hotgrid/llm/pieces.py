@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from hotgrid.llm import vocabulary
 
 SPACE = "▁"
+WORDS_A_TASK = 25_000
 #: No piece has a space after another character or a line end, so the best paths of these parts make up that of the text.
 _PART = re.compile(rb" +[^ \n]*|[^ \n]+|\n")
 
@@ -64,8 +65,8 @@ def best_paths(words: DataFrame, pieces: Pieces) -> DataFrame:
         "piece": [t.replace(SPACE, " ") for t in pieces.texts], "id": pa.array(pieces.ids, pa.int32()), "score": pa.array(pieces.scores, pa.float64()),
     }))
     longest, unknown = max(map(len, pieces.texts)), min(pieces.scores) - 10
-    # A dealt-out number of tasks: the words are small, but what they explode into isn't.
-    words = words.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "word").distinct()
+    # The words are small, but what they explode into isn't: tasks are as many as keep a lattice's edges in memory.
+    words = words.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")), words.count() // WORDS_A_TASK), "word").distinct()
     starts = words.select("word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
     spans = starts.select("word", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("start")))).alias("size"))
     parts = spans.withColumn("piece", F.substring("word", F.col("start") + 1, F.col("size")))

@@ -123,9 +123,10 @@ def near_links(group: np.ndarray, bits: np.ndarray, distance: int) -> Iterator[t
 
 def _search(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
     """Links among the fingerprints of one partition that share a band value."""
-    table = pa.Table.from_batches(list(batches))
-    if not table.num_rows:
+    held = [b for b in batches if b.num_rows]
+    if not held:
         return
+    table = pa.Table.from_batches(held)
     key = table["band"].to_numpy()
     bits, node = table["bits"].to_numpy().view(np.uint64), table["node"].to_numpy()
     order = np.lexsort((gray_rank(bits), key))
