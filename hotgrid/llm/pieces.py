@@ -7,9 +7,8 @@ over the edges in order of their end. Characters without a piece become bytes.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +19,6 @@ from hotgrid.llm import vocabulary
 
 SPACE = "▁"
 WORDS_A_TASK = 25_000
-#: No piece has a space after another character or a line end, so the best paths of these parts make up that of the text.
-_PART = re.compile(rb" +[^ \n]*|[^ \n]+|\n")
 
 
 @dataclass(frozen=True)
@@ -53,9 +50,36 @@ class Pieces:
         return out
 
 
-def cut_parts(text: bytes) -> list[bytes]:
-    """Parts of the text after the one space that the model puts before it."""
-    return _PART.findall(b" " + text) if text else []
+class Cutter:
+    """Cuts texts between characters that stand side by side in no piece.
+
+    No edge of the lattice crosses such a place, so the best paths of the parts
+    make up that of the text, and the parts are fewer different ones than words.
+    """
+
+    def __init__(self, texts: list[str]) -> None:
+        self.pairs = sorted({t[i : i + 2] for t in texts for i in range(len(t) - 1)})
+
+    @cached_property
+    def joined(self) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each character, 0 for those in no pair, and for two numbers whether they can be joined."""
+        known = sorted(set("".join(self.pairs)))
+        number = np.zeros(0x110000, np.int32)
+        number[[ord(c) for c in known]] = np.arange(1, len(known) + 1)
+        joined = np.zeros((len(known) + 1, len(known) + 1), bool)
+        for a, b in self.pairs:
+            joined[number[ord(a)], number[ord(b)]] = True
+        return number, joined
+
+    def __call__(self, text: bytes) -> list[str]:
+        """Parts of the text after the one space that the model puts before it."""
+        if not text:
+            return []
+        number, joined = self.joined
+        spaced = " " + text.decode("utf-8", "replace")
+        codes = number[np.frombuffer(spaced.encode("utf-32-le"), np.uint32)]
+        ends = [*(np.flatnonzero(~joined[codes[:-1], codes[1:]]) + 1).tolist(), len(spaced)]
+        return [spaced[a:b] for a, b in zip([0, *ends], ends, strict=False)]
 
 
 def best_paths(words: DataFrame, pieces: Pieces) -> DataFrame:
@@ -123,7 +147,7 @@ def encode_texts(docs: DataFrame, pieces: Pieces) -> DataFrame:
     ``decoded`` is the text that the numbers give back, equal to the input.
     Null and empty texts have no tokens. Each distinct word is encoded once.
     """
-    encoded = vocabulary.encode(docs.select("doc_id", "text"), cut_parts)
+    encoded = vocabulary.encode(docs.select("doc_id", "text"), Cutter([t.replace(SPACE, " ") for t in pieces.texts]))
     words = vocabulary.words_of(encoded).select("chunk", "idx", "word")
     known = words.join(best_paths(words.select("word"), pieces), "word").drop("word")
     return vocabulary.answer(

@@ -35,7 +35,7 @@ def _rows(size: int, rest_type: pa.DataType, **columns: pa.Array) -> pa.RecordBa
     return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(size, f.type)) for f in fields], schema=fields)
 
 
-def _encode(batches: Iterator[pa.RecordBatch], cut: Callable[[bytes], list[bytes]], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterator[pa.RecordBatch], cut: Callable[[bytes], list[bytes] | list[str]], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
     chunk, size = TaskContext.get().partitionId() << 24, 0
     number: defaultdict[bytes, int] = defaultdict()
     number.default_factory = number.__len__
@@ -75,7 +75,7 @@ def _encode(batches: Iterator[pa.RecordBatch], cut: Callable[[bytes], list[bytes
         yield vocabulary()
 
 
-def encode(docs: DataFrame, cut: Callable[[bytes], list[bytes]], counts: Column | None = None, chunk_bytes: int = 32 << 20) -> DataFrame:
+def encode(docs: DataFrame, cut: Callable[[bytes], list[bytes] | list[str]], counts: Column | None = None, chunk_bytes: int = 32 << 20) -> DataFrame:
     """``docs`` (doc_id, text, ...) cut into words and written in chunks.
 
     One row per document has its chunk, ``ids`` (the words as 32-bit numbers)
