@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hotgrid.operators.cube import KEY
 from hotgrid.operators.scoring import score_order
-from hotgrid.session import fresh_dir
+from hotgrid.session import written_once
 
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "rank", keep_parts: bool = False) -> DataFrame:
@@ -28,9 +28,7 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "rank", ke
         "_part": F.shiftright(F.col("_mid"), 33),
         "_local": F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)) + 1,
     }).drop("_mid")
-    path = fresh_dir(df.sparkSession, "positions")
-    parted.write.mode("errorifexists").parquet(path)
-    parted = df.sparkSession.read.schema(parted.schema).parquet(path)
+    parted = written_once(parted, "positions")
     counts = parted.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

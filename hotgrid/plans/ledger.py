@@ -1,13 +1,9 @@
-"""A cube maintained from batches of trips, each applied exactly once.
+"""A stored cube that batches of trips are merged into, each exactly once.
 
 Every batch contributes a delta: the passenger sum and row count of each
-cell it touches. A batch is applied by writing its delta to a fresh
-attempt folder and then a one-row commit record naming that folder. The
-commit records are the ledger of applied batches: a batch whose record
-exists is skipped, so reruns after a stop neither repeat nor skip work,
-and an attempt that died before its commit is simply never read.
-
-The current cube is the per-cell sum over all committed deltas; summing
+cell it touches, added to a log that refuses a batch it has. The current cube
+is the stored cube plus the deltas since; ``compact`` merges these into a new
+version of the stored cube, so that reads don't add up all of history. Summing
 is associative, so the result equals the cube built in one pass over all
 batches, whatever the order or grouping in which they were applied.
 """
@@ -17,62 +13,55 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotgrid.operators.cube import KEY
+from hotgrid.sources.sinks import BatchLog, VersionedTable
 
-COMMIT_SCHEMA = "batch_id string, attempt string"
+CUBE_SCHEMA = "cell_x bigint, cell_y bigint, time_step bigint, value bigint, trips bigint"
 
 
 class CubeLedger:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.log = BatchLog(spark, f"{self.root}/deltas")
+        self.stored = VersionedTable(spark, f"{self.root}/stored")
 
-    def _read_commits(self) -> DataFrame:
-        return self.spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(f"{self.root}/_commits")
-
-    def applied(self) -> set[str]:
-        """Ids of the committed batches (one small record per batch)."""
-        try:
-            rows = self._read_commits().select("batch_id").collect()
-        except AnalysisException:
-            return set()
-        return {r.batch_id for r in rows}
-
-    def _commits(self) -> DataFrame:
-        return self._read_commits().dropDuplicates(["batch_id"])
+    @staticmethod
+    def _delta(cells: DataFrame) -> DataFrame:
+        return cells.groupBy(*KEY).agg(F.sum("weight").alias("value"), F.count(F.lit(1)).alias("trips"))
 
-    def apply(self, batch_id: str, cells: DataFrame, applied: set[str] | None = None) -> bool:
+    def apply(self, batch_id: str, cells: DataFrame) -> bool:
         """Add one batch of cell-indexed points (``KEY`` and ``weight``); False if already applied."""
-        if batch_id in (self.applied() if applied is None else applied):
-            return False
-        attempt = uuid.uuid4().hex
-        delta = cells.groupBy(*KEY).agg(F.sum("weight").alias("value"), F.count(F.lit(1)).alias("trips"))
-        delta.write.mode("errorifexists").parquet(f"{self.root}/deltas/{attempt}")
-        record = self.spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{attempt}")
-        return True
+        return self.log.append(batch_id, self._delta(cells))
 
     def apply_all(self, batches: Iterable[tuple[str, DataFrame]], stop_after: int | None = None) -> int:
         """Apply batches in order; with ``stop_after``, stop once that many new batches are applied."""
-        done = 0
-        applied = self.applied()
-        for batch_id, cells in batches:
-            if stop_after is not None and done >= stop_after:
-                break
-            if self.apply(batch_id, cells, applied):
-                applied.add(batch_id)
-                done += 1
-        return done
+        batches = dict(batches)
+        applied = self.log.applied(list(batches))
+        new = [b for b in batches if b not in applied][:stop_after]
+        for batch_id in new:
+            self.log.add_new(batch_id, self._delta(batches[batch_id]))
+        return len(new)
+
+    def _merged(self, attempts: DataFrame) -> DataFrame:
+        """The stored cube and those deltas of ``attempts`` that it lacks, summed."""
+        head = self.stored.latest()
+        if head:
+            attempts = attempts.join(self.spark.read.parquet(head["meta"]["merged"]), "attempt", "left_anti")
+        rows = self.log.read(CUBE_SCHEMA, attempts)
+        if head:
+            rows = rows.unionByName(self.stored.read(head["version"]))
+        return rows.groupBy(*KEY).agg(F.sum("value").alias("value"), F.sum("trips").alias("trips"))
 
     def cube(self) -> DataFrame:
-        """The merged cube: cell_x, cell_y, time_step, value, trips."""
-        attempts = [r.attempt for r in self._commits().select("attempt").collect()]
-        if not attempts:
-            schema = "cell_x bigint, cell_y bigint, time_step bigint, value bigint, trips bigint"
-            return self.spark.createDataFrame([], schema)
-        deltas = self.spark.read.parquet(*[f"{self.root}/deltas/{a}" for a in attempts])
-        return deltas.groupBy(*KEY).agg(F.sum("value").alias("value"), F.sum("trips").alias("trips"))
+        """The current cube: cell_x, cell_y, time_step, value, trips."""
+        return self._merged(self.log.commits())
+
+    def compact(self) -> None:
+        """Merge the deltas applied so far into the stored cube."""
+        names = f"{self.root}/merged/{uuid.uuid4().hex}"
+        self.log.commits().select("attempt").write.mode("errorifexists").parquet(names)
+        self.stored.write(self._merged(self.spark.read.parquet(names)), meta={"merged": names})

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -31,3 +31,10 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, not yet existing folder for one run of a job."""
     return job_dir(spark, *parts, uuid.uuid4().hex)
+
+
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder for ``name`` and read back, so that all later steps see one evaluation."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -139,3 +139,53 @@ class VersionedTable:
                 raise FileNotFoundError(f"no committed version under {self.root}")
             version = head["version"]
         return self.spark.read.parquet(f"{self.root}/data/{version}")
+
+
+class BatchLog:
+    """A table that batches of rows are added to, each exactly once.
+
+    A batch is written to a fresh attempt folder and then named in a one-row
+    commit record. A batch whose record exists is not added again, so reruns
+    after a stop neither repeat nor skip rows, and readers ignore an attempt that
+    died before its record.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def commits(self) -> DataFrame:
+        """batch_id and attempt of every batch, one small row each."""
+        schema = "batch_id string, attempt string"
+        try:
+            found = self.spark.read.schema(schema).option("recursiveFileLookup", "true").json(f"{self.root}/_commits")
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+        return found.dropDuplicates(["batch_id"])
+
+    def applied(self, batch_ids: Sequence[str]) -> set[str]:
+        """Those of ``batch_ids`` that the table has."""
+        return {r.batch_id for r in self.commits().where(F.col("batch_id").isin(list(batch_ids))).select("batch_id").collect()}
+
+    def append(self, batch_id: str, rows: DataFrame) -> bool:
+        """Add a batch; False if the table has it already."""
+        if self.applied([batch_id]):
+            return False
+        self.add_new(batch_id, rows)
+        return True
+
+    def add_new(self, batch_id: str, rows: DataFrame) -> None:
+        """Add a batch that the table is known not to have."""
+        attempt = f"a-{uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").parquet(f"{self.root}/rows/attempt={attempt}")
+        record = self.spark.createDataFrame([(batch_id, attempt)], "batch_id string, attempt string")
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{attempt}")
+
+    def read(self, schema: str, attempts: DataFrame | None = None) -> DataFrame:
+        """The rows of all batches, or of those whose ``attempt`` is in ``attempts``."""
+        try:
+            rows = self.spark.read.schema(f"{schema}, attempt string").parquet(f"{self.root}/rows")
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+        wanted = self.commits() if attempts is None else attempts
+        return rows.join(wanted.select("attempt"), "attempt", "left_semi").drop("attempt")

@@ -3,8 +3,8 @@
 Lateness is decided per row by a fixed rule (a row is on time when it
 arrives before its window closes), so the set of counted rows never
 depends on how the stream is cut into micro-batches or where it stops and
-restarts. Spark's event-time watermark on ``received_at`` only decides
-when a window's state can be emitted as final and dropped.
+restarts. The latest arrival only decides when a window's totals are final
+and leave the open ones.
 """
 
 from __future__ import annotations
@@ -14,10 +14,12 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
+
+from hotgrid.sources.sinks import BatchLog, VersionedTable
 
 # The pandas functions below run in Python workers, which need not have this
 # package installed: ship this module's code with each function.
@@ -43,53 +45,50 @@ def event_millis(ts: Column) -> Column:
     return F.unix_millis(ts.cast("timestamp"))
 
 
-def _closing_state(key_names: Sequence[str]):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            value, trips, close_ms = state.get
-            state.remove()
-            yield pd.DataFrame([(*key, value, trips, True)], columns=[*key_names, "value", "trips", "closed"])
-            return
-        value, trips, close_ms = state.get if state.exists else (0, 0, None)
-        for pdf in batches:
-            value += int(pdf["weight"].fillna(0).sum())
-            trips += len(pdf)
-            close_ms = int(pdf["_close_ms"].iloc[0])
-        state.update((value, trips, close_ms))
-        state.setTimeoutTimestamp(close_ms)
-        yield pd.DataFrame([(*key, value, trips, False)], columns=[*key_names, "value", "trips", "closed"])
-
-    return step
+class ClosingTotals:
+    """Totals per key from a stream of on-time rows, each put out once its window takes no more.
 
-
-def closing_totals(rows: DataFrame, keys: Sequence[str], close: Column) -> DataFrame:
-    """Running weight sum and row count per key from a stream of on-time rows.
-
-    ``rows`` carries ``weight`` and ``received_at``; ``close`` is the time
-    after which the key's window takes no more rows. Each micro-batch emits
-    the new totals of every key it touched; once the arrival watermark
-    passes a key's close, its final totals are emitted once more with
-    ``closed = true`` and its state is dropped. The last emitted row of a
-    key holds its totals.
+    Every micro-batch is summed with built-in aggregates and merged into a small
+    table of the windows still open. Those that have closed move to the final
+    table. Both writes know the batch they belong to, so a batch that is
+    processed again after a stop changes nothing.
     """
-    key_fields = [f for f in rows.schema.fields if f.name in keys]
-    out = StructType([*key_fields, StructField("value", LongType()), StructField("trips", LongType()),
-                      StructField("closed", BooleanType())])
-    state = StructType([StructField("value", LongType()), StructField("trips", LongType()),
-                        StructField("close_ms", LongType())])
-    prepared = rows.withColumn("_close_ms", event_millis(close)).withColumn("_event", F.col(ARRIVAL).cast("timestamp"))
-    return (
-        prepared.withWatermark("_event", ARRIVAL_DELAY)
-        .groupBy(*keys)
-        .applyInPandasWithState(_closing_state(list(keys)), out, state, "append", GroupStateTimeout.EventTimeTimeout)
-    )
-
 
-def latest_totals(emitted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The final totals per key from the emitted rows (totals only grow, so the largest row count wins)."""
-    return emitted.groupBy(*keys).agg(
-        F.max_by(F.struct("value", "trips"), F.struct("trips", "value")).alias("_t")
-    ).select(*keys, F.col("_t.value").alias("value"), F.col("_t.trips").alias("trips"))
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
+        self.keys = list(keys)
+        self.final = BatchLog(spark, f"{root}/final")
+        self.open = VersionedTable(spark, f"{root}/open")
+
+    def _summed(self, rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*self.keys, *keys).agg(F.sum("value").alias("value"), F.sum("trips").alias("trips"))
+
+    def add(self, epoch: int, rows: DataFrame, arrived: str | None) -> bool:
+        """Merge a micro-batch; True if windows closed.
+
+        ``rows`` has the keys, ``weight`` and ``_close``, the time from which a
+        window takes no more rows; ``arrived`` is the batch's latest arrival.
+        """
+        head = self.open.latest()
+        if head and head["meta"]["epoch"] >= epoch:
+            return False
+        clock = max(filter(None, [arrived, head and head["meta"]["clock"]]), default=None)
+        totals = rows.select(*self.keys, "_close", F.coalesce("weight", F.lit(0)).cast("long").alias("value"), F.lit(1).cast("long").alias("trips"))
+        totals = self._summed(totals, "_close")
+        if head:
+            totals = self._summed(totals.unionByName(self.open.read(head["version"])), "_close")
+        over = F.coalesce(F.col("_close") <= F.lit(clock).cast("timestamp_ntz") - F.expr(f"interval {ARRIVAL_DELAY}"), F.lit(False))
+        closed = totals.where(over).drop("_close")
+        some = not closed.isEmpty()
+        if some:
+            self.final.append(str(epoch), closed)
+        self.open.write(totals.where(~over), meta={"epoch": epoch, "clock": clock})
+        return some
+
+    def read(self) -> DataFrame:
+        """The final totals, and those so far of windows still open."""
+        still_open = self.open.read().drop("_close")
+        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in still_open.schema)
+        return self._summed(self.final.read(schema).unionByName(still_open))
 
 
 # First arrivals within a memory window ---------------------------------------------------

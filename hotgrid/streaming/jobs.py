@@ -2,7 +2,7 @@
 
 Each ``start_*`` function takes a streaming DataFrame of trips rows, in
 arrival order, and starts a query that writes to a folder with exactly-once
-semantics (a file sink, or batch-keyed folders written from foreachBatch)
+semantics (a file sink, or tables that know the micro-batches they have)
 and keeps its progress and state in a checkpoint folder, so a stopped
 query resumes where it left off. ``read_*`` functions turn a sink folder
 into the current result.
@@ -10,20 +10,21 @@ into the current result.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hotgrid.config import DEFAULT_GRID, GridSpec
 from hotgrid.operators.cube import KEY, assign_cells
 from hotgrid.operators.points import complete_points, filter_study_area, to_points
 from hotgrid.plans.hot_spots import RESULT_COLUMNS, rank_cube, score_cube
-from hotgrid.streaming.closing import closing_totals, first_arrivals, hour_start, latest_totals, plus_seconds
+from hotgrid.sources.sinks import BatchLog
+from hotgrid.streaming.closing import ClosingTotals, first_arrivals, hour_start, plus_seconds
 
 STEP_GRACE_SECONDS = 48 * 3600
 ZONE_GRACE_HOURS = 3
+ZONE_HOUR = ("dropoff_zone_id", "window_start")
+LATE_SCHEMA = "trip_id bigint, received_at timestamp_ntz, time_step bigint, lateness_seconds bigint"
 
 
 def cube_rows(trips: DataFrame, spec: GridSpec = DEFAULT_GRID) -> DataFrame:
@@ -47,78 +48,72 @@ def late_rows(trips: DataFrame, spec: GridSpec = DEFAULT_GRID) -> DataFrame:
                        (F.col("received_at") - F.col("_close")).cast("long").alias("lateness_seconds"))
 
 
-def cube_totals(trips: DataFrame, spec: GridSpec = DEFAULT_GRID) -> DataFrame:
-    """Stream of running and final cell totals over on-time rows."""
-    rows = cube_rows(trips, spec).where(F.col("_on_time"))
-    return closing_totals(rows, KEY, F.col("_close"))
-
-
-def zone_hour_totals(trips: DataFrame) -> DataFrame:
-    """Stream of hourly drop-off totals per reported zone; a window takes rows until 2 hours after it ends."""
+def zone_hour_rows(trips: DataFrame) -> DataFrame:
+    """On-time drop-offs by reported zone and clock hour; an hour takes rows until 2 hours after it ends."""
     rows = trips.where(F.col("dropoff_zone_id").isNotNull()).select(
         "dropoff_zone_id", "received_at",
         hour_start(F.col("dropoff_ts")).alias("window_start"),
         F.col("passenger_count").cast("long").alias("weight"),
     )
     close = plus_seconds(F.col("window_start"), F.lit(ZONE_GRACE_HOURS * 3600))
-    on_time = rows.withColumn("_close", close).where(F.col("received_at") < F.col("_close"))
-    return closing_totals(on_time, ["dropoff_zone_id", "window_start"], F.col("_close"))
+    return rows.withColumn("_close", close).where(F.col("received_at") < F.col("_close"))
 
 
-def _start_files(df: DataFrame, out: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = df.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+def _start(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 
 
-def start_streaming_cube(trips: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    return _start_files(cube_totals(trips), out, checkpoint, available_now)
+def _latest_arrival(batch: DataFrame) -> str | None:
+    return batch.agg(F.max("received_at").cast("string")).first()[0]
 
 
-def start_late_rows(trips: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    return _start_files(late_rows(trips), out, checkpoint, available_now)
+def start_streaming_cube(trips: DataFrame, out: str, checkpoint: str, available_now: bool = True, scores: bool = False) -> StreamingQuery:
+    """Maintain the cube under ``out/cube`` and set late rows aside under ``out/late``.
 
+    With ``scores``, a batch that closes a step also writes the scores over
+    the current cube as a new snapshot under ``out/scores``, unsorted; readers
+    rank them.
+    """
 
-def start_zone_counts(trips: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    return _start_files(zone_hour_totals(trips), out, checkpoint, available_now)
+    def add(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        BatchLog(spark, f"{out}/late").append(str(epoch), late_rows(batch))
+        totals = ClosingTotals(spark, f"{out}/cube", KEY)
+        if totals.add(epoch, cube_rows(batch).where("_on_time"), _latest_arrival(batch)) and scores:
+            found = score_cube(totals.read().select(*KEY, "value")).select(*RESULT_COLUMNS)
+            BatchLog(spark, f"{out}/scores").append(str(epoch), found)
 
+    return _start(trips.writeStream.foreachBatch(add), checkpoint, available_now)
 
-def start_dedupe(trips: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    return _start_files(first_arrivals(trips), out, checkpoint, available_now)
 
+def start_zone_counts(trips: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Count drop-offs per zone and hour under ``out``, each hour final once it takes no more rows."""
 
-def read_cube(spark: SparkSession, out: str) -> DataFrame:
-    return latest_totals(spark.read.parquet(out), KEY)
+    def add(batch: DataFrame, epoch: int) -> None:
+        ClosingTotals(batch.sparkSession, out, ZONE_HOUR).add(epoch, zone_hour_rows(batch), _latest_arrival(batch))
 
+    return _start(trips.writeStream.foreachBatch(add), checkpoint, available_now)
 
-def read_zone_counts(spark: SparkSession, out: str) -> DataFrame:
-    totals = latest_totals(spark.read.parquet(out), ["dropoff_zone_id", "window_start"])
-    return totals.select("dropoff_zone_id", "window_start", F.col("trips"), F.col("value").alias("passengers"))
 
+def start_dedupe(trips: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Write the first arrivals of each trip to Parquet files under ``out``."""
+    return _start(first_arrivals(trips).writeStream.format("parquet").option("path", out), checkpoint, available_now)
 
-def start_streaming_hot_spots(trips: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Maintain the cube and refresh the ranked scores whenever a step closes.
 
-    Each micro-batch appends its cell totals under ``out/updates`` in a
-    folder keyed by batch id (a replayed batch writes identical rows, which
-    the reader folds together). When a batch closes a step, the scores over
-    the current cube are written as a new snapshot under ``out/scores``,
-    unsorted; readers rank them.
-    """
-    spark = trips.sparkSession
+def read_cube(spark: SparkSession, out: str) -> DataFrame:
+    """The cube of every on-time row processed so far."""
+    return ClosingTotals(spark, f"{out}/cube", KEY).read()
 
-    def refresh(batch: DataFrame, epoch: int) -> None:
-        batch.write.parquet(f"{out}/updates/epoch={epoch}/attempt={uuid.uuid4().hex}")
-        if batch.where(F.col("closed")).limit(1).count():
-            cube = read_cube(spark, f"{out}/updates")
-            scores = score_cube(cube.select(*KEY, "value")).select(*RESULT_COLUMNS)
-            scores.write.parquet(f"{out}/scores/epoch={epoch}/attempt={uuid.uuid4().hex}")
 
-    writer = cube_totals(trips).writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+def read_late_rows(spark: SparkSession, out: str) -> DataFrame:
+    return BatchLog(spark, f"{out}/late").read(LATE_SCHEMA)
+
+
+def read_zone_counts(spark: SparkSession, out: str) -> DataFrame:
+    return ClosingTotals(spark, out, ZONE_HOUR).read().select(*ZONE_HOUR, "trips", F.col("value").alias("passengers"))
 
 
 def read_hot_spots(spark: SparkSession, out: str) -> DataFrame:
     """Scores over the cube of every on-time row processed so far."""
-    return rank_cube(read_cube(spark, f"{out}/updates").select(*KEY, "value"))
+    return rank_cube(read_cube(spark, out).select(*KEY, "value"))

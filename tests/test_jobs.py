@@ -38,11 +38,16 @@ def test_ledger_applies_each_batch_once(spark, tables, tmp_path):
     ledger = CubeLedger(spark, str(tmp_path / "ledger"))
     early = cells.where(F.col("time_step") < 0)
     late = cells.where(F.col("time_step") >= 0)
-    assert ledger.apply("early", early) and ledger.apply("late", late)
+    assert ledger.cube().count() == 0
+    assert ledger.apply("early", early)
+    ledger.compact()
+    assert ledger.apply("late", late)
     assert not CubeLedger(spark, str(tmp_path / "ledger")).apply("late", late)
     merged = sorted((r.cell_x, r.cell_y, r.time_step, r.value) for r in ledger.cube().collect())
     whole = sorted(tuple(r) for r in jobs.build_cube_job(spark, tables).collect())
     assert merged == whole
+    ledger.compact()
+    assert sorted((r.cell_x, r.cell_y, r.time_step, r.value) for r in ledger.cube().collect()) == whole
 
 
 def test_flagship_plan_shape(spark, tables):
