@@ -146,16 +146,16 @@ VALIDATION_REASONS = (
 def rejection_reasons(spec: GridSpec = DEFAULT_GRID) -> Column:
     """Sorted array of the validation rules a trip row fails (empty when usable).
 
-    Mirrored positions count as outside the study box here.
+    Mirrored positions are scored like any other, so they are no reason to reject.
     """
     checks = quality_checks(spec)
-    checks["outside_study_box"] = checks["outside_study_box"] | checks["mirrored_position"]
     return F.array_compact(F.array(*[F.when(checks[r], F.lit(r)) for r in VALIDATION_REASONS]))
 
 
-def split_valid_trips(trips: DataFrame, spec: GridSpec = DEFAULT_GRID) -> DataFrame:
-    """Trips with a ``reasons`` column; an empty array marks a usable row."""
-    return trips.withColumn("reasons", rejection_reasons(spec))
+def split_valid_trips(trips: DataFrame, spec: GridSpec = DEFAULT_GRID) -> tuple[DataFrame, DataFrame]:
+    """The usable trips as they are, and the rejected ones with their ``reasons``."""
+    reasons = rejection_reasons(spec)
+    return trips.where(F.size(reasons) == 0), trips.withColumn("reasons", reasons).where(F.size("reasons") > 0)
 
 
 def late_arrivals(trips: DataFrame) -> DataFrame:

@@ -10,9 +10,11 @@ drops nor repeats trips, and no aggregation is needed afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hotgrid.operators.scoring import attach_one_row
+
 BUCKET_DEG = 0.01
 
 
@@ -121,3 +123,23 @@ def hot_cells_by_zone(hot: DataFrame, zones: DataFrame, cell_size: float) -> Dat
     return per_zone.join(zones.select("zone_id", "zone_name"), "zone_id", "left").select(
         "zone_id", "zone_name", "hot_cells", "hot_steps", "max_z"
     )
+
+
+def unusual_zone_days(trips: DataFrame, least_score: float = 3.0, most_days_late: int = 30) -> DataFrame:
+    """Zone-days with far more or fewer drop-offs than the zone's median for that weekday.
+
+    Every zone has every date from the first to the last drop-off, with 0
+    trips where there are none. ``score`` is the distance from the median in
+    square roots of it (of 1, if it is below 1). Trips that arrived before they
+    ended, or over ``most_days_late`` days after, are clock faults and left out.
+    """
+    end = F.col("dropoff_ts")
+    rows = trips.where(F.col("dropoff_zone_id").isNotNull() & F.col("received_at").between(end, end + F.make_dt_interval(F.lit(most_days_late))))
+    counts = rows.groupBy(F.col("dropoff_zone_id").alias("zone_id"), F.to_date(end).alias("day")).agg(F.count(F.lit(1)).alias("trips"))
+    span = counts.agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
+    calendar = attach_one_row(counts.select("zone_id").distinct(), span).select("zone_id", F.explode(F.sequence("_first", "_last")).alias("day"))
+    filled = calendar.join(counts, ["zone_id", "day"], "left").fillna(0, subset=["trips"])
+    weekday = Window.partitionBy("zone_id", F.dayofweek("day"))  # a zone's dates, not its trips
+    usual = filled.withColumn("usual", F.median("trips").over(weekday))
+    scored = usual.withColumn("score", (F.col("trips") - F.col("usual")) / F.sqrt(F.greatest("usual", F.lit(1.0))))
+    return scored.where(F.abs("score") >= least_score).select("zone_id", "day", "trips", "usual", "score")

@@ -24,6 +24,7 @@ from hotgrid.operators.neighbors import (
     neighbor_sums,
     occupied_neighborhoods,
 )
+from hotgrid.operators.permutation import permutation_p_values
 from hotgrid.operators.points import dropoff_points, filter_study_area
 from hotgrid.operators.scoring import add_p_values, attach_one_row, cell_moments, getis_ord_scores, sort_by_score
 from hotgrid.plans.hot_spots import (
@@ -34,8 +35,10 @@ from hotgrid.plans.hot_spots import (
     score_cube,
     trip_points,
 )
-from hotgrid.session import fresh_dir, job_dir
+from hotgrid.plans.loading import TripStore
+from hotgrid.session import fresh_dir, job_dir, written_once
 from hotgrid.sources import lines as text
+from hotgrid.sources.map_layer import map_layer, write_geojson
 from hotgrid.sources.sinks import VersionedTable, write_hot_spot_lines
 from hotgrid.sources.tables import read_table
 
@@ -162,8 +165,11 @@ def hot_spot_trend_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def emerging_hot_spots_job(spark: SparkSession, d: str) -> DataFrame:
-    scored = _scored(spark, d)
-    return temporal.emerging_hot_spots(scored, temporal.hot_spot_trend(scored))
+    """Pattern of every map cell up to the last busy step; later ones come from meters whose clock was wrong."""
+    scored = written_once(_scored(spark, d), "scored")
+    _, last = models.busy_steps(scored)
+    scored = scored.where(F.col("time_step") <= last)
+    return temporal.emerging_hot_spots(scored, temporal.hot_spot_trend(scored), F.lit(last))
 
 
 def cell_time_series_job(spark: SparkSession, d: str) -> DataFrame:
@@ -191,6 +197,12 @@ def local_morans_i_job(spark: SparkSession, d: str) -> DataFrame:
 # Variants of the flagship ----------------------------------------------------------------
 
 
+def permutation_p_values_job(spark: SparkSession, d: str) -> DataFrame:
+    """How often randomly drawn cells reach each cell's neighbour sum."""
+    cube = written_once(_cube(spark, d), "cube")
+    return permutation_p_values(score_cube(cube), cube)
+
+
 def hot_spots_textbook_gi_star_job(spark: SparkSession, d: str) -> DataFrame:
     return hot_spots(_trips(spark, d), statistic="gi_star")
 
@@ -367,13 +379,17 @@ def merge_trip_updates_job(spark: SparkSession, d: str) -> DataFrame:
     return table.read(version).select("trip_id", *cleaning.UPDATABLE, "changes_applied")
 
 
+def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """``df`` as the new version of a stored table."""
+    table = VersionedTable(spark, job_dir(spark, "tables", name))
+    return table.read(table.write(df))
+
+
 def validate_trips_job(spark: SparkSession, d: str) -> DataFrame:
-    split = cleaning.split_valid_trips(_trips(spark, d)).withColumn(
-        "kind", F.when(F.size("reasons") == 0, "clean").otherwise("rejected")
-    )
-    table = VersionedTable(spark, job_dir(spark, "tables", "trips_validated"))
-    version = table.write(split, partition_by=["kind"])
-    return table.read(version).where(F.col("kind") == "rejected").select("trip_id", "received_at", "reasons")
+    """Usable trips go to the clean table as they are; the rejected ones, with reasons, to a quarantine table."""
+    clean, rejected = cleaning.split_valid_trips(_trips(spark, d))
+    _stored(spark, "trips_clean", clean)
+    return _stored(spark, "trips_rejected", rejected).select("trip_id", "received_at", "reasons")
 
 
 def trip_quality_report_job(spark: SparkSession, d: str) -> DataFrame:
@@ -434,6 +450,18 @@ def hot_cells_by_zone_job(spark: SparkSession, d: str) -> DataFrame:
     return zones.hot_cells_by_zone(hot, read_table(spark, d, "zones"), GRID.cell_size)
 
 
+def unusual_zone_days_job(spark: SparkSession, d: str) -> DataFrame:
+    return zones.unusual_zone_days(_deduped(spark, d, "dropoff_zone_id", "dropoff_ts"))
+
+
+def hot_spot_map_layer_job(spark: SparkSession, d: str) -> DataFrame:
+    """Significant hot cells written as GeoJSON for mapping software, and returned."""
+    hot = _scored(spark, d).where(ranking.is_hot(0.05))
+    layer = written_once(map_layer(hot, read_table(spark, d, "zones"), GRID), "map_layer")
+    write_geojson(layer, fresh_dir(spark, "map_layer_geojson"))
+    return layer
+
+
 ZONE_GRID_COLUMNS = 20
 
 
@@ -479,9 +507,17 @@ def parse_trip_lines_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def quarantine_trip_lines_job(spark: SparkSession, d: str) -> DataFrame:
-    table = VersionedTable(spark, job_dir(spark, "tables", "trip_lines_ingest"))
-    version = table.write(text.quarantine_split(_lines(spark, d)), partition_by=["kind"])
-    return table.read(version).where(F.col("kind") == "trips").select("file_name", "line_no", *text.TRIP_FIELDS)
+    """Valid lines go to the trips table, the others with their reason to a quarantine table."""
+    trips, bad = text.quarantine_split(_lines(spark, d))
+    _stored(spark, "trip_lines_quarantine", bad)
+    return _stored(spark, "trip_lines_trips", trips)
+
+
+def load_trip_files_job(spark: SparkSession, d: str) -> DataFrame:
+    """Every delivered file loaded once into a new store, re-sent copies skipped."""
+    store = TripStore(spark, fresh_dir(spark, "trip_store"))
+    store.load(_lines(spark, d))
+    return store.files().drop("content")
 
 
 def line_quality_report_job(spark: SparkSession, d: str) -> DataFrame:

@@ -80,7 +80,7 @@ _REASONS = {
     "null_dropoff_position": _CHECKS["null_dropoff_position"],
     "null_passengers": _CHECKS["null_passengers"],
     "outside_span": _CHECKS["outside_span"],
-    "outside_study_box": f"({_CHECKS['outside_study_box']}) OR ({_CHECKS['mirrored_position']})",
+    "outside_study_box": _CHECKS["outside_study_box"],
     "zero_dropoff_position": _CHECKS["zero_dropoff_position"],
 }
 
@@ -206,6 +206,34 @@ HOT_CELLS_BY_ZONE_SQL = f"""
     FROM placed p LEFT JOIN zones z USING (zone_id) WHERE p.zone_id IS NOT NULL GROUP BY ALL
 """
 
+# Zone-days whose drop-offs are far from the weekday's median, over every date and zone of the span.
+UNUSUAL_ZONE_DAYS_SQL = f"""
+    WITH t AS (SELECT dropoff_zone_id AS zone_id, CAST(dropoff_ts AS DATE) AS day FROM {DEDUPED_TRIPS}
+               WHERE dropoff_zone_id IS NOT NULL AND received_at BETWEEN dropoff_ts AND dropoff_ts + INTERVAL 30 DAY),
+    days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM t),
+    counted AS (SELECT z.zone_id, d.day, count(t.day) AS trips
+                FROM (SELECT DISTINCT zone_id FROM t) z CROSS JOIN days d LEFT JOIN t ON t.zone_id = z.zone_id AND t.day = d.day
+                GROUP BY ALL),
+    usual AS (SELECT *, CAST(median(trips) OVER (PARTITION BY zone_id, dayofweek(day)) AS DOUBLE) AS usual FROM counted)
+    SELECT * FROM (SELECT *, (trips - usual) / sqrt(greatest(usual, 1)) AS score FROM usual) WHERE abs(score) >= 3
+"""
+
+# Significant hot cells as rectangles with their period and the zone of their centre.
+HOT_SPOT_MAP_LAYER_SQL = f"""
+    WITH hot AS (SELECT * FROM ({SCORED}) WHERE z_score > 0 AND p_value < 0.05)
+    SELECT cell_x, cell_y, time_step, cell_x * 0.001::DOUBLE AS west, cell_y * 0.001::DOUBLE AS south,
+           (cell_x + 1) * 0.001::DOUBLE AS east, (cell_y + 1) * 0.001::DOUBLE AS north,
+           CASE time_step WHEN 0 THEN TIMESTAMP '2014-12-30 00:01:00'
+                          ELSE TIMESTAMP '2015-01-01' + to_days(CAST(2 * time_step AS INTEGER)) END AS starts_at,
+           CASE time_step WHEN -1 THEN TIMESTAMP '2014-12-30 00:01:00'
+                          ELSE TIMESTAMP '2015-01-03' + to_days(CAST(2 * time_step AS INTEGER)) END AS ends_at,
+           value AS passengers, z_score,
+           (SELECT arg_min(z.zone_name, z.zone_id) FROM zones z
+            WHERE z.min_lon <= (cell_x + 0.5) * 0.001 AND (cell_x + 0.5) * 0.001 <= z.max_lon
+              AND z.min_lat <= (cell_y + 0.5) * 0.001 AND (cell_y + 0.5) * 0.001 <= z.max_lat) AS zone_name
+    FROM hot
+"""
+
 # Lines without the header and its copies.
 DROP_HEADER_LINES_SQL = """
     SELECT file_name, line_no, line FROM trip_lines
@@ -277,3 +305,16 @@ QUARANTINE_TRIP_LINES_SQL = f"""
            CAST(trim(f[10]) AS DOUBLE) AS dropoff_lon, CAST(trim(f[11]) AS DOUBLE) AS dropoff_lat
     FROM {_CLASSIFIED} WHERE outcome = 'valid'
 """
+
+# One row per delivered file: loaded, or a copy of the file that sorts first among its equals.
+LOAD_TRIP_FILES_SQL = f"""
+    WITH files AS (SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE outcome = 'valid') AS trips,
+                          count(*) FILTER (WHERE outcome NOT IN ('valid', 'header', 'empty')) AS rejected,
+                          list({{'n': line_no, 'line': line}} ORDER BY line_no, line) AS body
+                   FROM {_CLASSIFIED} GROUP BY 1),
+    named AS (SELECT *, min(file_name) OVER (PARTITION BY body) AS original FROM files)
+    SELECT file_name, CASE WHEN file_name = original THEN 'loaded' ELSE 'copy' END AS status,
+           CASE WHEN file_name <> original THEN original END AS copy_of, lines,
+           CASE WHEN file_name = original THEN trips ELSE 0 END AS trips, CASE WHEN file_name = original THEN rejected ELSE 0 END AS rejected
+    FROM named
+"""

@@ -1,6 +1,7 @@
 """Each job against its SQL statement over the same tables, at the middle scale."""
 
 import math
+from datetime import date, datetime
 
 import pytest
 
@@ -26,6 +27,9 @@ CASES = {
     "trip_duration_by_zone": trips_sql.TRIP_DURATION_BY_ZONE_SQL,
     "assign_zones": trips_sql.ASSIGN_ZONES_SQL,
     "taxi_shifts": trips_sql.TAXI_SHIFTS_SQL,
+    "unusual_zone_days": trips_sql.UNUSUAL_ZONE_DAYS_SQL,
+    "hot_spot_map_layer": trips_sql.HOT_SPOT_MAP_LAYER_SQL,
+    "load_trip_files": trips_sql.LOAD_TRIP_FILES_SQL,
     "zone_hot_spots": trips_sql.ZONE_HOT_SPOTS_SQL,
     "drop_header_lines": trips_sql.DROP_HEADER_LINES_SQL,
     "hot_spots_by_vendor": hot_spots_sql.HOT_SPOTS_BY_VENDOR_SQL,
@@ -47,6 +51,8 @@ def _norm(v):
         return tuple(v)
     if hasattr(v, "to_pydatetime"):
         return v.to_pydatetime()
+    if type(v) is date:  # pandas has dates as midnights
+        return datetime(v.year, v.month, v.day)
     return v
 
 
