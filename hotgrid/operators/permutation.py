@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotgrid.operators.cube import KEY
 
+# Runs in Python workers, which need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def drawn_sums(values: np.ndarray, counts: np.ndarray, most: int, draws: int, seed: int) -> np.ndarray:
     """Sorted sums of k distinct cells drawn at random, in row k - 1 for k from 1 to ``most``.

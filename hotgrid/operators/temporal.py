@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from hotgrid.operators.scoring import attach_one_row
 
 MAP_KEY = ("cell_x", "cell_y")
 
-# The pandas functions below run in Python workers, which need not have this
+# The Arrow functions below run in Python workers, which need not have this
 # package installed: ship this module's code with each function.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -49,46 +51,38 @@ def cell_time_series(cube: DataFrame) -> DataFrame:
 TREND_SCHEMA = "cell_x bigint, cell_y bigint, steps bigint, first_step bigint, last_step bigint, s_stat bigint"
 
 
-def _mann_kendall(pdf: pd.DataFrame, min_steps: int, rel_tol: float) -> pd.DataFrame:
-    pdf = pdf.sort_values("time_step")
-    z = pdf["z_score"].to_numpy(dtype=float)
-    m = len(z)
-    if m < min_steps:
-        return pd.DataFrame(columns=["cell_x", "cell_y", "steps", "first_step", "last_step", "s_stat"])
-    s = 0
-    # Row blocks keep the pairwise comparison within a few MB of memory.
-    block = max(1, 2_000_000 // m)
-    idx = np.arange(m)
+def mann_kendall_s(z: np.ndarray, rel_tol: float) -> int:
+    """Sum over i < j of sign(z[j] - z[i]); values equal within ``rel_tol`` count as ties."""
+    s, m = 0, len(z)
+    block = max(1, 2_000_000 // m)  # rows of the pairwise comparison held at a time
     for lo in range(0, m, block):
-        zi = z[lo:lo + block, None]
-        d = z[None, :] - zi
-        tie = np.abs(d) <= rel_tol * np.maximum(np.abs(zi), np.abs(z[None, :]))
-        later = idx[None, :] > idx[lo:lo + block, None]
-        s += int(np.sum(np.where(tie, 0, np.sign(d))[later]))
-    return pd.DataFrame({
-        "cell_x": [int(pdf["cell_x"].iloc[0])],
-        "cell_y": [int(pdf["cell_y"].iloc[0])],
-        "steps": [m],
-        "first_step": [int(pdf["time_step"].iloc[0])],
-        "last_step": [int(pdf["time_step"].iloc[-1])],
-        "s_stat": [s],
-    })
+        own = z[lo : lo + block, None]
+        d = z - own
+        tie = np.abs(d) <= rel_tol * np.maximum(np.abs(own), np.abs(z))
+        s += int(np.triu(np.where(tie, 0, np.sign(d)), lo + 1).sum())
+    return s
+
+
+def _trends(batches: Iterator[pa.RecordBatch], rel_tol: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [mann_kendall_s(z.values.to_numpy(), rel_tol) for z in batch.column("series")]
+        known = batch.drop_columns(["series"])
+        yield pa.RecordBatch.from_arrays([*known.columns, pa.array(found, pa.int64())], names=[*known.schema.names, "s_stat"])
 
 
 def hot_spot_trend(scored: DataFrame, min_steps: int = 4, rel_tol: float = 1e-9) -> DataFrame:
     """Mann-Kendall S of each map cell's z-scores over time (cells with at least ``min_steps`` scores).
 
     S = sum over step pairs i < j of sign(z_j - z_i), with z values equal
-    within ``rel_tol`` relative counted as ties. Groups are one map cell's
+    within ``rel_tol`` relative counted as ties. A series is one map cell's
     scored steps, bounded by the number of time steps.
     """
-    rows = scored.where(F.col("z_score").isNotNull()).select(*MAP_KEY, "time_step", "z_score")
-    counted = rows.withColumn("_m", F.count(F.lit(1)).over(Window.partitionBy(*MAP_KEY)))
-    return (
-        counted.where(F.col("_m") >= min_steps).drop("_m")
-        .groupBy(*MAP_KEY)
-        .applyInPandas(lambda pdf: _mann_kendall(pdf, min_steps, rel_tol), TREND_SCHEMA)
+    in_order = F.sort_array(F.collect_list(F.struct("time_step", "z_score")))
+    series = scored.where(F.col("z_score").isNotNull()).groupBy(*MAP_KEY).agg(
+        F.count(F.lit(1)).alias("steps"), F.min("time_step").alias("first_step"), F.max("time_step").alias("last_step"),
+        F.transform(in_order, lambda r: r["z_score"]).alias("series"),
     )
+    return series.where(F.col("steps") >= min_steps).mapInArrow(partial(_trends, rel_tol=rel_tol), TREND_SCHEMA)
 
 
 def mann_kendall_z(s: F.Column, n: F.Column) -> F.Column:

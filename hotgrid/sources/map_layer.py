@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,9 @@ from hotgrid.config import GridSpec, wall_clock
 from hotgrid.operators.cube import KEY
 from hotgrid.operators.zones import assign_zone
 
+# Runs in Python workers, which need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def map_layer(cells: DataFrame, zones: DataFrame, spec: GridSpec) -> DataFrame:
     """Bounds, period and zone name of scored ``cells`` (key, value, z_score).
