@@ -40,7 +40,7 @@ def places(n: int, distance: int) -> tuple[list[tuple[int, int, int]], list[tupl
             seed = length * (distance + 1) + i
             low = max(0, start - i, start + more - (distance - i))
             high = min(n - size, start + i, start + more + (distance - i))
-            wanted += [(seed, at, at + size) for at in range(low, high + 1)]
+            wanted += [(seed, at, at + size) for at in range(low, high + 1) if more or at != start]
             if not more:
                 own.append((seed, start, start + size))
     return own, wanted
@@ -126,19 +126,24 @@ def _verify(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.Rec
         yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
 
+def candidates(lines: DataFrame, distance: int) -> DataFrame:
+    """(a, b) for lines (id, word) that share a key and may be alike; pairs can come several times."""
+    dealt = lines.select("id", "word").mapInArrow(partial(_keys, distance=distance), "key long, id long, parity long, asks boolean")
+    x, y = dealt.alias("x"), dealt.alias("y")
+    # A join, not a list for each key: the lines of a common key can be split among tasks and are never held together.
+    # Conditions name both sides, so that both read one shuffle.
+    meet = (
+        (F.col("x.key") == F.col("y.key")) & (F.col("x.id") != F.col("y.id"))
+        & ((F.col("x.asks") < F.col("y.asks")) | (~(F.col("x.asks") | F.col("y.asks")) & (F.col("x.id") < F.col("y.id"))))
+        # Lines of one template share keys without being alike; their parities tell before they become rows.
+        & (F.bit_count(F.col("x.parity").bitwiseXOR(F.col("y.parity"))) <= 4 * distance)
+    )
+    return x.join(y, meet).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+
+
 def near_pairs(lines: DataFrame, distance: int = 2) -> DataFrame:
     """(a, b) for distinct lines (id, word) within ``distance`` edits of each other, each pair once."""
-    dealt = lines.select("id", "word").mapInArrow(partial(_keys, distance=distance), "key long, id long, parity long, asks boolean")
-    line = F.struct("id", "parity")
-    # Only keys that two lines have can make a pair; most have one.
-    met = dealt.groupBy("key").agg(
-        F.collect_set(F.when(~F.col("asks"), line)).alias("own"), F.collect_set(F.when(F.col("asks"), line)).alias("asking")
-    ).where("size(own) > 0 and (size(asking) > 1 or (size(asking) = 1 and own[0].id <> asking[0].id))")
-    # Lines of one template share segments without being alike; their character pairs tell before they become rows.
-    alike = F.filter("asking", lambda y: (y["id"] != F.col("mine.id")) & (F.bit_count(y["parity"].bitwiseXOR(F.col("mine.parity"))) <= 4 * distance))
-    pairs = written(
-        met.select(F.explode("own").alias("mine"), "asking").select(F.col("mine.id").alias("x"), F.explode(F.transform(alike, lambda y: y["id"])).alias("y"))
-        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "pairs")
+    pairs = written(candidates(lines, distance).distinct(), "pairs")
     named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = written(lines.select("id", "word").join(named, "id", "left_semi").dropDuplicates(["id"]), "texts")
     both = pairs.join(texts.select(F.col("id").alias("a"), F.col("word").alias("x")), "a").join(texts.select(F.col("id").alias("b"), F.col("word").alias("y")), "b")

@@ -97,6 +97,15 @@ def test_edit_join_finds_every_pair(spark):
     assert got == {(i, j) for i in range(len(texts)) for j in range(i + 1, len(texts)) if far(texts[i], texts[j]) <= 2}
 
 
+def test_lines_of_one_template_are_not_gathered(spark):
+    rows = [(i, f"{i * 7919 % 10**6:06d}{i * 104729 % 10**6:06d} is the number of this visit to the page") for i in range(3000)]
+    found = lines.candidates(spark.createDataFrame(rows, "id long, word string").repartition(4), 2)
+    assert found.distinct().count() < 3000 * 3000 / 4
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "collect_" not in plan and "Join" in plan and "ReusedExchange" in plan
+
+
 def test_pieces_give_the_text_back_and_the_best_path(spark, odd):
     from sentencepiece import SentencePieceProcessor
 
