@@ -1,15 +1,22 @@
-"""Near-duplicate lines by a segment-partition edit join.
+"""Near-duplicate lines by an edit join.
 
-Two lines within ``distance`` edits share one of distance + 1 segments of the
-shorter one, at a place that the edits cannot have moved far. So each line
+Two lines are alike within ``distance`` changed characters, or with one word
+in ``PER_EDIT`` changed, so that longer lines may differ in more places.
+
+Short lines: two within ``distance`` edits share one of distance + 1 segments of
+the shorter one, at a place that the edits cannot have moved far. So each line
 offers its own segments and looks up, for every length it may match, the few
-substrings that could be one. Pairs that meet are verified by a banded
-bit-parallel edit distance.
+substrings that could be one.
+
+Lines of many words: n lost runs of three words leave one common run among the
+first n + 1 of both lines, in any order of all runs. Long runs come first, as
+they are rare. Pairs that meet are verified by a bit-parallel edit distance.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from functools import cache, partial
 
 import numpy as np
@@ -20,7 +27,18 @@ from pyspark.sql.types import StructType
 from xxhash import xxh64_intdigest
 
 from hotgrid.llm import vocabulary
-from hotgrid.llm.common import batch_of, components, written
+from hotgrid.llm.common import _local_stars, batch_of, components, written
+
+#: A line may have one word changed for so many that it has.
+PER_EDIT = 16
+#: Scripts without spaces between words (Thai to Khmer, kana, Han): each character counts as a word.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff"
+_LONE = re.compile(f"[{_UNSPACED}]")
+_WORD = re.compile(rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+")
+
+
+def words_in(line: str) -> list[str]:
+    return line.split() if line.isascii() or not _LONE.search(line) else _WORD.findall(line)
 
 
 def segments(length: int, parts: int) -> list[tuple[int, int]]:
@@ -66,69 +84,124 @@ def pair_parity(lines: list[str]) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def within(a: str, b: str, distance: int) -> bool:
-    """Whether ``a`` and ``b`` are at most ``distance`` edits apart.
+class _Hashes(dict):
+    def __missing__(self, word: str) -> int:
+        self[word] = found = xxh64_intdigest(word)
+        return found
 
-    One bit row per number of edits holds which prefixes of ``a`` match the
-    read part of ``b``; only the band of 2 * distance + 1 prefixes that can still
-    end in time is kept, so each row is one small number.
+
+def run_keys(lines: list[list[str]], distance: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(key, line) of the runs that lines of three words or more look for each other by; and for each line
+    64 bits, the parity of its words in each of 64 bins, and how many of them may differ.
+
+    A changed word is part of three runs. A changed character touches at most
+    three words that follow each other, which are part of five.
+    """
+    sizes = np.fromiter(map(len, lines), np.int64, len(lines))
+    known = _Hashes()
+    flat = np.array([known[w] for line in lines for w in line], np.uint64)
+    length = np.array([len(w) for line in lines for w in line], np.uint64)
+    owner = np.repeat(np.arange(len(lines)), sizes)
+    odd = np.bincount(owner * 64 + (flat & np.uint64(63)).astype(np.int64), minlength=64 * len(lines)) & 1
+    parity = np.packbits(odd.astype(np.uint8)).view(np.int64)
+    mixed = (flat[:-2] * np.uint64(0x9E3779B97F4A7C15) + flat[1:-1]) * np.uint64(0xC2B2AE3D27D4EB4F) + flat[2:]
+    mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0x165667B19E3779F9)
+    # The key is the order too: the run's length, then its hash.
+    size = np.minimum(length[:-2] + length[1:-1] + length[2:], 63)
+    key = (np.uint64(63) - size << np.uint64(57) | mixed >> np.uint64(7)).astype(np.int64)
+    inside = owner[2:] == owner[:-2]
+    key, line = key[inside], owner[2:][inside]
+    order = np.lexsort((key, line))
+    key, line = key[order], line[order]
+    new = np.ones(len(key), bool)
+    new[1:] = (key[1:] != key[:-1]) | (line[1:] != line[:-1])
+    key, line = key[new], line[new]
+    place = np.arange(len(line)) - np.searchsorted(line, line)
+    edits = sizes // PER_EDIT
+    first = place <= np.maximum(5 * distance, 3 * edits)[line]
+    return key[first], line[first], parity, np.minimum(np.maximum(4 * distance, 2 * edits), 64)
+
+
+def edits_between(a: Sequence[str], b: Sequence[str], most: int) -> int:
+    """Insertions, deletions and replacements that turn ``a`` into ``b``; some number above ``most`` if they are more.
+
+    The rows of the usual table are kept as differences, one bit an item of ``a``.
     """
-    if abs(len(a) - len(b)) > distance:
-        return False
-    band = (1 << (2 * distance + 1)) - 1
-    # Bit k of a row after j characters of b stands for the first j + k - distance characters of a.
-    rows = [((1 << (e + 1)) - 1) << distance & band for e in range(distance + 1)]
-    for j, c in enumerate(b, 1):
-        same = 0
-        for k in range(2 * distance + 1):
-            i = j + k - distance
-            if 1 <= i <= len(a) and a[i - 1] == c:
-                same |= 1 << k
-        valid = band
-        if j < distance:
-            valid &= ~((1 << (distance - j)) - 1)
-        if (over := j + distance - len(a)) > 0:
-            valid &= band >> over
-        before, last = rows, 0
-        rows = []
-        for e, row in enumerate(before):
-            now = row & same
-            if e:
-                # A changed character, one only in b, one only in a.
-                now |= before[e - 1] | before[e - 1] >> 1 | last << 1
-            last = now & valid
-            rows.append(last)
-        if not rows[-1]:
-            return False
-    return bool(rows[-1] >> (len(a) - len(b) + distance) & 1)
+    if abs(len(a) - len(b)) > most:
+        return most + 1
+    start, end = 0, min(len(a), len(b))
+    while start < end and a[start] == b[start]:
+        start += 1
+    tail = 0
+    while tail < end - start and a[-1 - tail] == b[-1 - tail]:
+        tail += 1
+    a, b = a[start : len(a) - tail], b[start : len(b) - tail]
+    if not a or not b:
+        return len(a) + len(b)
+    at: dict[str, int] = {}
+    for i, c in enumerate(a):
+        at[c] = at.get(c, 0) | 1 << i
+    every, last = (1 << len(a)) - 1, len(a) - 1
+    up, down, found = every, 0, len(a)
+    for left, c in zip(range(len(b) - 1, -1, -1), b, strict=True):
+        same = at.get(c, 0)
+        level = ((same & up) + up ^ up | same | down) & every
+        more, less = down | every & ~(level | up), level & up
+        found += (more >> last & 1) - (less >> last & 1)
+        if found - left > most:
+            return most + 1
+        more, less = (more << 1 | 1) & every, less << 1 & every
+        up, down = less | every & ~(level | more), more & level
+    return found
+
+
+def alike(a: str, b: str, distance: int) -> bool:
+    """Whether at most ``distance`` characters, or one word in ``PER_EDIT`` of the shorter line, differ."""
+    if edits_between(a, b, distance) <= distance:
+        return True
+    x, y = words_in(a), words_in(b)
+    most = min(len(x), len(y)) // PER_EDIT
+    return most > 0 and edits_between(x, y, most) <= most
 
 
 def _keys(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
+    # Below so many words a changed character can touch every run; the other line may have a few words more.
+    few = max(PER_EDIT, 5 * distance + 3) + 2 * distance
+    names = ("key", "id", "parity", "most", "asks")
     for whole in batches:
         for at in range(0, whole.num_rows, 1000):
             batch = whole.slice(at, 1000)
-            lines, out, sizes = batch.column("word").to_pylist(), [], []
-            for line in lines:
-                own, wanted = keys(line, distance)
+            lines, ids = batch.column("word").to_pylist(), batch.column("id").to_numpy()
+            words = [words_in(line) for line in lines]
+            if len(many := [i for i, w in enumerate(words) if len(w) >= PER_EDIT]):
+                key, line, parity, most = run_keys([words[i] for i in many], distance)
+                yield batch_of(names, (
+                    pa.array(key), pa.array(ids[many][line]), pa.array(parity[line]), pa.array(most[line].astype(np.int32)), pa.array(np.zeros(len(key), bool)),
+                ))
+            short, out, sizes = [i for i, w in enumerate(words) if len(w) < few], [], []
+            for i in short:
+                own, wanted = keys(lines[i], distance)
                 out += own
                 out += wanted
                 sizes += [len(own), len(wanted)]
-            both = np.array(sizes).reshape(-1, 2).sum(1)
-            yield batch_of(("key", "id", "parity", "asks"), (
-                pa.array(np.array(out, np.uint64).view(np.int64)), pa.array(np.repeat(batch.column("id").to_numpy(), both)),
-                pa.array(np.repeat(pair_parity(lines), both)), pa.array(np.repeat(np.tile([False, True], len(lines)), sizes)),
-            ))
+            if short:
+                both = np.array(sizes).reshape(-1, 2).sum(1)
+                yield batch_of(names, (
+                    pa.array(np.array(out, np.uint64).view(np.int64)), pa.array(np.repeat(ids[short], both)),
+                    pa.array(np.repeat(pair_parity([lines[i] for i in short]), both)), pa.array(np.full(len(out), 4 * distance, np.int32)),
+                    pa.array(np.repeat(np.tile([False, True], len(short)), sizes)),
+                ))
 
 
 def _verify(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        near = [within(x, y, distance) for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True)]
+        near = [alike(x, y, distance) for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True)]
         yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
 
 def candidates(lines: DataFrame, distance: int) -> DataFrame:
     """(a, b) for lines (id, word) that share a key and may be alike; pairs can come several times."""
-    dealt = lines.select("id", "word").mapInArrow(partial(_keys, distance=distance), "key long, id long, parity long, asks boolean")
+    dealt = lines.select("id", "word").mapInArrow(partial(_keys, distance=distance), "key long, id long, parity long, most int, asks boolean")
     x, y = dealt.alias("x"), dealt.alias("y")
     # A join, not a list for each key: the lines of a common key can be split among tasks and are never held together.
     # Conditions name both sides, so that both read one shuffle.
@@ -136,13 +209,13 @@ def candidates(lines: DataFrame, distance: int) -> DataFrame:
         (F.col("x.key") == F.col("y.key")) & (F.col("x.id") != F.col("y.id"))
         & ((F.col("x.asks") < F.col("y.asks")) | (~(F.col("x.asks") | F.col("y.asks")) & (F.col("x.id") < F.col("y.id"))))
         # Lines of one template share keys without being alike; their parities tell before they become rows.
-        & (F.bit_count(F.col("x.parity").bitwiseXOR(F.col("y.parity"))) <= 4 * distance)
+        & (F.bit_count(F.col("x.parity").bitwiseXOR(F.col("y.parity"))) <= F.least("x.most", "y.most"))
     )
     return x.join(y, meet).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
 
 
 def near_pairs(lines: DataFrame, distance: int = 2) -> DataFrame:
-    """(a, b) for distinct lines (id, word) within ``distance`` edits of each other, each pair once."""
+    """(a, b) for distinct lines (id, word) that are ``alike``, each pair once."""
     pairs = written(candidates(lines, distance).distinct(), "pairs")
     named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = written(lines.select("id", "word").join(named, "id", "left_semi").dropDuplicates(["id"]), "texts")
@@ -180,8 +253,8 @@ def cut_lines(text: bytes) -> list[bytes]:
 def drop_repeated_lines(docs: DataFrame, distance: int = 2, min_chars: int = 40) -> DataFrame:
     """``docs`` (doc_id, text, ...) with every line that repeats an earlier one taken out of its text.
 
-    Lines of ``min_chars`` characters or more are alike if equal or within
-    ``distance`` edits, directly or through others. They stay in the document
+    Lines of ``min_chars`` characters or more are the same if equal or ``alike``,
+    directly or through others. They stay in the document
     with the smallest id, there once; shorter lines always stay. Adds n_lines,
     n_dropped and first_seen_in, the documents that keep the lines dropped; a
     null text becomes empty. Rows without an id are only rid of lines that they
@@ -191,7 +264,9 @@ def drop_repeated_lines(docs: DataFrame, distance: int = 2, min_chars: int = 40)
     encoded = vocabulary.encode(docs, cut_lines)
     lines = vocabulary.words_of(encoded).withColumn("id", F.when(F.length("word") >= min_chars, F.xxhash64("word")))
     long = lines.where("id is not null")
-    groups = components(near_pairs(long, distance)).select("id", "component_id")
+    # Near copies all pair with each other; every task links them to their smallest id, so few links are left.
+    links = near_pairs(long, distance).mapInArrow(_local_stars, "a long, b long").distinct()
+    groups = components(links).select("id", "component_id")
     named = written(
         long.groupBy("id").agg(F.min("first").alias("first")).join(groups, "id", "left")
         .select("id", "first", F.coalesce("component_id", "id").alias("line_class")), "lines")

@@ -97,6 +97,32 @@ def test_edit_join_finds_every_pair(spark):
     assert got == {(i, j) for i in range(len(texts)) for j in range(i + 1, len(texts)) if far(texts[i], texts[j]) <= 2}
 
 
+def test_changed_words_in_long_lines_still_repeat(spark):
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(rng.randint(4, 9)))
+    texts, want = [], set()
+    for n in (17, 30, 60, 200, 700):
+        for edits in (1, n // lines.PER_EDIT, n // lines.PER_EDIT + 1):
+            first = [word() for _ in range(n)]
+            other = list(first)
+            for i in rng.sample(range(n), edits):
+                other[i] = "replacement" + word()
+            if edits <= n // lines.PER_EDIT:
+                want.add((len(texts), len(texts) + 1))
+            texts += [" ".join(first), " ".join(other)]
+    for n in (15, 16, 18, 21, 40):  # two spaces lost
+        first = " ".join(word() for _ in range(n))
+        want.add((len(texts), len(texts) + 1))
+        texts += [first, first.replace(" ", "", 2)]
+    han = "".join(chr(rng.randint(0x4E00, 0x9000)) for _ in range(100))
+    want.add((len(texts), len(texts) + 1))
+    texts += [han, han[:50] + "漢字漢字" + han[54:]]
+    table = spark.createDataFrame(list(enumerate(texts)), "id long, word string")
+    assert {(r.a, r.b) for r in lines.near_pairs(table).collect()} == want
+    docs = spark.createDataFrame([(1, texts[6]), (2, texts[7])], "doc_id long, text string")
+    assert [r.n_dropped for r in lines.drop_repeated_lines(docs).orderBy("doc_id").collect()] == [0, 1]
+
+
 def test_lines_of_one_template_are_not_gathered(spark):
     rows = [(i, f"{i * 7919 % 10**6:06d}{i * 104729 % 10**6:06d} is the number of this visit to the page") for i in range(3000)]
     found = lines.candidates(spark.createDataFrame(rows, "id long, word string").repartition(4), 2)
