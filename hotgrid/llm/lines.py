@@ -253,22 +253,22 @@ def cut_lines(text: bytes) -> list[bytes]:
 def drop_repeated_lines(docs: DataFrame, distance: int = 2, min_chars: int = 40) -> DataFrame:
     """``docs`` (doc_id, text, ...) with every line that repeats an earlier one taken out of its text.
 
-    Lines of ``min_chars`` characters or more are the same if equal or ``alike``,
+    Lines are the same if equal or, from ``min_chars`` characters on, ``alike``,
     directly or through others. They stay in the document
-    with the smallest id, there once; shorter lines always stay. Adds n_lines,
+    with the smallest id, there once; blank lines always stay. Adds n_lines,
     n_dropped and first_seen_in, the documents that keep the lines dropped; a
     null text becomes empty. Rows without an id are only rid of lines that they
     repeat themselves. Lines are told apart by a 64-bit hash.
     """
     docs = docs.drop("n_lines", "n_dropped", "first_seen_in")
     encoded = vocabulary.encode(docs, cut_lines)
-    lines = vocabulary.words_of(encoded).withColumn("id", F.when(F.length("word") >= min_chars, F.xxhash64("word")))
-    long = lines.where("id is not null")
+    lines = vocabulary.words_of(encoded).withColumn("id", F.when(F.col("word").rlike(r"\S"), F.xxhash64("word")))
+    filled = lines.where("id is not null")
     # Near copies all pair with each other; every task links them to their smallest id, so few links are left.
-    links = near_pairs(long, distance).mapInArrow(_local_stars, "a long, b long").distinct()
+    links = near_pairs(filled.where(F.length("word") >= min_chars), distance).mapInArrow(_local_stars, "a long, b long").distinct()
     groups = components(links).select("id", "component_id")
     named = written(
-        long.groupBy("id").agg(F.min("first").alias("first")).join(groups, "id", "left")
+        filled.groupBy("id").agg(F.min("first").alias("first")).join(groups, "id", "left")
         .select("id", "first", F.coalesce("component_id", "id").alias("line_class")), "lines")
     firsts = named.groupBy("line_class").agg(F.min("first").alias("first"))
     known = named.select("id", "line_class").join(firsts, "line_class")

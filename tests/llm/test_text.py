@@ -123,6 +123,13 @@ def test_changed_words_in_long_lines_still_repeat(spark):
     assert [r.n_dropped for r in lines.drop_repeated_lines(docs).orderBy("doc_id").collect()] == [0, 1]
 
 
+def test_short_lines_repeat_only_if_equal(spark):
+    texts = ["All rights reserved.\n\nfirst\n ", "All rights reserved.\n\nAll rights reserved!\n ", "first\nsecond\nsecond"]
+    got = lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [texts[0], "\nAll rights reserved!\n ", "second"]
+    assert [r.n_dropped for r in got] == [0, 1, 2] and got[2].first_seen_in == [0, 2]
+
+
 def test_lines_of_one_template_are_not_gathered(spark):
     rows = [(i, f"{i * 7919 % 10**6:06d}{i * 104729 % 10**6:06d} is the number of this visit to the page") for i in range(3000)]
     found = lines.candidates(spark.createDataFrame(rows, "id long, word string").repartition(4), 2)
