@@ -19,11 +19,18 @@ from pyspark.sql import DataFrame
 
 from hotgrid.llm.common import batch_of
 
-#: Elements whose content is never text of the page.
-_UNSEEN = "script|style|noscript|template|svg|iframe|select|textarea|button|head|title"
+#: Elements whose content is never text of the page. Those of ``_RAW`` hold no elements: only their own end tag ends them.
+_UNSEEN = frozenset("noscript template svg select button head".split())
+_RAW = {tag: re.compile(rf"</{tag}\b[^>]*>", re.IGNORECASE) for tag in ("script", "style", "iframe", "textarea", "title")}
+#: What can stand in a head; anything else begins the body.
+_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+#: Start tags that end a drawing left open.
+_NOT_DRAWN = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p pre ruby s small span strike strong "
+    "sub sup table tt u ul var article aside footer header main nav section".split()
+)
 _TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|$)|<(?P<unseen>{_UNSEEN})\b(?:[^<>"']|"[^"]*"|'[^']*')*+>.*?(?:</(?P=unseen)\s*>|$)"""
-    r"""|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^<>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>|(?P<text>[^<]+|<)""",
+    r"""<!--.*?(?:-->|$)|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^<>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>|(?P<text>[^<]+|<)""",
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -79,9 +86,23 @@ def blocks_of(html: str) -> list[Block]:
     open_: list[tuple[str, int, float]] = []  # name, number, log-odds with those of the elements around it
     blocks: list[Block] = []
     current: Block | None = None
-    number = links = articles = 0
-    for token in _TOKEN.finditer(html):
+    number = links = articles = at = 0
+    unseen: list[int] = []  # places in open_ of elements whose text is not seen
+
+    def close(i: int) -> None:
+        nonlocal articles
+        articles -= sum(t == "article" for t, _, _ in open_[i:])
+        del open_[i:]
+        while unseen and unseen[-1] >= i:
+            unseen.pop()
+
+    while token := _TOKEN.match(html, at):
+        at = token.end()
         if (text := token["text"]) is not None:
+            if unseen and open_[-1][0] == "head" and not text.isspace():
+                close(len(open_) - 1)
+            if unseen:
+                continue
             if current is None:
                 current = Block(tuple(n for _, n, _ in open_), open_[-1][2] if open_ else 0.0)
                 blocks.append(current)
@@ -91,22 +112,45 @@ def blocks_of(html: str) -> list[Block]:
         tag = (token["tag"] or "").lower()
         if not tag:
             continue
+        drawn = False
+        if unseen and not token["close"]:
+            if open_[-1][0] == "head" and tag not in _HEAD:
+                close(len(open_) - 1)
+            elif open_[unseen[-1]][0] == "svg":
+                drawn = True
+                if tag in _NOT_DRAWN and not any(t in ("foreignobject", "desc") for t, _, _ in open_[unseen[-1] :]):
+                    close(unseen[-1])
+                    drawn = False
+            elif tag == "button" == open_[unseen[-1]][0]:
+                close(unseen[-1])
+        if (drawn or tag == "svg") and token["rest"].endswith("/"):
+            continue
+        if tag in _RAW and not token["close"]:
+            end = _RAW[tag].search(html, at)
+            at = end.end() if end else len(html)
+            continue
+        if unseen and tag in _INLINE:
+            continue
         if tag in _INLINE:
             if tag == "a":
                 links = 0 if token["close"] else 1
             continue
-        current = None
-        if tag in _VOID:
-            continue
         if token["close"]:
-            for i in range(len(open_) - 1, -1, -1):
-                if open_[i][0] == tag:
-                    articles -= sum(t == "article" for t, _, _ in open_[i:])
-                    del open_[i:]
-                    break
+            i = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == tag), None)
+            # Text goes on after an unseen element within it.
+            if tag not in _UNSEEN and (not unseen or i is not None and i < unseen[0]):
+                current = None
+            if i is not None:
+                close(i)
+            continue
+        if not unseen and tag not in _UNSEEN:
+            current = None
+        if tag in _VOID:
             continue
         while open_ and open_[-1][0] in _CLOSES.get(tag, ()):
             open_.pop()
+        if tag in _UNSEEN:
+            unseen.append(len(open_))
         number += 1
         own = _element_odds(tag, token["rest"], articles > 0)
         articles += tag == "article"

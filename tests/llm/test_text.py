@@ -277,6 +277,17 @@ def test_page_text_without_what_surrounds_it(spark):
     assert got[2] == got[3] == "" and got[4] == "just text" and len(got) == 5
 
 
+def test_page_text_after_unseen_elements_left_open():
+    text = "This part is long enough to be read by all who come here."
+    for page in (
+        f"<html><head><title>T</title><meta charset=utf-8><body><p>{text}", f"<head><style>p{{}}</style><p>{text}</p>", f"<head><title>T</title>{text}",
+        f"<body><svg/><p>{text}</p>", f"<div><svg viewBox='0 0 1 1' /></div><p>{text}</p>", f"<svg><path d='M0'/><title/><text>no</text><p>{text}</p>",
+        f"<div><button>Menu</div><p>{text}</p>", f"<div><select><option>One<option>Two</div><p>{text}</p>", f"<p>{text}<svg><g><path></g></svg></p><button>No</button>",
+    ):
+        assert pages.main_text(page) == text, page
+    assert [b.text for b in pages.blocks_of("<p>one <svg><g><text>no</text></g></svg>and <button><div>no</div></button>two")] == ["one and two"]
+
+
 def test_minimum_cut_is_minimal():
     rng = random.Random(7)
     for _ in range(200):
