@@ -47,6 +47,10 @@ _BAD = re.compile(
     r"comments?|replies|respond|disqus|cookies?|consent|gdpr|notice|popup|modal|newsletter|subscribe|subscription|signup|login|share|sharing|social|"
     r"related|recommended|widget|toolbar|pagination|pager|copyright|legal|search|complementary|contentinfo|banner|alert|tags)$"
 )
+#: What follows in a name tells how the page is laid out, not what the element is: has-sidebar, no-header.
+_ABOUT_LAYOUT = frozenset("has no with without".split())
+#: Names of page areas; among other words (content-sidebar-wrap) they may name what surrounds both area and article.
+_AREA = re.compile(r"^(nav|navbar|navigation|menu|sidebar|footer|header|masthead|banner|toolbar|search)$")
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
 
@@ -64,26 +68,48 @@ class Block:
         return " ".join(unescape("".join(self.pieces)).split())
 
 
-def _element_odds(tag: str, attributes: str, inside: bool) -> float:
-    """What an element says about the text in it; ``inside``: it stands in an article."""
-    odds = _TAG_ODDS.get(tag, 0.0)
-    if tag == "header" and inside:
-        odds = 0.0
+def _element_odds(tag: str, attributes: str, inside: bool, around: tuple[float, float, float]) -> tuple[float, float, float]:
+    """Log-odds of the text in an element, from it and those ``around``; ``inside``: it stands in an article.
+
+    In three parts: what hides the text, what holds for all in the element, and
+    what an article in it overrules. A main element overrules all but the first.
+    """
+    hidden, firm, loose = around
+    if tag in ("article", "main"):
+        loose = 0.0
+        if tag == "main":
+            firm = max(0.0, firm)
+    if tag == "form":  # some pages are one form
+        loose += _TAG_ODDS[tag]
+    elif tag != "header" or not inside:
+        firm += _TAG_ODDS.get(tag, 0.0)
     if attributes:
         if _HIDDEN.search(attributes):
-            odds -= 12
+            hidden -= 12
         for names in _NAMES.findall(attributes):
-            words = [p.lower() for name in "".join(names).split() for p in _PARTS.findall(name)]
-            if any(map(_BAD.match, words)) and tag not in ("body", "html", "article", "main"):
-                odds -= 12
-            elif any(map(_GOOD.match, words)):
-                odds += 2
-    return odds
+            areas = good = bad = False
+            for name in "".join(names).split():
+                words = [p.lower() for p in _PARTS.findall(name)]
+                words = words[: next((i for i, w in enumerate(words) if w in _ABOUT_LAYOUT), len(words))]
+                found = [w for w in words if _BAD.match(w)]
+                if found and len(found) < len(words) and all(map(_AREA.match, found)):
+                    areas = True
+                elif found:
+                    bad = True
+                good = good or any(map(_GOOD.match, words))
+            if (bad or areas) and tag not in ("body", "html", "article", "main"):
+                if bad:
+                    firm -= 12
+                else:
+                    loose -= 12
+            elif good:
+                firm += 2
+    return hidden, firm, loose
 
 
 def blocks_of(html: str) -> list[Block]:
     """The text blocks of a page in order."""
-    open_: list[tuple[str, int, float]] = []  # name, number, log-odds with those of the elements around it
+    open_: list[tuple[str, int, tuple[float, float, float]]] = []  # name, number, log-odds with those of the elements around it
     blocks: list[Block] = []
     current: Block | None = None
     number = links = articles = at = 0
@@ -104,7 +130,7 @@ def blocks_of(html: str) -> list[Block]:
             if unseen:
                 continue
             if current is None:
-                current = Block(tuple(n for _, n, _ in open_), open_[-1][2] if open_ else 0.0)
+                current = Block(tuple(n for _, n, _ in open_), sum(open_[-1][2]) if open_ else 0.0)
                 blocks.append(current)
             current.pieces.append(text)
             current.linked += len(text) * (links > 0)
@@ -152,9 +178,9 @@ def blocks_of(html: str) -> list[Block]:
         if tag in _UNSEEN:
             unseen.append(len(open_))
         number += 1
-        own = _element_odds(tag, token["rest"], articles > 0)
+        odds = _element_odds(tag, token["rest"], articles > 0, open_[-1][2] if open_ else (0.0, 0.0, 0.0))
         articles += tag == "article"
-        open_.append((tag, number, own + (open_[-1][2] if open_ else 0.0)))
+        open_.append((tag, number, odds))
     return [b for b in blocks if b.text]
 
 

@@ -288,6 +288,17 @@ def test_page_text_after_unseen_elements_left_open():
     assert [b.text for b in pages.blocks_of("<p>one <svg><g><text>no</text></g></svg>and <button><div>no</div></button>two")] == ["one and two"]
 
 
+def test_page_text_in_wrappers_named_after_the_layout():
+    text = "This part is long enough to be read by all who come here, and it says what the page is about."
+    for wrapper in ('div class="has-sidebar"', 'div class="no-sidebar wide"', 'div id="pageWithHeader"', 'div class="content-sidebar-wrap"', 'form id="all"'):
+        tag = wrapper.split()[0]
+        for inner in ("article", "main"):
+            aside = '<div class="sidebar"><article><a href="/">Another story of the day</a></article></div><div id="comments"><article><p>Thank you, dear author.</p></article></div>'
+            assert pages.main_text(f"<{wrapper}><{inner}><p>{text}</p></{inner}>{aside}</{tag}>") == text, (wrapper, inner)
+    assert pages.main_text(f'<div class="with-header"><p>{text}</p></div>') == text
+    assert pages.main_text(f'<div style="display: none"><main><p>{text}</p></main></div>') == ""
+
+
 def test_minimum_cut_is_minimal():
     rng = random.Random(7)
     for _ in range(200):
