@@ -1,7 +1,8 @@
 """Hierarchical Pitman-Yor language model.
 
-Words sit in a Pitman-Yor restaurant; a new table's word is spelled by a second
-hierarchy, whose restaurants are the contexts of two bytes, one byte and none.
+Each previous word has a Pitman-Yor restaurant of the words that follow it. Its
+new tables are customers of one restaurant of all words, and the word of a new
+table there is spelled by a second hierarchy, whose restaurants are the contexts of two bytes, one byte and none.
 A context's new tables are customers of the context one byte shorter, which
 it shares with all contexts that end alike. Seatings are sampled by Gibbs
 sweeps, and probabilities are averaged over them.
@@ -30,9 +31,10 @@ SIDE = EDGE + 1
 ONE_BY_ONE = 8
 
 
-def cut_words(text: bytes) -> list[bytes]:
-    """Lower-cased words and one end, the empty word."""
-    return [*text.lower().split(), b""]
+def cut_pairs(text: bytes) -> list[bytes]:
+    """Each lower-cased word, and one end, the empty word, after the word before it and a space."""
+    words = text.lower().split()
+    return [a + b" " + b for a, b in zip([b"", *words], [*words, b""], strict=True)]
 
 
 def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -136,7 +138,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _seat_words(batches: Iterator[pa.RecordBatch], spelling: Spelling, tables: float, guests: int, discount: float, strength: float, samples: int, seed: int, known: float = 0.0) -> Iterator[pa.RecordBatch]:
-    """Word, c, its mean number of tables, its chance of being spelled, and its log10 probability given ``tables`` in all.
+    """Word, n, its mean number of tables, its chance of being spelled, and its probability given ``tables`` in all.
 
     Words that training lacks are one type, the unknown word: it gets what
     spelling leaves after the ``known`` ones, so all types sum to one.
@@ -150,11 +152,25 @@ def _seat_words(batches: Iterator[pa.RecordBatch], spelling: Spelling, tables: f
         t = np.mean([seat(c, fresh * spelled, discount, rng) for _ in range(samples)], axis=0)
         new = np.where(c > 0, spelled, max(1 - known, 1e-9))
         p = (np.maximum(c - discount * t, 0) + fresh * new) / (strength + guests)
-        yield batch_of(("word", "c", "tables", "spelled", "model"), (batch.column("word"), batch.column("c"), pa.array(t), pa.array(spelled), pa.array(np.log10(p))))
+        yield batch_of(("word", "n", "tables", "spelled", "chance"), (batch.column("word"), batch.column("n"), pa.array(t), pa.array(spelled), pa.array(p)))
+
+
+def _seat_pairs(batches: Iterator[pa.RecordBatch], discount: float, seed: int) -> Iterator[pa.RecordBatch]:
+    """Adds the tables that a word has in the restaurant of the one before it."""
+    for batch in batches:
+        c, fresh = batch.column("c").to_numpy(), batch.column("fresh").to_numpy()
+        rng = np.random.default_rng([seed, len(c), int(c.sum()), *(batch.column("pair")[0].as_py().encode() if len(c) else b"")])
+        yield batch_of(("pair", "before", "word", "c", "t"), (*(batch.column(x) for x in ("pair", "before", "word", "c")), pa.array(seat(c, fresh, discount, rng))))
+
+
+def _discount(counted: DataFrame) -> float:
+    """The usual estimate from how many have a count ``c`` of one and of two."""
+    once, twice = counted.agg(F.count_if(F.col("c") == 1), F.count_if(F.col("c") == 2)).first()
+    return min(0.95, max(0.05, once / max(1, once + 2 * twice)))
 
 
 def _score(docs: pa.Table, words: pa.Table, guests: int, types: int) -> pa.Table:
-    c, model = words["c"].to_numpy(), words["model"].to_numpy()
+    c, model = words["n"].to_numpy(), words["model"].to_numpy()
     base = np.log10((c + 1) / (guests + types + 1))
     out = []
     for row in docs["ids"]:
@@ -175,21 +191,43 @@ def score_texts(docs: DataFrame, training: Column, sweeps: int = 6, samples: int
     probabilities of the whole text. A null text is its end alone. Words are
     counted and seated over the whole training set; nothing is pruned.
     """
-    encoded = vocabulary.encode(docs.select("doc_id", "text"), cut_words, training)
-    words = written(vocabulary.words_of(encoded).groupBy("word").agg(F.sum("n").alias("c")), "words")
+    # A chunk has many more pairs than words, so chunks are smaller.
+    encoded = vocabulary.encode(docs.select("doc_id", "text"), cut_pairs, training, chunk_bytes=8 << 20)
+    pairs = written(
+        vocabulary.words_of(encoded).groupBy(F.col("word").alias("pair")).agg(F.sum("n").alias("c"))
+        .select("pair", F.substring_index("pair", " ", 1).alias("before"), F.substring_index("pair", " ", -1).alias("word"), "c"), "pairs")
+    counts = written(pairs.groupBy("word").agg(F.sum("c").alias("n")), "counts")
+    total, types = (int(x or 0) for x in counts.where("n > 0").agg(F.sum("n"), F.count(F.lit(1))).first())
+    # The restaurants of previous words, first with one table a word and words as likely as they are frequent.
+    met = pairs.where("c > 0")
+    d = _discount(met)
+    sizes = met.groupBy("before").agg(F.count(F.lit(1)).alias("kinds"))
+    fresh = (strength + d * F.col("kinds")) * F.col("n") / float(max(1, total))
+    seated_pairs = written(
+        met.join(counts, "word").join(sizes, "before").select("pair", "before", "word", "c", fresh.alias("fresh"))
+        .mapInArrow(partial(_seat_pairs, discount=d, seed=seed), "pair string, before string, word string, c long, t long"), "seated")
+    restaurants = seated_pairs.groupBy("before").agg(F.sum("c").alias("guests"), F.sum("t").alias("opened"))
+    # Their tables are the customers of the restaurant of all words.
+    customers = seated_pairs.groupBy("word").agg(F.sum("t").alias("c"))
+    words = written(counts.join(customers, "word", "left").select("word", "n", F.coalesce("c", F.lit(0)).alias("c")), "words")
     known = words.where("c > 0")
-    one = known.agg(F.sum("c"), F.count(F.lit(1)), F.count_if(F.col("c") == 1), F.count_if(F.col("c") == 2)).first()
-    guests, types, once, twice = (int(x or 0) for x in one)
-    discount = min(0.95, max(0.05, once / max(1, once + 2 * twice)))
+    guests, discount = int(known.agg(F.sum("c")).first()[0] or 0), _discount(known)
     counted = known.select("word").mapInArrow(_count_grams, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow().sort_by("code")
     spelling = fit_spelling(counted["code"].to_numpy(), counted["n"].to_numpy(), sweeps, 0.5, strength, seed)
     seated = partial(_seat_words, spelling=spelling, guests=guests, discount=discount, strength=strength, seed=seed)
-    schema = "word string, c long, tables double, spelled double, model double"
+    schema = "word string, n long, tables double, spelled double, chance double"
     tables, spelled = float(types), 0.0
     for _ in range(2):  # a restaurant's tables weigh on the next sweep's new tables
         tables, spelled = (x or 0.0 for x in known.mapInArrow(partial(seated, tables=tables, samples=1), schema).agg(F.sum("tables"), F.sum("spelled")).first())
-    scored = words.mapInArrow(partial(seated, tables=tables, samples=samples, known=spelled), schema).select("word", "c", "model")
+    chances = words.mapInArrow(partial(seated, tables=tables, samples=samples, known=spelled), schema).select("word", "n", "chance")
+    none = F.lit(0)
+    own = F.coalesce(F.col("c") - d * F.col("t"), none)
+    passed_on = (strength + d * F.coalesce("opened", none)) * F.col("chance")
+    scored = (
+        pairs.drop("c").join(seated_pairs.select("pair", "c", "t"), "pair", "left").join(chances, "word").join(restaurants, "before", "left")
+        .select("pair", "n", F.log10((own + passed_on) / (strength + F.coalesce("guests", none))).alias("model"))
+    )
     return vocabulary.answer(
-        encoded, vocabulary.words_of(encoded).select("chunk", "idx", "word").join(scored, "word").drop("word"), partial(_score, guests=guests, types=types),
+        encoded, vocabulary.words_of(encoded).select("chunk", "idx", F.col("word").alias("pair")).join(scored, "pair").drop("pair"), partial(_score, guests=total, types=types),
         "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )

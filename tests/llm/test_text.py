@@ -200,6 +200,17 @@ def test_language_model_is_a_distribution_and_learns(spark, odd):
     assert language_model.score_texts(odd.limit(0), F.lit(True)).count() == 0
 
 
+def test_language_model_knows_the_order_of_words(spark):
+    rng = random.Random(10)
+    ring = [f"w{i}" for i in range(30)]
+    turn = lambda k: ring[k:] + ring[:k]
+    texts = [" ".join(turn(rng.randrange(30))) for _ in range(100)]
+    mixed = rng.sample(ring, 30)
+    docs = spark.createDataFrame(list(enumerate([*texts, " ".join(turn(7)), " ".join(mixed)])), "doc_id long, text string")
+    got = _by_id(language_model.score_texts(docs, F.col("doc_id") < 100))
+    assert got[100].base_score == pytest.approx(got[101].base_score) and got[100].score > got[101].score + 20
+
+
 def test_quality_is_learned_from_labels(spark, odd):
     rng = random.Random(4)
     good = lambda: " ".join(rng.choice(["river", "stone", "letter", "garden", "window"]) + "ing" * rng.randint(0, 1) for _ in range(40))
