@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hotgrid.llm import credentials, language_model, lines, mixing, pages, pieces, quality, rules, simhash, vectors
+from hotgrid.llm import centroids, credentials, language_model, lines, mixing, pages, pieces, quality, rules, simhash, vectors, warc
 from hotgrid.llm.common import fold, written
 from hotgrid.sources.tables import read_table
 
@@ -90,3 +91,21 @@ def drop_repeated_document_lines(spark: SparkSession, tables_dir: str) -> DataFr
     """Every document without the lines that an earlier document has, and where those were seen first."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return lines.drop_repeated_lines(docs)
+
+
+def cluster_document_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest of eight centroids for every vector, and how far all lie from theirs."""
+    vectors = read_table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    first = F.sha2(F.concat(F.lit("3:"), F.coalesce(F.col("id").cast("string"), F.lit(""))), 256)
+    assigned, found = centroids.cluster_vectors(vectors, first)
+    names = [sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.tolist()]
+    return centroids.with_inertia(assigned).select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+        F.get(F.array(*map(F.lit, names)).cast("array<string>"), "cluster").alias("centroid_sha256"),
+    )
+
+
+def archive_web_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to an archive that keeps equal payloads once, and read back from it."""
+    found = warc.read_archive(warc.archive_pages(read_table(spark, tables_dir, "pages")))
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
