@@ -174,7 +174,7 @@ def _score(docs: pa.Table, words: pa.Table, guests: int, types: int) -> pa.Table
     base = np.log10((c + 1) / (guests + types + 1))
     out = []
     for row in docs["ids"]:
-        ids = np.frombuffer(row.as_py(), np.int32)
+        ids = vocabulary.numbers(row.as_py())
         out.append((len(ids), int((c[ids] > 0).sum()), float(base[ids].sum()), float(model[ids].sum())))
     columns = list(zip(*out, strict=True)) or [[]] * 4
     return pa.table({

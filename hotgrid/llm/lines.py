@@ -215,10 +215,10 @@ def candidates(lines: DataFrame, distance: int) -> DataFrame:
 
 
 def near_pairs(lines: DataFrame, distance: int = 2) -> DataFrame:
-    """(a, b) for distinct lines (id, word) that are ``alike``, each pair once."""
+    """(a, b) for lines (id, word), each id once, that are ``alike``; each pair once."""
     pairs = written(candidates(lines, distance).distinct(), "pairs")
     named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = written(lines.select("id", "word").join(named, "id", "left_semi").dropDuplicates(["id"]), "texts")
+    texts = written(lines.select("id", "word").join(named, "id", "left_semi"), "texts")
     both = pairs.join(texts.select(F.col("id").alias("a"), F.col("word").alias("x")), "a").join(texts.select(F.col("id").alias("b"), F.col("word").alias("y")), "b")
     return both.select("a", "b", "x", "y").mapInArrow(partial(_verify, distance=distance), "a long, b long")
 
@@ -227,7 +227,7 @@ def _rebuild(docs: pa.Table, lines: pa.Table) -> pa.Table:
     text, first, group = lines["word"].to_pylist(), lines["first"].to_pylist(), lines["line_class"].to_pylist()
     texts, totals, dropped, sources = [], [], [], []
     for doc, row in zip(docs["doc_id"].to_pylist(), docs["ids"].to_pylist(), strict=True):
-        ids, kept, seen, found = np.frombuffer(row, np.int32).tolist(), [], set(), set()
+        ids, kept, seen, found = vocabulary.numbers(row).tolist(), [], set(), set()
         for i in ids:
             if group[i] is None:
                 kept.append(i)
@@ -265,7 +265,9 @@ def drop_repeated_lines(docs: DataFrame, distance: int = 2, min_chars: int = 40)
     lines = vocabulary.words_of(encoded).withColumn("id", F.when(F.col("word").rlike(r"\S"), F.xxhash64("word")))
     filled = lines.where("id is not null")
     # Near copies all pair with each other; every task links them to their smallest id, so few links are left.
-    links = near_pairs(filled.where(F.length("word") >= min_chars), distance).mapInArrow(_local_stars, "a long, b long").distinct()
+    # A line that stands in many chunks is looked for once.
+    single = written(filled.where(F.length("word") >= min_chars).select("id", "word").dropDuplicates(["id"]), "distinct")
+    links = near_pairs(single, distance).mapInArrow(_local_stars, "a long, b long").distinct()
     groups = components(links).select("id", "component_id")
     named = written(
         filled.groupBy("id").agg(F.min("first").alias("first")).join(groups, "id", "left")

@@ -63,8 +63,8 @@ def mix_sources(
 
     ``taken`` counts the words the mix takes from a document: its size times
     the complete passes over its source, plus, for the documents first in the
-    source's weighted order, its size once more; the document at the budget's
-    edge gives only the words still wanted. ``quality`` is the positive weight
+    source's weighted order, its size once more. The document at the budget's
+    edge is taken if at least half its words are still wanted. ``quality`` is the positive weight
     of a document (default: ``plain_share``). Null and empty texts have size 0
     and give nothing; a null source is a source of its own. Keys are hashes of
     id and text, so reruns agree; equal rows share a key and are told apart by
@@ -88,18 +88,14 @@ def mix_sources(
     joined = placed.join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_slice") == F.col("_its")))
     passes = F.coalesce(F.floor(F.col("target") / F.nullif("source_size", F.lit(0))), F.lit(0)).cast("long")
     rest = F.round(F.col("target") - passes * F.col("source_size")).cast("long")
-    part = F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("_start") - F.col("_before")))
-    return joined.withColumn("taken", passes * F.col("size") + part).drop("_key", "_slice", "_before", "_source", "_its", "_start")
+    first = 2 * (rest - F.col("_start") - F.col("_before")) >= F.col("size")
+    return joined.withColumn("taken", F.col("size") * (passes + first.cast("long"))).drop("_key", "_slice", "_before", "_source", "_its", "_start")
 
 
 def repeated(mixed: DataFrame) -> DataFrame:
-    """The mix as documents: each as often as it is taken whole, then the first words of what is left of it."""
-    whole = F.coalesce(F.floor(F.col("taken") / F.nullif("size", F.lit(0))), F.lit(0)).cast("int")
-    rest = F.when(F.col("size") > 0, F.col("taken") % F.col("size")).otherwise(0)
-    turns = F.concat(F.array_repeat(F.lit(0).cast("long"), whole), F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<long>")))
-    head = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + WORD_PATTERN), 0), 1, F.greatest(F.col("_part"), F.lit(1)).cast("int")), "")
+    """The mix as documents: each as often as it is taken."""
+    times = F.coalesce(F.floor(F.col("taken") / F.nullif("size", F.lit(0))), F.lit(0)).cast("int")
     return (
-        mixed.withColumn("_part", F.explode(turns))
-        .withColumn("text", F.when(F.col("_part") == 0, F.col("text")).otherwise(head))
-        .drop("_part", "size", "source_size", "target", "taken")
+        mixed.withColumn("_turn", F.explode(F.array_repeat(F.lit(0), times)))
+        .drop("_turn", "size", "source_size", "target", "taken")
     )

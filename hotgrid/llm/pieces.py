@@ -19,6 +19,8 @@ from hotgrid.llm import vocabulary
 
 SPACE = "▁"
 WORDS_A_TASK = 25_000
+#: Parts of a text with more characters than this are cut further, since the work for a part grows with its square.
+LONG = 64
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,11 @@ class Pieces:
         plain = [i for i in range(size) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         return cls(plain, [model.id_to_piece(i) for i in plain], [model.get_score(i) for i in plain], [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], size)
 
+    @property
+    def unknown(self) -> float:
+        """The score of a character without a piece."""
+        return min(self.scores) - 10
+
     def surfaces(self) -> list[bytes]:
         """What each number stands for; control pieces stand for nothing."""
         out = [b""] * self.size
@@ -55,10 +62,40 @@ class Cutter:
 
     No edge of the lattice crosses such a place, so the best paths of the parts
     make up that of the text, and the parts are fewer different ones than words.
+    Long strings without such a place are cut where a best path has a node.
     """
 
-    def __init__(self, texts: list[str]) -> None:
-        self.pairs = sorted({t[i : i + 2] for t in texts for i in range(len(t) - 1)})
+    def __init__(self, pieces: Pieces) -> None:
+        self.scores = {t.replace(SPACE, " "): s for t, s in zip(pieces.texts, pieces.scores, strict=True)}
+        self.unknown, self.longest = pieces.unknown, max(map(len, self.scores))
+        self.pairs = sorted({t[i : i + 2] for t in self.scores for i in range(len(t) - 1)})
+
+    def nodes(self, part: str) -> list[int]:
+        """Where one of the best paths through ``part`` has its nodes, the end included."""
+        best, came = [0.0], [0]
+        for end in range(1, len(part) + 1):
+            score, start = best[-1] + self.scores.get(part[end - 1], self.unknown), end - 1
+            for at in range(max(0, end - self.longest), end - 1):
+                more = self.scores.get(part[at:end])
+                if more is not None and best[at] + more > score:
+                    score, start = best[at] + more, at
+            best.append(score)
+            came.append(start)
+        found = [len(part)]
+        while came[found[-1]]:
+            found.append(came[found[-1]])
+        return found[::-1]
+
+    def shortened(self, part: str) -> list[str]:
+        if len(part) <= LONG:
+            return [part]
+        out, start, last = [], 0, 0
+        for node in self.nodes(part):
+            if node - start > LONG and last > start:
+                out.append(part[start:last])
+                start = last
+            last = node
+        return [*out, part[start:]]
 
     @cached_property
     def joined(self) -> tuple[np.ndarray, np.ndarray]:
@@ -79,7 +116,7 @@ class Cutter:
         spaced = " " + text.decode("utf-8", "replace")
         codes = number[np.frombuffer(spaced.encode("utf-32-le"), np.uint32)]
         ends = [*(np.flatnonzero(~joined[codes[:-1], codes[1:]]) + 1).tolist(), len(spaced)]
-        return [spaced[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+        return [s for a, b in zip([0, *ends], ends, strict=False) for s in self.shortened(spaced[a:b])]
 
 
 def best_paths(words: DataFrame, pieces: Pieces) -> DataFrame:
@@ -88,7 +125,7 @@ def best_paths(words: DataFrame, pieces: Pieces) -> DataFrame:
     table = spark.createDataFrame(pa.table({
         "piece": [t.replace(SPACE, " ") for t in pieces.texts], "id": pa.array(pieces.ids, pa.int32()), "score": pa.array(pieces.scores, pa.float64()),
     }))
-    longest, unknown = max(map(len, pieces.texts)), min(pieces.scores) - 10
+    longest = max(map(len, pieces.texts))
     # The words are small, but what they explode into isn't: tasks are as many as keep a lattice's edges in memory.
     words = words.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")), words.count() // WORDS_A_TASK), "word").distinct()
     starts = words.select("word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
@@ -101,7 +138,7 @@ def best_paths(words: DataFrame, pieces: Pieces) -> DataFrame:
         lambda i: F.element_at(byte_ids, F.conv(F.substring(as_hex, i, F.lit(2)), 16, 10).cast("int") + 1),
     )
     edges = parts.join(F.broadcast(table), "piece", "left").where("id is not null or size = 1").select(  # the vocabulary is fixed
-        "word", (F.col("start") + F.col("size")).alias("end"), "start", F.coalesce("score", F.lit(unknown)).alias("score"),
+        "word", (F.col("start") + F.col("size")).alias("end"), "start", F.coalesce("score", F.lit(pieces.unknown)).alias("score"),
         F.when(F.col("id").isNull(), as_bytes).otherwise(F.array("id")).alias("ids"),
     )
     lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("end", "start", "score", "ids"))).alias("edges"))
@@ -133,7 +170,7 @@ def _assemble(docs: pa.Table, words: pa.Table, surfaces: list[bytes]) -> pa.Tabl
     flat, edge = lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
     out, texts = [], []
     for row in docs["ids"]:
-        w = np.frombuffer(row.as_py(), np.int32)
+        w = vocabulary.numbers(row.as_py())
         n = edge[w + 1] - edge[w]
         ids = flat[np.arange(n.sum()) + np.repeat(edge[w] - np.cumsum(n) + n, n)]
         out.append(ids)
@@ -145,9 +182,11 @@ def encode_texts(docs: DataFrame, pieces: Pieces) -> DataFrame:
     """(doc_id, n_tokens, token_ids, decoded) of every row of ``docs`` (doc_id, text).
 
     ``decoded`` is the text that the numbers give back, equal to the input.
-    Null and empty texts have no tokens. Each distinct word is encoded once.
+    Null and empty texts have no tokens. Each distinct word is encoded once,
+    repeated rows each get their own. The time for a text grows with its length,
+    even if it is one unbroken string.
     """
-    encoded = vocabulary.encode(docs.select("doc_id", "text"), Cutter([t.replace(SPACE, " ") for t in pieces.texts]))
+    encoded = vocabulary.encode(docs.select("doc_id", "text"), Cutter(pieces))
     words = vocabulary.words_of(encoded).select("chunk", "idx", "word")
     known = words.join(best_paths(words.select("word"), pieces), "word").drop("word")
     return vocabulary.answer(

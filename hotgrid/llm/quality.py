@@ -23,6 +23,8 @@ from hotgrid.llm.common import batch_of, utf8
 
 #: Words a task remembers the hashes or scores of; beyond it the memory starts anew.
 REMEMBERED_WORDS = 400_000
+#: Texts scored at a time.
+SLICE = 500
 
 
 def word_buckets(word: bytes, buckets: int) -> list[int]:
@@ -139,9 +141,11 @@ def fit_quality(
 
 def _score(batches: Iterator[pa.RecordBatch], model: QualityModel, to: str) -> Iterator[pa.RecordBatch]:
     known: dict[bytes, float] = {}
-    for batch in batches:
-        scores = model.score_texts(utf8(batch.column("text")), known)
-        yield batch_of((*batch.schema.names, to), (*batch.columns, pa.array(scores, pa.float64())))
+    for whole in batches:
+        for i in range(0, whole.num_rows, SLICE):  # copies of few texts at a time
+            batch = whole.slice(i, SLICE)
+            scores = model.score_texts(utf8(batch.column("text")), known)
+            yield batch_of((*batch.schema.names, to), (*batch.columns, pa.array(scores, pa.float64())))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, to: str = "score") -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from hotgrid.llm.common import utf8, written
 
@@ -30,6 +31,11 @@ _FIELDS = pa.schema([
 ])
 
 
+def numbers(ids: bytes) -> np.ndarray:
+    """The words of a document, by their numbers in its chunk."""
+    return np.frombuffer(ZstdDecompressor().decompress(ids), np.int32)
+
+
 def _rows(size: int, rest_type: pa.DataType, **columns: pa.Array) -> pa.RecordBatch:
     fields = _FIELDS.append(pa.field("rest", rest_type))
     return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(size, f.type)) for f in fields], schema=fields)
@@ -40,7 +46,7 @@ def _encode(batches: Iterator[pa.RecordBatch], cut: Callable[[bytes], list[bytes
     number: defaultdict[bytes, int] = defaultdict()
     number.default_factory = number.__len__
     seen, first = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    rest = pa.null()
+    rest, packed = pa.null(), ZstdCompressor()
 
     def vocabulary() -> pa.RecordBatch:
         words = pa.array(list(number), pa.binary()).cast(pa.string())
@@ -64,7 +70,7 @@ def _encode(batches: Iterator[pa.RecordBatch], cut: Callable[[bytes], list[bytes
                 seen += np.bincount(np.concatenate(counted), minlength=len(number))
             yield _rows(
                 len(ids), rest, chunk=pa.array(np.full(len(ids), chunk)), doc_id=part.column("doc_id"),
-                ids=pa.array([x.tobytes() for x in ids], pa.binary()), rest=part.column("rest"),
+                ids=pa.array([packed.compress(x.tobytes()) for x in ids], pa.binary()), rest=part.column("rest"),
             )
             size += sum(map(len, texts))
             if size >= chunk_bytes:
@@ -78,7 +84,7 @@ def _encode(batches: Iterator[pa.RecordBatch], cut: Callable[[bytes], list[bytes
 def encode(docs: DataFrame, cut: Callable[[bytes], list[bytes] | list[str]], counts: Column | None = None, chunk_bytes: int = 32 << 20) -> DataFrame:
     """``docs`` (doc_id, text, ...) cut into words and written in chunks.
 
-    One row per document has its chunk, ``ids`` (the words as 32-bit numbers)
+    One row per document has its chunk, ``ids`` (the words, see ``numbers``)
     and ``rest``, its other columns. One row per distinct word of a chunk has
     its number ``idx``, the ``word``, ``n``, its occurrences in documents for
     which ``counts`` holds, and ``first``, the smallest doc_id that has it.
@@ -107,6 +113,8 @@ def answer(encoded: DataFrame, words: DataFrame, use: Callable[[pa.Table, pa.Tab
     docs = encoded.where("ids is not null").select(F.col("chunk").alias("of"), "doc_id", "ids", "rest")
 
     def both(left: pa.Table, right: pa.Table) -> pa.Table:
-        return use(left, right.sort_by("idx"))
+        found = use(left, right.sort_by("idx"))
+        pa.default_memory_pool().release_unused()  # the worker stays and serves other steps
+        return found
 
     return docs.groupBy("of").cogroup(words.groupBy("chunk")).applyInArrow(both, schema)

@@ -62,6 +62,8 @@ def test_simhash_groups_match_all_pairs(spark, odd):
     for r, g in zip(rows, group, strict=True):
         ids = [d for (d, _), h in zip(prints, group, strict=True) if h == g and d is not None]
         assert r.component_id == (min(ids) if ids else None)
+    named = odd.withColumns({"kept": F.lit("x"), "fingerprint": F.lit(1), "component_id": F.lit(2), "_row": F.lit(3)})
+    assert simhash.drop_near_duplicates(named).columns == named.columns and {r.kept for r in simhash.drop_near_duplicates(named).collect()} == {"x"}
     kept = simhash.drop_near_duplicates(odd)
     assert kept.columns == odd.columns and kept.count() == len(set(group))
     assert simhash.near_duplicates(odd.limit(0)).count() == 0
@@ -155,6 +157,22 @@ def test_pieces_give_the_text_back_and_the_best_path(spark, odd):
     assert pieces.encode_texts(odd.limit(0), pieces.Pieces.load(path)).count() == 0
 
 
+def test_unbroken_strings_are_encoded_in_linear_time(spark):
+    import time
+
+    found = pieces.Pieces.load(jobs.tokenizer_path())
+    cut = pieces.Cutter(found)
+    score = lambda part: sum(cut.scores.get(part[a:b], cut.unknown) for a, b in zip([0, *cut.nodes(part)], cut.nodes(part)))
+    rng = random.Random(14)
+    for part in ("=" * 300, "-" * 77 + "a" * 200, "".join(rng.choice("abcdeABCDE0123+/") for _ in range(500)), "🙂" * 70):
+        parts = cut.shortened(part)
+        assert "".join(parts) == part and max(map(len, parts)) <= pieces.LONG and sum(map(score, parts)) == pytest.approx(score(part))
+    texts = ["=" * 100_000, " " * 3000 + "a" * 3000, "".join(rng.choice("abcdeABCDE0123+/") for _ in range(20_000))]
+    begin = time.monotonic()
+    got = pieces.encode_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), found).orderBy("doc_id").collect()
+    assert [r.decoded for r in got] == texts and time.monotonic() - begin < 120
+
+
 def test_mix_meets_its_targets(spark, odd):
     mixed = mixing.mix_sources(odd).collect()
     assert len(mixed) == odd.count()
@@ -163,7 +181,8 @@ def test_mix_meets_its_targets(spark, odd):
         assert 0 <= r.taken <= 3 * r.size
         taken[r.source] = taken.get(r.source, 0) + r.taken
         target[r.source] = r.target
-    assert all(abs(taken[s] - target[s]) <= 1 for s in taken)
+    longest = {s: max(r.size for r in mixed if r.source == s) for s in taken}
+    assert all(abs(taken[s] - target[s]) <= longest[s] / 2 + 1 for s in taken) and all(r.taken % max(1, r.size) == 0 for r in mixed)
     assert abs(sum(target.values()) - sum(r.size for r in mixed)) < 1
     again = mixing.mix_sources(odd.repartition(3)).collect()
     key = lambda r: (r.doc_id or 0, r.size, r.taken)
