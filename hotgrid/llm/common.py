@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,16 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def keeping_columns(docs: DataFrame, used: Collection[str], operation: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``operation`` makes of ``docs``, with their columns alone.
+
+    Those not ``used`` by it go through under names that no operation adds.
+    """
+    names = {c: c if c in used else f"_other{i}" for i, c in enumerate(docs.columns)}
+    found = operation(docs.select(*(docs[c].alias(name) for c, name in names.items())))
+    return found.select(*(F.col(name).alias(c) for c, name in names.items()))
+
+
 def fold(doc_id: str | Column, folds: int) -> Column:
     """crc32 of the id's decimal text modulo ``folds``; -1 for a null id, which is in no fold."""
     column = F.col(doc_id) if isinstance(doc_id, str) else doc_id

@@ -51,6 +51,11 @@ _BAD = re.compile(
 _ABOUT_LAYOUT = frozenset("has no with without".split())
 #: Names of page areas; among other words (content-sidebar-wrap) they may name what surrounds both area and article.
 _AREA = re.compile(r"^(nav|navbar|navigation|menu|sidebar|footer|header|masthead|banner|toolbar|search)$")
+#: Words that say nothing of their own in a name: cookie-notice-box is a notice, tags-politics is about politics.
+_PLAIN = frozenset(
+    "article articles area bar block body bottom box button buttons col column container content desktop form global group icon icons inner item items js layout left link "
+    "links list local main mobile outer page panel post posts primary right row secondary section site title top wrap wrapper".split()
+)
 _PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
 
@@ -92,13 +97,17 @@ def _element_odds(tag: str, attributes: str, inside: bool, around: tuple[float,
                 words = [p.lower() for p in _PARTS.findall(name)]
                 words = words[: next((i for i, w in enumerate(words) if w in _ABOUT_LAYOUT), len(words))]
                 found = [w for w in words if _BAD.match(w)]
-                if found and len(found) < len(words) and all(map(_AREA.match, found)):
+                # What a name means stands at its end, or beside words that mean little.
+                if not found or found[-1] != words[-1] and not all(w in found or w in _PLAIN or w.isdigit() for w in words):
+                    good = good or any(map(_GOOD.match, words))
+                elif len(found) < len(words) and all(map(_AREA.match, found)):
                     areas = True
-                elif found:
+                else:
                     bad = True
-                good = good or any(map(_GOOD.match, words))
             if (bad or areas) and tag not in ("body", "html", "article", "main"):
-                if bad:
+                if bad and good:  # post social: its text decides
+                    pass
+                elif bad:
                     firm -= 12
                 else:
                     loose -= 12
@@ -234,7 +243,7 @@ def minimum_cut(odds: list[float], edges: list[tuple[int, int, float]]) -> list[
     return side
 
 
-def main_text(html: str, smoothness: float = 1.5) -> str:
+def main_text(html: str, smoothness: float = 0.7) -> str:
     """The page's content blocks, each with single spaces, joined by one space."""
     blocks = blocks_of(html)
     edges: list[tuple[int, int, float]] = []
@@ -258,5 +267,8 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """(page_id, url, text) of every row of ``pages`` (page_id, url, html); null and empty pages give an empty text."""
+    """(page_id, url, text) of every row of ``pages`` (page_id, url, html), repeated rows included.
+
+    Null and empty pages give an empty text, and so do those without an article.
+    """
     return pages.select("page_id", "url", "html").mapInArrow(_extract, "page_id long, url string, text string")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from hotgrid.llm.common import Forest, batch_of, components, utf8, written
+from hotgrid.llm.common import Forest, batch_of, components, keeping_columns, utf8, written
 
 BITS = 64
 FANOUT = 8
@@ -156,10 +156,12 @@ def near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4, seed: in
 
 def drop_near_duplicates(docs: DataFrame, words: int = 4, distance: int = 4, seed: int = 42) -> DataFrame:
     """The rows of ``docs`` that ``near_duplicates`` keeps: one for each group, with all their columns."""
-    names = {c: c if c in ("doc_id", "text") else f"_other{i}" for i, c in enumerate(docs.columns)}  # none that is added
-    plain = docs.select(*(docs[c].alias(name) for c, name in names.items()))
-    prints = written(simhash(plain, words, seed).withColumn("_row", F.monotonically_increasing_id()), "fingerprints")
-    return _grouped(prints, distance).where("kept").select(*(F.col(name).alias(c) for c, name in names.items()))
+
+    def kept(plain: DataFrame) -> DataFrame:
+        prints = written(simhash(plain, words, seed).withColumn("_row", F.monotonically_increasing_id()), "fingerprints")
+        return _grouped(prints, distance).where("kept")
+
+    return keeping_columns(docs, ("doc_id", "text"), kept)
 
 
 def _grouped(prints: DataFrame, distance: int) -> DataFrame:

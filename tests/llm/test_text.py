@@ -329,6 +329,17 @@ def test_page_text_in_wrappers_named_after_the_layout():
     assert pages.main_text(f'<div style="display: none"><main><p>{text}</p></main></div>') == ""
 
 
+def test_page_text_in_wrappers_that_mention_other_things():
+    text = "This part is long enough to be read by all who come here, and it says what the page is about. " * 3
+    for name in ("content tags-politics", "search-engine-news", "post social", "share-price-story", "comment-on-europe", "newsletter-archive-2015"):
+        for page in (f'<div class="{name}"><p>{text}</p></div>', f'<article><div class="{name}"><p>{text}</p></div></article>'):
+            assert pages.main_text(page) == text.strip(), page[:60]
+    for name in ("share-buttons", "cookie-notice-box", "post-comments", "site-footer", "comment-list", "main-nav", "sidebar-content", "ad", "ads top"):
+        assert pages.main_text(f'<article><p>{text}</p></article><div class="{name}"><p>{text}</p></div>') == text.strip(), name
+    between = "".join(f"<p>Sentence number {i} of the page, with enough words to be read.</p><p><a href='/'>More</a></p>" for i in range(300))
+    assert pages.main_text(between).count("Sentence") == 300 and "More" not in pages.main_text(between)
+
+
 def test_minimum_cut_is_minimal():
     rng = random.Random(7)
     for _ in range(200):
