@@ -8,6 +8,7 @@ shared folder (``spark.checkpoint.dir``) and return what they wrote.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ from hotgrid.operators.neighbors import (
 from hotgrid.operators.permutation import permutation_p_values
 from hotgrid.operators.points import dropoff_points, filter_study_area
 from hotgrid.operators.scoring import add_p_values, attach_one_row, cell_moments, getis_ord_scores, sort_by_score
+from hotgrid.plans.corrections import CorrectedTrips
 from hotgrid.plans.hot_spots import (
     RESULT_COLUMNS,
     cube_of_points,
@@ -43,6 +45,7 @@ from hotgrid.sources.sinks import VersionedTable, write_hot_spot_lines
 from hotgrid.sources.tables import read_table
 
 GRID = DEFAULT_GRID
+log = logging.getLogger(__name__)
 
 
 def _trips(spark: SparkSession, d: str) -> DataFrame:
@@ -236,7 +239,8 @@ def hot_spots_deduplicated_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def hot_spots_after_updates_job(spark: SparkSession, d: str) -> DataFrame:
-    corrected = cleaning.merge_trip_updates(_trips(spark, d), read_table(spark, d, "trip_updates"))
+    trips = _trips(spark, d).select("trip_id", "received_at", "dropoff_ts", *cleaning.UPDATABLE)
+    corrected = cleaning.merge_trip_updates(trips, read_table(spark, d, "trip_updates"))
     return hot_spots(corrected)
 
 
@@ -372,11 +376,21 @@ def dedupe_trips_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def merge_trip_updates_job(spark: SparkSession, d: str) -> DataFrame:
-    trips, updates = _trips(spark, d), read_table(spark, d, "trip_updates")
-    unknown = cleaning.unknown_changes(trips, updates).count()
-    table = VersionedTable(spark, job_dir(spark, "tables", "trips_corrected"))
-    version = table.write(cleaning.merge_trip_updates(trips, updates), meta={"unknown_changes": unknown})
-    return table.read(version).select("trip_id", *cleaning.UPDATABLE, "changes_applied")
+    """The corrections feed merged into a stored trips table, which later feeds build on."""
+    trips = _trips(spark, d)
+    store = CorrectedTrips(spark, fresh_dir(spark, "tables", "trips_corrected"), trips.schema)
+    store.apply("trips", trips=trips)
+    store.apply("corrections", updates=read_table(spark, d, "trip_updates"))
+    log.info("%d changes concern trips that never came", store.unknown_changes())
+    return store.trips().select("trip_id", *cleaning.UPDATABLE, "changes_applied")
+
+
+def maintain_corrected_cube_job(spark: SparkSession, d: str) -> DataFrame:
+    """The cube after every day's trips and corrections were merged into the stored one."""
+    trips = _trips(spark, d).select("trip_id", "received_at", "dropoff_ts", *cleaning.UPDATABLE)
+    store = CorrectedTrips(spark, fresh_dir(spark, "tables", "corrected_cube"), trips.schema)
+    store.apply_days(trips, read_table(spark, d, "trip_updates"))
+    return store.cube()
 
 
 def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:

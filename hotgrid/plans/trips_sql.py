@@ -6,7 +6,7 @@ names (DuckDB in the tests).
 
 from __future__ import annotations
 
-from hotgrid.plans.hot_spots_sql import DEDUPED_TRIPS, SCORED, hot_spots_sql, points_sql, scored_cube_sql
+from hotgrid.plans.hot_spots_sql import DEDUPED_TRIPS, SCORED, cube_sql, hot_spots_sql, points_sql, scored_cube_sql
 
 
 def seconds_between(a: str, b: str) -> str:
@@ -54,6 +54,9 @@ MERGE_TRIP_UPDATES_SQL = (
 # The flagship over the corrected trips.
 HOT_SPOTS_AFTER_UPDATES_SQL = hot_spots_sql(points_sql(source=MERGED_TRIPS))
 
+# The cube of the corrected trips, as if built at once.
+MAINTAIN_CORRECTED_CUBE_SQL = cube_sql(points_sql(source=MERGED_TRIPS))
+
 _IN_BOX = "abs(dropoff_lon) BETWEEN 73.7 AND 74.25 AND abs(dropoff_lat) BETWEEN 40.5 AND 40.9"
 _CHECKS = {
     "null_dropoff_position": "dropoff_lon IS NULL OR dropoff_lat IS NULL",

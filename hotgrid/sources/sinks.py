@@ -174,12 +174,13 @@ class BatchLog:
         self.add_new(batch_id, rows)
         return True
 
-    def add_new(self, batch_id: str, rows: DataFrame) -> None:
-        """Add a batch that the table is known not to have."""
+    def add_new(self, batch_id: str, rows: DataFrame) -> str:
+        """Add a batch that the table is known not to have; returns its attempt."""
         attempt = f"a-{uuid.uuid4().hex}"
         rows.write.mode("errorifexists").parquet(f"{self.root}/rows/attempt={attempt}")
         record = self.spark.createDataFrame([(batch_id, attempt)], "batch_id string, attempt string")
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{attempt}")
+        return attempt
 
     def read(self, schema: str, attempts: DataFrame | None = None) -> DataFrame:
         """The rows of all batches, or of those whose ``attempt`` is in ``attempts``."""

@@ -22,6 +22,7 @@ CASES = {
     "hot_spots_fare_weighted": hot_spots_sql.HOT_SPOTS_FARE_WEIGHTED_SQL,
     "hot_spots_after_updates": trips_sql.HOT_SPOTS_AFTER_UPDATES_SQL,
     "merge_trip_updates": trips_sql.MERGE_TRIP_UPDATES_SQL,
+    "maintain_corrected_cube": trips_sql.MAINTAIN_CORRECTED_CUBE_SQL,
     "trip_quality_report": trips_sql.TRIP_QUALITY_REPORT_SQL,
     "validate_trips": trips_sql.VALIDATE_TRIPS_SQL,
     "trip_duration_by_zone": trips_sql.TRIP_DURATION_BY_ZONE_SQL,
