@@ -27,6 +27,12 @@ def dedupe_trips(trips: DataFrame) -> DataFrame:
     return first.select("trip_id", *[F.col(f"_first.{c}").alias(c) for c in cols]).select(*trips.columns)
 
 
+def with_sound_clock(trips: DataFrame, most_days_late: int = 30) -> DataFrame:
+    """Trips received between their drop-off and ``most_days_late`` days after it; others have a wrong time."""
+    end = F.col("dropoff_ts")
+    return trips.where(F.col("received_at").between(end, end + F.make_dt_interval(F.lit(most_days_late))))
+
+
 def normalized_changes(updates: DataFrame) -> DataFrame:
     """Distinct changes with op trimmed and case-folded, 'upsert' read as 'update', other ops dropped."""
     op = F.lower(F.trim(F.col("op")))

@@ -443,3 +443,43 @@ HOT_SPOT_CLUSTERS_SQL = f"""
            s.cluster_cells, s.cluster_value
     FROM members m JOIN summary s ON s.n = m.n
 """
+
+
+def _index(value: str, width: float) -> str:
+    """Cell index of a coordinate, truncated toward zero, one less if negative and inexact."""
+    w = f"CAST({width!r} AS DOUBLE)"
+    q = f"CAST(trunc({value} / {w}) AS BIGINT)"
+    return f"CASE WHEN {q} < 0 AND {value} % {w} <> 0 THEN {q} - 1 ELSE {q} END"
+
+
+def _in_box(lon: str, lat: str) -> str:
+    return f"abs({lon}) BETWEEN 73.7 AND 74.25 AND abs({lat}) BETWEEN 40.5 AND 40.9"
+
+
+# Squares that hold at most a thousandth of all drop-offs, or a single cell, and whose parent holds more.
+ADAPTIVE_GRID_SQL = f"""
+    WITH RECURSIVE c AS (SELECT {_index('dropoff_lon', 0.001)} AS x, {_index('dropoff_lat', 0.001)} AS y, passenger_count AS p
+                         FROM {DEDUPED_TRIPS} WHERE {_in_box('dropoff_lon', 'dropoff_lat')}),
+    s AS (SELECT CAST(l.range AS INTEGER) AS level, x >> CAST(l.range AS INTEGER) AS square_x, y >> CAST(l.range AS INTEGER) AS square_y,
+                 count(*) AS trips, CAST(coalesce(sum(p), 0) AS BIGINT) AS passengers
+          FROM c CROSS JOIN range(11) l GROUP BY ALL),
+    big AS (SELECT level, square_x, square_y FROM s WHERE trips * 1000 > (SELECT count(*) FROM c))
+    SELECT s.*, trips / pow(4.0, level) AS density FROM s
+    WHERE (level = 0 OR (level, square_x, square_y) NOT IN (SELECT (level, square_x, square_y) FROM big))
+      AND (level = 10 OR (level + 1, square_x >> 1, square_y >> 1) IN (SELECT (level, square_x, square_y) FROM big))
+"""
+
+# Links between pickup and drop-off cells, scored by the links around them.
+HOT_TRIP_FLOWS_SQL = f"""
+    WITH cube AS (SELECT {_index('pickup_lon', 0.01)} AS pickup_x, {_index('pickup_lat', 0.01)} AS pickup_y,
+                         {_index('dropoff_lon', 0.01)} AS dropoff_x, {_index('dropoff_lat', 0.01)} AS dropoff_y, CAST(sum(passenger_count) AS BIGINT) AS value
+                  FROM trips WHERE passenger_count IS NOT NULL AND {_in_box('pickup_lon', 'pickup_lat')} AND {_in_box('dropoff_lon', 'dropoff_lat')}
+                  GROUP BY ALL),
+    local AS (SELECT c.*, count(*) - 1 AS neighbor_count, sum(n.value) - c.value AS neighbor_sum
+              FROM cube c JOIN cube n ON n.pickup_x BETWEEN c.pickup_x - 1 AND c.pickup_x + 1 AND n.pickup_y BETWEEN c.pickup_y - 1 AND c.pickup_y + 1
+                   AND n.dropoff_x BETWEEN c.dropoff_x - 1 AND c.dropoff_x + 1 AND n.dropoff_y BETWEEN c.dropoff_y - 1 AND c.dropoff_y + 1
+              GROUP BY c.pickup_x, c.pickup_y, c.dropoff_x, c.dropoff_y, c.value),
+    scored AS (SELECT *, {z_sql()} AS z_score FROM local CROSS JOIN ({moments_sql()}) WHERE neighbor_count > 0)
+    SELECT pickup_x, pickup_y, dropoff_x, dropoff_y, value AS passengers, neighbor_count, z_score, {P_OF_A} AS p_value
+    FROM (SELECT *, abs(z_score) AS a FROM scored)
+"""

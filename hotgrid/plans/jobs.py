@@ -11,12 +11,13 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hotgrid.config import DEFAULT_GRID, GridColumns, GridSpec, wall_clock
+from hotgrid.functions.binning import cell_index
 from hotgrid.functions.box import in_abs_box
-from hotgrid.operators import approx, cleaning, fleet, models, ranking, spatial, temporal, zones
+from hotgrid.operators import approx, cleaning, density, fleet, flows, models, ranking, spatial, squares, surges, temporal, zones
 from hotgrid.operators.cube import KEY, assign_cells, assign_grid_cells, assign_time_steps, build_cube
 from hotgrid.operators.neighbors import (
     drop_isolated_cells,
@@ -476,6 +477,48 @@ def hot_spot_map_layer_job(spark: SparkSession, d: str) -> DataFrame:
     return layer
 
 
+def _dropoff_cells(trips: DataFrame, cell_size: float, *columns: str) -> DataFrame:
+    """Map cells of ``cell_size`` degrees of the drop-offs in the study box, with ``columns``."""
+    inside = filter_study_area(trips, GRID.columns(), "dropoff_lon", "dropoff_lat")
+    size = GridSpec(cell_size=cell_size).columns()
+    return assign_grid_cells(inside, size, lon="dropoff_lon", lat="dropoff_lat").select("cell_x", "cell_y", *columns)
+
+
+def demand_surges_job(spark: SparkSession, d: str) -> DataFrame:
+    """The 50 strongest short surges of drop-offs, west of Greenwich and north of the equator, on a 0.01-degree grid."""
+    trips = cleaning.with_sound_clock(_deduped(spark, d, "dropoff_ts", "dropoff_lon", "dropoff_lat")).where("dropoff_lon < 0 and dropoff_lat > 0")
+    return surges.demand_surges(_dropoff_cells(trips, 0.01, F.to_date("dropoff_ts").alias("day")))
+
+
+def adaptive_grid_job(spark: SparkSession, d: str) -> DataFrame:
+    """Squares with at most a thousandth of all drop-offs each."""
+    trips = _deduped(spark, d, "dropoff_lon", "dropoff_lat", "passenger_count")
+    return squares.adaptive_squares(_dropoff_cells(trips, GRID.cell_size, "passenger_count"))
+
+
+def dropoff_density_clusters_job(spark: SparkSession, d: str) -> DataFrame:
+    """Places where drop-offs crowd together within 0.001 degrees."""
+    trips = _deduped(spark, d, "dropoff_lon", "dropoff_lat", "passenger_count")
+    inside = filter_study_area(trips, GRID.columns(), "dropoff_lon", "dropoff_lat")
+    return density.density_clusters(inside.select(
+        "trip_id", F.col("dropoff_lon").alias("lon"), F.col("dropoff_lat").alias("lat"), F.col("passenger_count").alias("passengers")))
+
+
+FLOW_KEY = ("pickup_x", "pickup_y", "dropoff_x", "dropoff_y")
+
+
+def hot_trip_flows_job(spark: SparkSession, d: str, cell_size: float = 0.01) -> DataFrame:
+    """The hot spot statistic over links between pickup and drop-off cells."""
+    g, trips = GRID.columns(), _trips(spark, d).where("passenger_count is not null")
+    for end in ("pickup", "dropoff"):
+        trips = filter_study_area(trips, g, f"{end}_lon", f"{end}_lat")
+    cells = [cell_index(F.col(f"{end}_{c}"), cell_size).alias(k) for k, (end, c) in zip(FLOW_KEY, (("pickup", "lon"), ("pickup", "lat"), ("dropoff", "lon"), ("dropoff", "lat")))]
+    links = trips.select(*cells, "passenger_count").groupBy(*FLOW_KEY).agg(F.sum("passenger_count").alias("value"))
+    local = flows.neighbors_around(links, FLOW_KEY)
+    scored = add_p_values(getis_ord_scores(drop_isolated_cells(local), cell_moments(local)))
+    return sort_by_score(scored, key=FLOW_KEY).select(*FLOW_KEY, F.col("value").alias("passengers"), "neighbor_count", "z_score", "p_value")
+
+
 ZONE_GRID_COLUMNS = 20
 
 
@@ -542,7 +585,11 @@ def write_hot_spot_lines_job(spark: SparkSession, d: str) -> DataFrame:
     out = fresh_dir(spark, "hot_spot_lines")
     write_hot_spot_lines(hot_spots(_trips(spark, d)), out)
     written = text.read_text_lines(spark, out)
-    return ranking.with_position(written, [F.col("file_name"), F.col("line_no")]).select("rank", "line").orderBy("rank")
+    # Files follow each other in rank order, so a line's rank is its number and the lines of the files before.
+    files = written.groupBy("file_name").agg(F.count(F.lit(1)).alias("_lines"))
+    before = F.sum("_lines").over(Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1))
+    starts = files.select("file_name", F.coalesce(before, F.lit(0)).alias("_before"))  # one row a file
+    return written.join(F.broadcast(starts), "file_name").select((F.col("_before") + F.col("line_no")).alias("rank"), "line")
 
 
 # Learned summaries ---------------------------------------------------------------------------
