@@ -9,6 +9,7 @@ that all their vectors are linked is taken whole, and the rest are opened.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from functools import partial
 from math import ceil, sqrt
@@ -61,23 +62,37 @@ class CoverTree:
     number of vectors, and its covering radius.
     """
 
-    def __init__(self, x: np.ndarray) -> None:
+    @classmethod
+    def load(cls, saved: bytes) -> CoverTree:
+        tree = cls.__new__(cls)
+        tree.__dict__ = pickle.loads(saved)
+        return tree
+
+    def save(self) -> bytes:
+        return pickle.dumps(self.__dict__)
+
+    def __init__(self, x: np.ndarray, ids: np.ndarray) -> None:
         groups, marks = [np.arange(len(x))], []
         for radius in RADII:
             finer, starts, at = [], [], 0
             for members in groups:
-                rest = members
-                while len(rest):
-                    near = np.linalg.norm(x[rest] - x[rest[0]], axis=1) <= radius if len(rest) > 1 else np.ones(1, bool)
-                    near[0] = True
-                    finer.append(rest[near])
-                    starts.append(at)
-                    at += int(near.sum())
-                    rest = rest[~near]
+                free, own = np.ones(len(members), bool), x[members]
+                for begin in range(0, len(members), 256):
+                    if not free[begin : begin + 256].any():
+                        continue
+                    near = own[begin : begin + 256] @ own.T >= 1 - radius * radius / 2  # of unit vectors
+                    for i in np.flatnonzero(free[begin : begin + 256]):
+                        if free[begin + i]:
+                            mine = near[i] & free
+                            mine[begin + i] = True
+                            finer.append(members[mine])
+                            starts.append(at)
+                            at += len(finer[-1])
+                            free[mine] = False
             groups = finer
             marks.append(np.array(starts))
-        self.order = np.concatenate(groups)
-        self.x = x[self.order]
+        order = np.concatenate(groups)
+        self.x, self.ids = x[order], ids[order]
         self.levels = []
         for first in (*marks, np.arange(len(x))):
             size = np.diff(np.append(first, len(x)))
@@ -125,15 +140,18 @@ def linked(a: CoverTree, b: CoverTree, cosine: float) -> Iterator[tuple[np.ndarr
             i, j = np.repeat(lo_a, n) + at // np.maximum(wide, 1), np.repeat(lo_b, n) + at % np.maximum(wide, 1)
 
 
+def _tree(key: tuple, rows: pa.Table) -> pa.Table:
+    """A block's tree; ``key`` names the block."""
+    rows = rows.sort_by("vec_id")
+    x = np.frombuffer(b"".join(rows["vector"].to_pylist()), np.float64).reshape(rows.num_rows, -1)
+    tree = CoverTree(x, rows["vec_id"].to_numpy())
+    return pa.table({"block": [key[0].as_py()], "dims": pa.array([key[1].as_py()], pa.int32()), "cell": pa.array([key[2].as_py()], pa.int32()), "tree": [tree.save()]})
+
+
 def _search(key: tuple, rows: pa.Table, cosine: float) -> pa.Table:
     """Links between two blocks, or within one: each vector's number of them, and a star for each group."""
-    own = rows["block"].to_numpy()
-    names = np.unique(own)
-    trees, ids = [], []
-    for name in names:
-        part = rows.filter(pa.array(own == name)).sort_by("vec_id")
-        trees.append(CoverTree(np.frombuffer(b"".join(part["vector"].to_pylist()), np.float64).reshape(part.num_rows, -1)))
-        ids.append(part["vec_id"].to_numpy()[trees[-1].order])
+    trees = [CoverTree.load(row["tree"]) for row in sorted(rows.select(["block", "tree"]).to_pylist(), key=lambda r: r["block"])]
+    ids = [tree.ids for tree in trees]
     same = key[0].as_py() == key[1].as_py()
     forest, counts = Forest(), [np.zeros(len(i) + 1, np.int64) for i in ids]
     if same or len(trees) == 2:
@@ -184,15 +202,17 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, block: int = BLOCK) ->
                 own = pivots.get(a["dims"])
                 apart = np.linalg.norm(own[a["cell"]] - own[b["cell"]]) if own is not None else 0.0
                 if own is None or apart - a["reach"] - b["reach"] <= far:
-                    partners.append((a["dims"], a["cell"], ceil(a["n"] / block), b["cell"], ceil(b["n"] / block)))
+                    partners.append((a["dims"], a["cell"], b["cell"], ceil(b["n"] / block)))
     spark = vectors.sparkSession
-    near = spark.createDataFrame(partners, "dims int, cell int, blocks int, other int, others int")
+    near = spark.createDataFrame(partners, "dims int, cell int, other int, others int")
     name = lambda cell, part: F.concat_ws("-", F.col("dims"), cell, part)
-    placed = dealt.join(F.broadcast(near), ["dims", "cell"]).select(  # at most MAX_PIVOTS squared rows a dimension
-        "vec_id", "vector", "dims", "other", name(F.col("cell"), F.pmod(F.xxhash64("vec_id"), F.col("blocks"))).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("others") - 1)).alias("part"),
+    sizes = spark.createDataFrame([(c["dims"], c["cell"], ceil(c["n"] / block)) for c in cells], "dims int, cell int, blocks int")
+    in_blocks = dealt.join(F.broadcast(sizes), ["dims", "cell"]).withColumn("block", name(F.col("cell"), F.pmod(F.xxhash64("vec_id"), F.col("blocks"))))  # a row a cell
+    trees = written(in_blocks.select("block", "dims", "cell", "vec_id", "vector").groupBy("block", "dims", "cell").applyInArrow(_tree, "block string, dims int, cell int, tree binary"), "trees")
+    placed = trees.join(F.broadcast(near), ["dims", "cell"]).select(  # at most MAX_PIVOTS squared rows a dimension
+        "block", "tree", "dims", "other", F.explode(F.sequence(F.lit(0), F.col("others") - 1)).alias("part"),
     ).withColumn("_with", name(F.col("other"), F.col("part")))
-    pairs = placed.select("vec_id", "vector", "block", F.least("block", "_with").alias("a"), F.greatest("block", "_with").alias("b"))
+    pairs = placed.select("block", "tree", F.least("block", "_with").alias("a"), F.greatest("block", "_with").alias("b"))
 
     def search(key: tuple, rows: pa.Table) -> pa.Table:
         return _search(key, rows, cosine)
