@@ -23,7 +23,8 @@ from hotgrid.llm.common import Forest, batch_of, components, written
 
 BLOCK = 4096
 MAX_PIVOTS = 256
-RADII = (1.0, 0.5, 0.25, 0.125, 0.0625)
+#: Below the root, which covers the sphere, levels begin where nodes are small enough to be ruled out.
+RADII = (0.5, 0.25, 0.125, 0.0625)
 #: Far above the rounding of a distance; pairs within it of a bound are opened.
 SLACK = 1e-9
 
@@ -107,9 +108,11 @@ def linked(a: CoverTree, b: CoverTree, cosine: float) -> Iterator[tuple[np.ndarr
     first_b, _, radius_b = b.levels[0]
     for begin in range(0, len(first_a), 1024):
         rows = slice(begin, begin + 1024)
-        apart = np.sqrt(np.maximum(0, 2 - 2 * (a.x[first_a[rows]] @ b.x[first_b].T)))
-        i, j = np.nonzero(apart <= reach + 1e-7 + radius_a[rows, None] + radius_b)
-        i += begin
+        near = a.x[first_a[rows]] @ b.x[first_b].T
+        bound = lambda radii: 1 - (reach + 1e-7 + radii) ** 2 / 2  # from distances to products of unit vectors
+        i, j = np.nonzero(near >= bound(np.minimum(radius_a[rows, None] + radius_b.max(), 2 - reach)))
+        close = near[i, j] >= bound(np.minimum(radius_a[rows][i] + radius_b[j], 2 - reach))
+        i, j = i[close] + begin, j[close]
         for level in range(len(a.levels)):
             (fa, na, ra), (fb, nb, rb) = a.levels[level], b.levels[level]
             keep_i, keep_j = [], []
