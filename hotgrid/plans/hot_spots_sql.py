@@ -483,3 +483,16 @@ HOT_TRIP_FLOWS_SQL = f"""
     SELECT pickup_x, pickup_y, dropoff_x, dropoff_y, value AS passengers, neighbor_count, z_score, {P_OF_A} AS p_value
     FROM (SELECT *, abs(z_score) AS a FROM scored)
 """
+
+
+_SIDE = "(256 << CAST(z.range AS BIGINT))"
+_PIXELS = f"""
+    SELECT CAST(z.range AS INTEGER) AS zoom, CAST(floor((lon + 180) / 360 * {_SIDE}) AS BIGINT) AS x,
+           CAST(floor((1 - ln(tan(radians(lat)) + 1 / cos(radians(lat))) / pi()) / 2 * {_SIDE}) AS BIGINT) AS y, w
+    FROM ({points_sql()}) CROSS JOIN range(10, 17) z WHERE {_in_box('lon', 'lat')}
+"""
+# Drop-offs per pixel of the web map, at every zoom.
+HEAT_MAP_TILES_SQL = f"""
+    SELECT zoom, x // 256 AS tile_x, y // 256 AS tile_y, CAST(x % 256 AS INTEGER) AS pixel_x, CAST(y % 256 AS INTEGER) AS pixel_y,
+           count(*) AS trips, CAST(sum(w) AS BIGINT) AS passengers FROM ({_PIXELS}) GROUP BY ALL
+"""

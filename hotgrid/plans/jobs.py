@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hotgrid.config import DEFAULT_GRID, GridColumns, GridSpec, wall_clock
 from hotgrid.functions.binning import cell_index
 from hotgrid.functions.box import in_abs_box
-from hotgrid.operators import approx, cleaning, density, fleet, flows, models, ranking, spatial, squares, surges, temporal, zones
+from hotgrid.operators import approx, backtest, cleaning, density, fleet, flows, models, ranking, shifts, spatial, squares, surges, temporal, tiles, zones
 from hotgrid.operators.cube import KEY, assign_cells, assign_grid_cells, assign_time_steps, build_cube
 from hotgrid.operators.neighbors import (
     drop_isolated_cells,
@@ -504,6 +504,25 @@ def dropoff_density_clusters_job(spark: SparkSession, d: str) -> DataFrame:
         "trip_id", F.col("dropoff_lon").alias("lon"), F.col("dropoff_lat").alias("lat"), F.col("passenger_count").alias("passengers")))
 
 
+def zone_demand_shifts_job(spark: SparkSession, d: str) -> DataFrame:
+    """When the weekly drop-offs of a zone moved to a new lasting level."""
+    trips = cleaning.with_sound_clock(_deduped(spark, d, "dropoff_zone_id", "dropoff_ts")).where("dropoff_zone_id is not null")
+    return shifts.demand_shifts(trips.select(F.col("dropoff_zone_id").alias("zone_id"), F.to_date("dropoff_ts").alias("day")))
+
+
+def heat_map_tiles_job(spark: SparkSession, d: str) -> DataFrame:
+    """All drop-offs as heat map tiles, written so that each can be read alone."""
+    pixels = tiles.heat_map_pixels(filter_study_area(trip_points(_trips(spark, d)), GRID.columns()))
+    out = fresh_dir(spark, "heat_map_tiles")
+    tiles.write_tiles(pixels, out)
+    return spark.read.schema(pixels.schema).parquet(out).select(*pixels.columns)
+
+
+def hot_spot_backtest_job(spark: SparkSession, d: str) -> DataFrame:
+    """How many passengers of the next step get out where this one's hot spots are."""
+    return backtest.backtest_hot_spots(written_once(_cube(spark, d), "cube"))
+
+
 FLOW_KEY = ("pickup_x", "pickup_y", "dropoff_x", "dropoff_y")
 
 

@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -41,6 +42,16 @@ def hour_start(ts: Column) -> Column:
     return ts - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(ts), F.date_part(F.lit("SECOND"), ts))
 
 
+def latest_arrival(batch: DataFrame) -> str | None:
+    return batch.agg(F.max(ARRIVAL).cast("string")).first()[0]
+
+
+def started(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a stream that ends with the rows available now, or goes on every 10 seconds."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
+
+
 def event_millis(ts: Column) -> Column:
     return F.unix_millis(ts.cast("timestamp"))
 
@@ -63,14 +74,14 @@ class ClosingTotals:
         return rows.groupBy(*self.keys, *keys).agg(F.sum("value").alias("value"), F.sum("trips").alias("trips"))
 
     def add(self, epoch: int, rows: DataFrame, arrived: str | None) -> bool:
-        """Merge a micro-batch; True if windows closed.
+        """Merge a micro-batch; True if windows closed, also when it is processed again.
 
         ``rows`` has the keys, ``weight`` and ``_close``, the time from which a
         window takes no more rows; ``arrived`` is the batch's latest arrival.
         """
         head = self.open.latest()
         if head and head["meta"]["epoch"] >= epoch:
-            return False
+            return bool(self.final.applied([str(epoch)]))
         clock = max(filter(None, [arrived, head and head["meta"]["clock"]]), default=None)
         totals = rows.select(*self.keys, "_close", F.coalesce("weight", F.lit(0)).cast("long").alias("value"), F.lit(1).cast("long").alias("trips"))
         totals = self._summed(totals, "_close")

@@ -12,14 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from hotgrid.config import DEFAULT_GRID, GridSpec
 from hotgrid.operators.cube import KEY, assign_cells
 from hotgrid.operators.points import complete_points, filter_study_area, to_points
 from hotgrid.plans.hot_spots import RESULT_COLUMNS, rank_cube, score_cube
 from hotgrid.sources.sinks import BatchLog
-from hotgrid.streaming.closing import ClosingTotals, first_arrivals, hour_start, plus_seconds
+from hotgrid.streaming.closing import ClosingTotals, first_arrivals, hour_start, latest_arrival, plus_seconds, started
 
 STEP_GRACE_SECONDS = 48 * 3600
 ZONE_GRACE_HOURS = 3
@@ -52,22 +52,13 @@ def zone_hour_rows(trips: DataFrame) -> DataFrame:
     """On-time drop-offs by reported zone and clock hour; an hour takes rows until 2 hours after it ends."""
     rows = trips.where(F.col("dropoff_zone_id").isNotNull()).select(
         "dropoff_zone_id", "received_at",
-        hour_start(F.col("dropoff_ts")).alias("window_start"),
+        hourstarted(F.col("dropoff_ts")).alias("window_start"),
         F.col("passenger_count").cast("long").alias("weight"),
     )
     close = plus_seconds(F.col("window_start"), F.lit(ZONE_GRACE_HOURS * 3600))
     return rows.withColumn("_close", close).where(F.col("received_at") < F.col("_close"))
 
 
-def _start(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
-
-
-def _latest_arrival(batch: DataFrame) -> str | None:
-    return batch.agg(F.max("received_at").cast("string")).first()[0]
-
-
 def start_streaming_cube(trips: DataFrame, out: str, checkpoint: str, available_now: bool = True, scores: bool = False) -> StreamingQuery:
     """Maintain the cube under ``out/cube`` and set late rows aside under ``out/late``.
 
@@ -80,25 +71,25 @@ def start_streaming_cube(trips: DataFrame, out: str, checkpoint: str, available_
         spark = batch.sparkSession
         BatchLog(spark, f"{out}/late").append(str(epoch), late_rows(batch))
         totals = ClosingTotals(spark, f"{out}/cube", KEY)
-        if totals.add(epoch, cube_rows(batch).where("_on_time"), _latest_arrival(batch)) and scores:
+        if totals.add(epoch, cube_rows(batch).where("_on_time"), latest_arrival(batch)) and scores:
             found = score_cube(totals.read().select(*KEY, "value")).select(*RESULT_COLUMNS)
             BatchLog(spark, f"{out}/scores").append(str(epoch), found)
 
-    return _start(trips.writeStream.foreachBatch(add), checkpoint, available_now)
+    return started(trips.writeStream.foreachBatch(add), checkpoint, available_now)
 
 
 def start_zone_counts(trips: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Count drop-offs per zone and hour under ``out``, each hour final once it takes no more rows."""
 
     def add(batch: DataFrame, epoch: int) -> None:
-        ClosingTotals(batch.sparkSession, out, ZONE_HOUR).add(epoch, zone_hour_rows(batch), _latest_arrival(batch))
+        ClosingTotals(batch.sparkSession, out, ZONE_HOUR).add(epoch, zone_hour_rows(batch), latest_arrival(batch))
 
-    return _start(trips.writeStream.foreachBatch(add), checkpoint, available_now)
+    return started(trips.writeStream.foreachBatch(add), checkpoint, available_now)
 
 
 def start_dedupe(trips: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Write the first arrivals of each trip to Parquet files under ``out``."""
-    return _start(first_arrivals(trips).writeStream.format("parquet").option("path", out), checkpoint, available_now)
+    return started(first_arrivals(trips).writeStream.format("parquet").option("path", out), checkpoint, available_now)
 
 
 def read_cube(spark: SparkSession, out: str) -> DataFrame:

@@ -36,6 +36,7 @@ CASES = {
     "hot_spots_by_vendor": hot_spots_sql.HOT_SPOTS_BY_VENDOR_SQL,
     "hot_spot_clusters": hot_spots_sql.HOT_SPOT_CLUSTERS_SQL,
     "hot_spots_grid_sweep": hot_spots_sql.HOT_SPOTS_GRID_SWEEP_SQL,
+    "heat_map_tiles": hot_spots_sql.HEAT_MAP_TILES_SQL,
     "adaptive_grid": hot_spots_sql.ADAPTIVE_GRID_SQL,
     "hot_trip_flows": hot_spots_sql.HOT_TRIP_FLOWS_SQL,
     "grid_resolution_summary": hot_spots_sql.GRID_RESOLUTION_SUMMARY_SQL,
