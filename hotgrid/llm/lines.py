@@ -195,7 +195,8 @@ def _keys(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.Recor
 
 def _verify(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        near = [alike(x, y, distance) for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist(), strict=True)]
+        # One pair at a time as text: lines can be very long, and those have many near copies.
+        near = [alike(x.as_py(), y.as_py(), distance) for x, y in zip(batch.column("x"), batch.column("y"), strict=True)]
         yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
 
