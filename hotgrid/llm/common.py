@@ -13,17 +13,25 @@ from hotgrid.session import fresh_dir
 
 #: A word is a run of anything but ASCII white space; ``bytes.split()`` cuts at the same characters.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+#: Spark's setting to delete a query's shuffle files as soon as it ends.
+_TIDY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once under the session's shared folder and read back.
 
     Cuts the lineage, so a lost executor costs a re-read instead of a
-    recomputation, and several later reads share one evaluation.
+    recomputation, and several later reads share one evaluation. The shuffle
+    files behind it are of no more use and go at once, not when the session
+    happens to collect garbage.
     """
     spark: SparkSession = df.sparkSession
-    path = fresh_dir(spark, "llm", name)
-    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
+    path, before = fresh_dir(spark, "llm", name), spark.conf.get(_TIDY, "false")
+    spark.conf.set(_TIDY, "true")
+    try:
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_TIDY, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotgrid.llm import vocabulary
+from hotgrid.llm.common import written
 
 SPACE = "▁"
 WORDS_A_TASK = 25_000
@@ -188,7 +189,8 @@ def encode_texts(docs: DataFrame, pieces: Pieces) -> DataFrame:
     """
     encoded = vocabulary.encode(docs.select("doc_id", "text"), Cutter(pieces))
     words = vocabulary.words_of(encoded).select("chunk", "idx", "word")
-    known = words.join(best_paths(words.select("word"), pieces), "word").drop("word")
+    paths = written(best_paths(words.select("word"), pieces), "paths")
+    known = words.join(paths, "word").drop("word")
     return vocabulary.answer(
         encoded, known, partial(_assemble, surfaces=pieces.surfaces()), "doc_id long, n_tokens long, token_ids array<int>, decoded string"
     )
