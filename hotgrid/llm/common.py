@@ -17,21 +17,31 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 _TIDY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
     """``df`` written once under the session's shared folder and read back.
 
     Cuts the lineage, so a lost executor costs a re-read instead of a
     recomputation, and several later reads share one evaluation. The shuffle
     files behind it are of no more use and go at once, not when the session
-    happens to collect garbage.
+    happens to collect garbage. A table written ``by`` a column is bucketed by
+    it and registered in the catalog: groups of that column then need no
+    further shuffle of its rows.
     """
     spark: SparkSession = df.sparkSession
     path, before = fresh_dir(spark, "llm", name), spark.conf.get(_TIDY, "false")
     spark.conf.set(_TIDY, "true")
     try:
-        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
+        writer = df.write.mode("errorifexists").option("compression", "zstd")
+        if by:
+            table = f"{name}_{path.rsplit('/', 1)[-1]}"
+            buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 100_000)  # Spark allows no more
+            writer.format("parquet").bucketBy(buckets, by).option("path", path).saveAsTable(table)
+        else:
+            writer.parquet(path)
     finally:
         spark.conf.set(_TIDY, before)
+    if by:
+        return spark.table(table)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -33,7 +33,12 @@ _FIELDS = pa.schema([
 
 def numbers(ids: bytes) -> np.ndarray:
     """The words of a document, by their numbers in its chunk."""
-    return np.frombuffer(ZstdDecompressor().decompress(ids), np.int32)
+    return np.frombuffer(ZstdDecompressor().decompress(ids), np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
+
+
+def _packed(ids: np.ndarray, zstd: ZstdCompressor) -> bytes:
+    """All first bytes of the numbers, then all second ones and so on, which compress better than whole numbers."""
+    return zstd.compress(ids.view(np.uint8).reshape(-1, 4).T.tobytes())
 
 
 def _rows(size: int, rest_type: pa.DataType, **columns: pa.Array) -> pa.RecordBatch:
@@ -46,7 +51,7 @@ def _encode(batches: Iterator[pa.RecordBatch], cut: Callable[[bytes], list[bytes
     number: defaultdict[bytes, int] = defaultdict()
     number.default_factory = number.__len__
     seen, first = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    rest, packed = pa.null(), ZstdCompressor()
+    rest, zstd = pa.null(), ZstdCompressor()
 
     def vocabulary() -> pa.RecordBatch:
         words = pa.array(list(number), pa.binary()).cast(pa.string())
@@ -70,7 +75,7 @@ def _encode(batches: Iterator[pa.RecordBatch], cut: Callable[[bytes], list[bytes
                 seen += np.bincount(np.concatenate(counted), minlength=len(number))
             yield _rows(
                 len(ids), rest, chunk=pa.array(np.full(len(ids), chunk)), doc_id=part.column("doc_id"),
-                ids=pa.array([packed.compress(x.tobytes()) for x in ids], pa.binary()), rest=part.column("rest"),
+                ids=pa.array([_packed(x, zstd) for x in ids], pa.binary()), rest=part.column("rest"),
             )
             size += sum(map(len, texts))
             if size >= chunk_bytes:
@@ -96,7 +101,7 @@ def encode(docs: DataFrame, cut: Callable[[bytes], list[bytes] | list[str]], cou
     )
     schema = StructType.fromDDL("chunk long, doc_id long, ids binary, idx int, word string, n long, first long")
     schema.add("rest", rows.schema["rest"].dataType)
-    return written(rows.mapInArrow(partial(_encode, cut=cut, chunk_bytes=chunk_bytes), schema), "vocabulary")
+    return written(rows.mapInArrow(partial(_encode, cut=cut, chunk_bytes=chunk_bytes), schema), "vocabulary", by="chunk")
 
 
 def words_of(encoded: DataFrame) -> DataFrame:
