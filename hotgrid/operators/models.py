@@ -13,6 +13,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hotgrid.config import DEFAULT_GRID, GridSpec
+from hotgrid.functions.binning import seconds_since, step_index
+from hotgrid.operators.cleaning import with_sound_clock
 from hotgrid.operators.cube import KEY
 from hotgrid.operators.neighbors import SPATIAL_OFFSETS, neighbor_sums
 
@@ -77,16 +80,20 @@ def demand_features(cube: DataFrame, first_step: int, last_step: int) -> DataFra
     )
 
 
-def busy_steps(cube: DataFrame, share: float = 0.1) -> tuple[int, int]:
-    """First and last time step with at least ``share`` of the busiest step's total.
+def covered_steps(trips: DataFrame, spec: GridSpec = DEFAULT_GRID) -> tuple[int, int]:
+    """First and last time step that ``trips`` cover, however few they are; (0, 0) without trips.
 
-    Leaves out the stray steps of meters whose clock was wrong, and a last
-    step of which only the beginning has arrived.
+    Trips of meters whose clock was wrong don't count: they were received long
+    after their drop-off, or before it. A step that was still running at the
+    latest delivery is left out.
     """
-    steps = cube.groupBy("time_step").agg(F.sum("value").alias("_total"))
-    busiest = steps.agg(F.max("_total")).scalar()
-    found = steps.where(F.col("_total") >= share * busiest).agg(F.min("time_step"), F.max("time_step")).first()
-    return (found[0] or 0, found[1] or 0)
+    grid = spec.columns()
+    step = lambda ts: step_index(seconds_since(grid.origin, ts), grid.step_seconds, spec.binning)
+    first, last, running = (
+        with_sound_clock(trips).agg(F.min("dropoff_ts").alias("first"), F.max("dropoff_ts").alias("last"), F.max("received_at").alias("running"))
+        .select(step(F.col("first")), step(F.col("last")), step(F.col("running"))).first()
+    )
+    return (0, 0) if first is None else (first, max(first, min(last, running - 1)))
 
 
 def forecast_demand(cube: DataFrame, first_step: int, split_step: int, last_step: int) -> DataFrame:

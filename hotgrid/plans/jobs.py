@@ -169,9 +169,9 @@ def hot_spot_trend_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def emerging_hot_spots_job(spark: SparkSession, d: str) -> DataFrame:
-    """Pattern of every map cell up to the last busy step; later ones come from meters whose clock was wrong."""
+    """Pattern of every map cell up to the last step that trips cover; later ones come from meters whose clock was wrong."""
     scored = written_once(_scored(spark, d), "scored")
-    _, last = models.busy_steps(scored)
+    _, last = models.covered_steps(_trips(spark, d), GRID)
     scored = scored.where(F.col("time_step") <= last)
     return temporal.emerging_hot_spots(scored, temporal.hot_spot_trend(scored), F.lit(last))
 
@@ -624,5 +624,5 @@ def kmeans_dropoff_centers_job(spark: SparkSession, d: str, k: int = 8) -> DataF
 def forecast_cell_demand_job(spark: SparkSession, d: str, held_out: float = 0.25) -> DataFrame:
     """Passenger forecasts per map cell for the last quarter of the time steps and the step after them."""
     cube = _cube(spark, d)
-    first, last = models.busy_steps(cube)
+    first, last = models.covered_steps(_trips(spark, d), GRID)
     return models.forecast_demand(cube, first, last - int((last - first) * held_out), last)

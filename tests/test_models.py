@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from hotgrid.operators.models import busy_steps, demand_features
+from hotgrid.operators.models import covered_steps, demand_features
 from hotgrid.plans import jobs
 
 
@@ -30,7 +30,7 @@ def test_kmeans_assignments_are_nearest_and_complete(spark, tables):
 def test_forecast_beats_naive_baselines_on_held_out_steps(spark, tables):
     rows = jobs.forecast_cell_demand_job(spark, tables).collect()
     cube = jobs._cube(spark, tables)
-    first, last = busy_steps(cube)
+    first, last = covered_steps(jobs._trips(spark, tables))
     split = min(r.time_step for r in rows)
     assert first < split < last
     coming = [r for r in rows if r.time_step == last + 1]
@@ -52,3 +52,14 @@ def test_forecast_features_use_only_earlier_steps(spark):
     assert (r.target, r.lag1, r.nb_lag1) == (2.0, 5.0, 7.0)
     r = rows[(1, 0, 1)]
     assert (r.target, r.lag1, r.nb_lag1) == (0.0, 7.0, 5.0)
+
+
+def test_quiet_steps_count_but_wrong_clocks_and_the_running_step_do_not(spark):
+    # Made-up trips: many in the first steps, then one a step; two clocks are wrong.
+    rows = [("2015-01-01 10:00:00", "2015-01-01 10:05:00")] * 50 + [
+        ("2015-01-09 10:00:00", "2015-01-09 10:05:00"), ("2015-01-11 10:00:00", "2015-01-11 10:05:00"),
+        ("2031-01-01 00:00:00", "2015-01-05 00:00:00"), ("2000-01-01 00:00:00", "2015-01-05 00:00:00"),
+    ]
+    trips = spark.createDataFrame(rows, "d string, r string").selectExpr("cast(d as timestamp_ntz) dropoff_ts", "cast(r as timestamp_ntz) received_at")
+    assert covered_steps(trips) == (0, 4)
+    assert covered_steps(trips.where("dropoff_ts > '2030-01-01'")) == (0, 0)
