@@ -4,8 +4,8 @@ Fixed patterns find credentials that announce themselves. From those the
 scan learns what credentials look like: each kind's strings form a prefix
 tree, whose states are merged while their continuations are statistically
 compatible (Carrasco and Oncina's ALERGIA). Every other candidate string of a
-text is scored by how much likelier an automaton makes it than the characters
-of ordinary words do.
+text is scored by how much likelier an automaton makes it than ordinary text
+does, where each character class follows from the one before.
 """
 
 from __future__ import annotations
@@ -15,8 +15,10 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise, product
 from math import log, sqrt
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,9 +30,10 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 #: A run of at least the wanted length holds the same matches as every run with the short ones dropped.
 _ACCESS, _HEX = re.compile(r"AKIA[A-Z0-9]{14,}"), re.compile(r"[0-9a-f]{16,}")
 _NAMES = ("passw", "secret", "token", "api")
-_DIGIT = re.compile("[0-9]")
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{12,}")
 END = ""
+#: The classes of ``shape``; the first stands for all characters that no candidate holds.
+CLASSES = " 0Aa+/_.=-"
 
 
 def shape(text: str) -> str:
@@ -38,6 +41,9 @@ def shape(text: str) -> str:
     return re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub("[0-9]", "0", text)))
 
 
+_CLASS_OF = bytes(max(0, CLASSES.find(shape(chr(b)))) for b in range(256))
+
+
 def base_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of the fixed patterns, leftmost and non-overlapping within a kind."""
     lower = text.lower()  # a plain search for the names is far quicker than the pattern
@@ -125,16 +131,16 @@ def infer(strings: dict[str, int], alpha: float = 0.05) -> Automaton:
 
 @dataclass(frozen=True)
 class SecretModel:
-    """One automaton per kind, and the log chance of each class in ordinary words."""
+    """One automaton per kind, and the log chance of each class after another in ordinary text."""
 
     automata: dict[str, Automaton]
     plain: dict[str, float]
     threshold: float
 
     def kind_of(self, text: str) -> str | None:
-        """The kind whose format makes ``text`` likelier than ordinary words do by ``threshold`` per character."""
+        """The kind whose format makes ``text`` likelier than ordinary text does by ``threshold`` per character."""
         classes = shape(text)
-        usual = sum(self.plain.get(c, -9.0) for c in classes)
+        usual = sum(self.plain.get(a + b, -9.0) for a, b in pairwise(f" {classes} "))
         best = max(((a.log_likelihood(classes) - usual, k) for k, a in self.automata.items()), default=(0.0, ""))
         return best[1] if best[0] > self.threshold * len(text) else None
 
@@ -144,47 +150,54 @@ def spans_of(text: str, model: SecretModel | None) -> tuple[list[tuple[str, int,
     by_place = lambda s: (s[1], KINDS.index(s[0]), s[2])
     base = sorted(base_spans(text), key=by_place)
     more = []
-    if model and _DIGIT.search(text):
+    if model:
         for m in _CANDIDATE.finditer(text):
             found = m.group().rstrip(".=-")
-            # Letters alone are words; a credential has digits too.
-            if len(found) >= 12 and any(map(str.isdigit, found)) and not any(s < m.end() and m.start() < e for _, s, e in base):
+            if len(found) >= 12 and not any(s < m.end() and m.start() < e for _, s, e in base):
                 if kind := model.kind_of(found):
                     more.append((kind, m.start(), m.start() + len(found)))
     return base, sorted([*base, *more], key=by_place)
 
 
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(kind, classes, n): formats of known credentials; kind '' holds the classes of ordinary words."""
+    """(kind, classes, n): formats of known credentials; kind '' holds the pairs of classes that follow each other."""
     for batch in batches:
         found: Counter = Counter()
+        pairs = np.zeros(len(CLASSES) ** 2, np.int64)
         for text in batch.column("text").to_pylist():
             text = text or ""
-            for kind, a, b in base_spans(text):
+            ordinary, at = [], 0  # what lies between the credentials
+            for kind, a, b in sorted(base_spans(text), key=lambda s: s[1:]):
                 value = _ASSIGN.match(text, a).group(2) if kind == "assign" else text[a:b]
                 found[kind, shape(value.rstrip(".=-"))] += 1
-            ascii_bytes = text.encode()
-            for c, chars in (("0", b"0123456789"), ("A", bytes(range(65, 91))), ("a", bytes(range(97, 123))), *((x, x.encode()) for x in "+/_.=-")):
-                found["", c] += len(ascii_bytes) - len(ascii_bytes.translate(None, chars))
+                ordinary.append(text[at:a])
+                at = max(at, b)
+            code = np.frombuffer(" ".join(["", *ordinary, text[at:], ""]).encode().translate(_CLASS_OF), np.uint8)
+            pairs += np.bincount(code[:-1] * np.uint8(len(CLASSES)) + code[1:], minlength=len(pairs))
+        found.update({("", a + b): int(n) for (a, b), n in zip(product(CLASSES, repeat=2), pairs, strict=True) if a + b != "  "})
         rows = [(k, s, n) for (k, s), n in found.items() if n]
         yield batch_of(("kind", "classes", "n"), (pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.string()), pa.array([r[2] for r in rows], pa.int64())))
 
 
-def fit_secrets(docs: DataFrame, max_formats: int = 2000, threshold: float = 0.7) -> SecretModel:
+def fit_secrets(docs: DataFrame, max_formats: int = 2000, max_chars: int = 200, threshold: float = 0.3) -> SecretModel:
     """Learn one automaton per kind from the credentials that the fixed patterns label in ``docs``.
 
-    All texts are counted; the automata are inferred from the ``max_formats``
-    commonest formats of each kind (a documented bound).
+    All texts are counted, repeated rows as often as they come. The automata
+    are inferred from the ``max_formats`` commonest formats of each kind that
+    have at most ``max_chars`` characters; which of equally common ones is left
+    to a hash, so that no format is preferred.
     """
     counted = written(docs.select("text").mapInArrow(_strings, "kind string, classes string, n long").groupBy("kind", "classes").agg(F.sum("n").alias("n")), "formats")
     automata = {}
     for kind in KINDS:
-        rows = counted.where(F.col("kind") == kind).where(F.length("classes").between(12, 200)).orderBy(F.desc("n"), "classes").limit(max_formats).collect()
+        rows = counted.where(F.col("kind") == kind).where(F.length("classes").between(12, max_chars)).orderBy(F.desc("n"), F.xxhash64("classes"), "classes").limit(max_formats).collect()
         if rows:
             automata[kind] = infer({r["classes"]: r["n"] for r in rows})
-    plain = {r["classes"]: r["n"] for r in counted.where("kind = ''").collect()}  # one row per character class
-    total = sum(plain.values())
-    return SecretModel(automata, {c: log(n / total) for c, n in plain.items()}, threshold)
+    plain = {r["classes"]: r["n"] for r in counted.where("kind = ''").collect()}  # one row per pair of classes
+    after = Counter()
+    for pair, n in plain.items():
+        after[pair[0]] += n
+    return SecretModel(automata, {pair: log(n / after[pair[0]]) for pair, n in plain.items()}, threshold)
 
 
 def _scan(batches: Iterator[pa.RecordBatch], model: SecretModel | None) -> Iterator[pa.RecordBatch]:
@@ -199,7 +212,7 @@ def find_secrets(docs: DataFrame, model: SecretModel | None) -> DataFrame:
     """(doc_id, base, spans) for every row of ``docs``: lists of kind, start and end in code points.
 
     ``base`` has what the fixed patterns find, ``spans`` that and what the
-    model adds. A null text has none.
+    model adds. A null text has none; repeated rows are scanned like any other.
     """
     span = "array<struct<kind:string,start:int,end:int>>"
     return docs.select("doc_id", "text").mapInArrow(partial(_scan, model=model), f"doc_id long, base {span}, spans {span}")

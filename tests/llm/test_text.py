@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -274,6 +275,31 @@ def test_secrets_of_fixed_and_learned_formats(spark, odd):
     assert credentials.find_secrets(odd, credentials.fit_secrets(odd)).count() == odd.count()
 
 
+def test_credentials_without_digits_are_told_from_words_and_numbers(spark):
+    rng = random.Random(5)
+    # Made-up credentials of letters alone.
+    make = lambda: "".join(rng.choice("ABCDEFGH") + rng.choice("abcdefgh") for _ in range(10))
+    words = "an INTERNATIONAL agreement of 201411030915 about telecommunication by McDonald and JavaScript"
+    docs = spark.createDataFrame([(i, f"{words} secret: {make()} {words}") for i in range(200)], "doc_id long, text string")
+    model = credentials.fit_secrets(docs)
+    bare = make()
+    base, spans = credentials.spans_of(f"{words} {bare}, {words}", model)
+    assert base == [] and spans == [("assign", len(words) + 1, len(words) + 1 + len(bare))]
+
+
+def test_fixed_credentials_match_the_literal_patterns():
+    """The quick searches find what the patterns say, over made-up texts full of near misses."""
+    rng = random.Random(6)
+    parts = ["password", "api_key", "APIKEY", "Secret", "token", '"', "'", " ", ":", "=", "\t", "AKIA", "A" * 13, "Z9" * 7, "0f" * 7, "deadbeef", "x", "é", "\u017f", "."]
+    assign = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 14)))
+        want = [("assign", m.start(), m.end()) for m in assign.finditer(text) if len(m[2]) >= 12]
+        want += [("access", m.start(), m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18]
+        want += [("hex", m.start(), m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 16]
+        assert credentials.base_spans(text) == want
+
+
 def test_vector_links_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(12, 16))
