@@ -155,12 +155,17 @@ def _seat_words(batches: Iterator[pa.RecordBatch], spelling: Spelling, tables: f
         yield batch_of(("word", "n", "tables", "spelled", "chance"), (batch.column("word"), batch.column("n"), pa.array(t), pa.array(spelled), pa.array(p)))
 
 
-def _seat_pairs(batches: Iterator[pa.RecordBatch], discount: float, seed: int) -> Iterator[pa.RecordBatch]:
-    """Adds the tables that a word has in the restaurant of the one before it."""
+def _seat_pairs(batches: Iterator[pa.RecordBatch], discount: float, samples: int, seed: int) -> Iterator[pa.RecordBatch]:
+    """Adds the tables that a word has in the restaurant of the one before it: the last seating's, and the mean of all."""
+    kept = ("pair", "before", "word", "n", "c")
     for batch in batches:
         c, fresh = batch.column("c").to_numpy(), batch.column("fresh").to_numpy()
         rng = np.random.default_rng([seed, len(c), int(c.sum()), *(batch.column("pair")[0].as_py().encode() if len(c) else b"")])
-        yield batch_of(("pair", "before", "word", "c", "t"), (*(batch.column(x) for x in ("pair", "before", "word", "c")), pa.array(seat(c, fresh, discount, rng))))
+        total = np.zeros(len(c))
+        for _ in range(samples):
+            t = seat(c, fresh, discount, rng)
+            total += t
+        yield batch_of((*kept, "t", "tables"), (*(batch.column(x) for x in kept), pa.array(t), pa.array(total / samples)))
 
 
 def _discount(counted: DataFrame) -> float:
@@ -183,13 +188,18 @@ def _score(docs: pa.Table, words: pa.Table, guests: int, types: int) -> pa.Table
     })
 
 
-def score_texts(docs: DataFrame, training: Column, sweeps: int = 6, samples: int = 4, strength: float = 1.0, seed: int = 3) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, sweeps: int = 2, spelling_sweeps: int = 6, samples: int = 4, strength: float = 1.0, seed: int = 3) -> DataFrame:
     """Score every text of ``docs`` (doc_id, text) by a model of those for which ``training`` holds.
 
     Returns doc_id, n_tokens, n_known (tokens that occur in training),
     train_tokens, base_score (add-one unigram) and score, both log10
-    probabilities of the whole text. A null text is its end alone. Words are
+    probabilities of the whole text. A null text is its end alone; repeated
+    rows are scored, and learned from, as often as they come. Words are
     counted and seated over the whole training set; nothing is pruned.
+
+    Each of the ``sweeps`` seats all words anew in the restaurants of the words
+    before them, given the chances that the sweep before left in the restaurant
+    of all words. Predictions average ``samples`` seatings of the last sweep.
     """
     # A chunk has many more pairs than words, so chunks are smaller.
     encoded = vocabulary.encode(docs.select("doc_id", "text"), cut_pairs, training, chunk_bytes=8 << 20)
@@ -198,33 +208,34 @@ def score_texts(docs: DataFrame, training: Column, sweeps: int = 6, samples: int
         .select("pair", F.substring_index("pair", " ", 1).alias("before"), F.substring_index("pair", " ", -1).alias("word"), "c"), "pairs")
     counts = written(pairs.groupBy("word").agg(F.sum("c").alias("n")), "counts")
     total, types = (int(x or 0) for x in counts.where("n > 0").agg(F.sum("n"), F.count(F.lit(1))).first())
-    # The restaurants of previous words, first with one table a word and words as likely as they are frequent.
-    met = pairs.where("c > 0")
-    d = _discount(met)
-    sizes = met.groupBy("before").agg(F.count(F.lit(1)).alias("kinds"))
-    fresh = (strength + d * F.col("kinds")) * F.col("n") / float(max(1, total))
-    seated_pairs = written(
-        met.join(counts, "word").join(sizes, "before").select("pair", "before", "word", "c", fresh.alias("fresh"))
-        .mapInArrow(partial(_seat_pairs, discount=d, seed=seed), "pair string, before string, word string, c long, t long"), "seated")
-    restaurants = seated_pairs.groupBy("before").agg(F.sum("c").alias("guests"), F.sum("t").alias("opened"))
-    # Their tables are the customers of the restaurant of all words.
-    customers = seated_pairs.groupBy("word").agg(F.sum("t").alias("c"))
-    words = written(counts.join(customers, "word", "left").select("word", "n", F.coalesce("c", F.lit(0)).alias("c")), "words")
-    known = words.where("c > 0")
-    guests, discount = int(known.agg(F.sum("c")).first()[0] or 0), _discount(known)
-    counted = known.select("word").mapInArrow(_count_grams, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow().sort_by("code")
-    spelling = fit_spelling(counted["code"].to_numpy(), counted["n"].to_numpy(), sweeps, 0.5, strength, seed)
-    seated = partial(_seat_words, spelling=spelling, guests=guests, discount=discount, strength=strength, seed=seed)
-    schema = "word string, n long, tables double, spelled double, chance double"
-    tables, spelled = float(types), 0.0
-    for _ in range(2):  # a restaurant's tables weigh on the next sweep's new tables
-        tables, spelled = (x or 0.0 for x in known.mapInArrow(partial(seated, tables=tables, samples=1), schema).agg(F.sum("tables"), F.sum("spelled")).first())
-    chances = words.mapInArrow(partial(seated, tables=tables, samples=samples, known=spelled), schema).select("word", "n", "chance")
-    none = F.lit(0)
-    own = F.coalesce(F.col("c") - d * F.col("t"), none)
+    counted = counts.where("n > 0").select("word").mapInArrow(_count_grams, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow().sort_by("code")
+    spelling = fit_spelling(counted["code"].to_numpy(), counted["n"].to_numpy(), spelling_sweeps, 0.5, strength, seed)
+
+    # At first a word has one table after each word before it, and words are as likely as they are frequent.
+    d = _discount(pairs.where("c > 0"))
+    restaurants = pairs.where("c > 0").groupBy("before").agg(F.sum("c").alias("guests"), F.count(F.lit(1)).cast("double").alias("opened"))
+    chances = counts.select("word", "n", (F.col("n") / float(max(1, total))).alias("chance"))
+    none, tables, spelled = F.lit(0), float(types), 0.0
     passed_on = (strength + d * F.coalesce("opened", none)) * F.col("chance")
+    for sweep in range(sweeps):
+        seated = written(
+            pairs.join(chances, "word").join(restaurants, "before", "left").select("pair", "before", "word", "n", "c", passed_on.alias("fresh"))
+            .mapInArrow(partial(_seat_pairs, discount=d, samples=samples if sweep == sweeps - 1 else 1, seed=seed + sweep),
+                        "pair string, before string, word string, n long, c long, t long, tables double"), "seated")
+        restaurants = seated.where("c > 0").groupBy("before").agg(F.sum("c").alias("guests"), F.sum("tables").alias("opened"))
+        # Their tables are the customers of the restaurant of all words.
+        words = written(seated.groupBy("word").agg(F.first("n").alias("n"), F.sum("t").alias("c")), "words")
+        known = words.where("c > 0")
+        guests, discount = int(known.agg(F.sum("c")).first()[0] or 0), _discount(known)
+        seat_words = partial(_seat_words, spelling=spelling, guests=guests, discount=discount, strength=strength, seed=seed + sweep)
+        schema = "word string, n long, tables double, spelled double, chance double"
+        for _ in range(2):  # a restaurant's tables weigh on the next seating's new tables
+            tables, spelled = (x or 0.0 for x in known.mapInArrow(partial(seat_words, tables=tables, samples=1), schema).agg(F.sum("tables"), F.sum("spelled")).first())
+        chances = words.mapInArrow(partial(seat_words, tables=tables, samples=samples, known=spelled), schema).select("word", "n", "chance")
+
+    own = F.col("c") - d * F.col("tables")
     scored = (
-        pairs.drop("c").join(seated_pairs.select("pair", "c", "t"), "pair", "left").join(chances, "word").join(restaurants, "before", "left")
+        seated.drop("n").join(chances, "word").join(restaurants, "before", "left")
         .select("pair", "n", F.log10((own + passed_on) / (strength + F.coalesce("guests", none))).alias("model"))
     )
     return vocabulary.answer(

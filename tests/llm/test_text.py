@@ -3,6 +3,8 @@
 import os
 import random
 import re
+from collections import Counter
+from math import log10
 
 import numpy as np
 import pytest
@@ -259,6 +261,17 @@ def test_rules_are_learned_and_counts_are_exact(spark, odd):
     assert rules.apply_rules(rules.measure(odd), found).count() == odd.count()
 
 
+def test_base_scores_match_a_plain_count(spark, odd):
+    rows = [(r.doc_id, r.text) for r in odd.where("doc_id is not null").collect()]
+    tokens = lambda t: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), ""]
+    counted = Counter(w for i, t in rows if i % 3 for w in tokens(t))
+    n, types = counted.total(), len(counted)
+    want = sorted((i, len(w), sum(x in counted for x in w), n, round(sum(log10((counted[x] + 1) / (n + types + 1)) for x in w), 6)) for i, w in ((i, tokens(t)) for i, t in rows))
+    scored = language_model.score_texts(odd.where("doc_id is not null"), F.col("doc_id") % 3 != 0).collect()
+    assert sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in scored) == want
+    assert all(r.score < 0 for r in scored)
+
+
 def test_secrets_of_fixed_and_learned_formats(spark, odd):
     rng = random.Random(8)
     # Made-up credentials.
