@@ -167,16 +167,17 @@ def alike(a: str, b: str, distance: int) -> bool:
 def _keys(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
     # Below so many words a changed character can touch every run; the other line may have a few words more.
     few = max(PER_EDIT, 5 * distance + 3) + 2 * distance
-    names = ("key", "id", "parity", "most", "asks")
+    names = ("key", "id", "parity", "most", "asks", "known")
     for whole in batches:
         for at in range(0, whole.num_rows, 1000):
             batch = whole.slice(at, 1000)
-            lines, ids = batch.column("word").to_pylist(), batch.column("id").to_numpy()
+            lines, ids, known = batch.column("word").to_pylist(), batch.column("id").to_numpy(), batch.column("known")
             words = [words_in(line) for line in lines]
             if len(many := [i for i, w in enumerate(words) if len(w) >= PER_EDIT]):
                 key, line, parity, most = run_keys([words[i] for i in many], distance)
                 yield batch_of(names, (
                     pa.array(key), pa.array(ids[many][line]), pa.array(parity[line]), pa.array(most[line].astype(np.int32)), pa.array(np.zeros(len(key), bool)),
+                    known.take(pa.array(np.array(many)[line])),
                 ))
             short, out, sizes = [i for i, w in enumerate(words) if len(w) < few], [], []
             for i in short:
@@ -189,10 +190,24 @@ def _keys(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.Recor
                 yield batch_of(names, (
                     pa.array(np.array(out, np.uint64).view(np.int64)), pa.array(np.repeat(ids[short], both)),
                     pa.array(np.repeat(pair_parity([lines[i] for i in short]), both)), pa.array(np.full(len(out), 4 * distance, np.int32)),
-                    pa.array(np.repeat(np.tile([False, True], len(short)), sizes)),
+                    pa.array(np.repeat(np.tile([False, True], len(short)), sizes)), known.take(pa.array(np.repeat(short, both))),
                 ))
 
 
+def _first_runs(batches: Iterator[pa.RecordBatch], distance: int, runs: int = 3) -> Iterator[pa.RecordBatch]:
+    """The first few runs of words of each line; most near copies of a line share one of them."""
+    for whole in batches:
+        for at in range(0, whole.num_rows, 1000):
+            batch = whole.slice(at, 1000)
+            words = [words_in(line) for line in batch.column("word").to_pylist()]
+            if many := [i for i, w in enumerate(words) if len(w) >= 3]:
+                key, line, parity, most = run_keys([words[i] for i in many], distance)
+                first = np.arange(len(line)) - np.searchsorted(line, line) < runs
+                key, line = key[first], line[first]
+                ids = batch.column("id").to_numpy()[many]
+                yield batch_of(("key", "id", "parity", "most"), (pa.array(key), pa.array(ids[line]), pa.array(parity[line]), pa.array(most[line].astype(np.int32))))
+
+
 def _verify(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         # One pair at a time as text: lines can be very long, and those have many near copies.
@@ -200,30 +215,64 @@ def _verify(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.Rec
         yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
 
-def candidates(lines: DataFrame, distance: int) -> DataFrame:
-    """(a, b) for lines (id, word) that share a key and may be alike; pairs can come several times."""
-    dealt = lines.select("id", "word").mapInArrow(partial(_keys, distance=distance), "key long, id long, parity long, most int, asks boolean")
+def first_candidates(lines: DataFrame, distance: int) -> DataFrame:
+    """(a, b) that may be alike: each line (id, word) with the smallest one that shares a run, so no more than a few for each."""
+    dealt = lines.select("id", "word").mapInArrow(partial(_first_runs, distance=distance), "key long, id long, parity long, most int")
+    smallest = dealt.groupBy("key").agg(F.min(F.struct("id", "parity", "most")).alias("least"))
+    near = F.bit_count(F.col("parity").bitwiseXOR(F.col("least.parity"))) <= F.least("most", "least.most")
+    return dealt.join(smallest, "key").where((F.col("least.id") < F.col("id")) & near).select(F.col("least.id").alias("a"), F.col("id").alias("b"))
+
+
+def candidates(lines: DataFrame, distance: int, groups: DataFrame | None = None) -> DataFrame:
+    """(a, b) for lines (id, word) that share a key and may be alike; pairs can come several times.
+
+    Lines that ``groups`` (id, component_id) have joined already are not paired with each other.
+    """
+    lines = lines.select("id", "word")
+    if groups is None:
+        lines = lines.withColumn("known", F.lit(None).cast("long"))
+    else:
+        lines = lines.join(groups.select("id", F.col("component_id").alias("known")), "id", "left")
+    dealt = lines.mapInArrow(partial(_keys, distance=distance), "key long, id long, parity long, most int, asks boolean, known long")
     x, y = dealt.alias("x"), dealt.alias("y")
     # A join, not a list for each key: the lines of a common key can be split among tasks and are never held together.
     # Conditions name both sides, so that both read one shuffle.
     meet = (
         (F.col("x.key") == F.col("y.key")) & (F.col("x.id") != F.col("y.id"))
         & ((F.col("x.asks") < F.col("y.asks")) | (~(F.col("x.asks") | F.col("y.asks")) & (F.col("x.id") < F.col("y.id"))))
+        & F.coalesce(F.col("x.known") != F.col("y.known"), F.lit(True))
         # Lines of one template share keys without being alike; their parities tell before they become rows.
         & (F.bit_count(F.col("x.parity").bitwiseXOR(F.col("y.parity"))) <= F.least("x.most", "y.most"))
     )
     return x.join(y, meet).select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
 
 
-def near_pairs(lines: DataFrame, distance: int = 2) -> DataFrame:
-    """(a, b) for lines (id, word), each id once, that are ``alike``; each pair once."""
-    pairs = written(candidates(lines, distance).distinct(), "pairs")
+def alike_pairs(lines: DataFrame, pairs: DataFrame, distance: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose lines are ``alike``, each once."""
+    pairs = written(pairs.distinct(), "pairs")
     named = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = written(lines.select("id", "word").join(named, "id", "left_semi"), "texts")
     both = pairs.join(texts.select(F.col("id").alias("a"), F.col("word").alias("x")), "a").join(texts.select(F.col("id").alias("b"), F.col("word").alias("y")), "b")
     return both.select("a", "b", "x", "y").mapInArrow(partial(_verify, distance=distance), "a long, b long")
 
 
+def near_pairs(lines: DataFrame, distance: int = 2) -> DataFrame:
+    """(a, b) for lines (id, word), each id once, that are ``alike``; each pair once."""
+    return alike_pairs(lines, candidates(lines, distance), distance)
+
+
+def near_groups(lines: DataFrame, distance: int = 2) -> DataFrame:
+    """(id, component_id) of lines (id, word), each id once, that are ``alike`` others, directly or through them.
+
+    Many near copies of one line would all pair with each other. So lines are
+    first linked to the smallest one that shares a run of words; the search for
+    all other links then leaves out pairs that these have joined already.
+    """
+    first = written(alike_pairs(lines, first_candidates(lines, distance), distance), "first")
+    rest = alike_pairs(lines, candidates(lines, distance, components(first)), distance)
+    return components(first.union(rest.mapInArrow(_local_stars, "a long, b long").distinct()))
+
+
 def _rebuild(docs: pa.Table, lines: pa.Table) -> pa.Table:
     text, first, group = lines["word"].to_pylist(), lines["first"].to_pylist(), lines["line_class"].to_pylist()
     texts, totals, dropped, sources = [], [], [], []
@@ -265,11 +314,9 @@ def drop_repeated_lines(docs: DataFrame, distance: int = 2, min_chars: int = 40)
     encoded = vocabulary.encode(docs, cut_lines)
     lines = vocabulary.words_of(encoded).withColumn("id", F.when(F.col("word").rlike(r"\S"), F.xxhash64("word")))
     filled = lines.where("id is not null")
-    # Near copies all pair with each other; every task links them to their smallest id, so few links are left.
     # A line that stands in many chunks is looked for once.
     single = written(filled.where(F.length("word") >= min_chars).select("id", "word").dropDuplicates(["id"]), "distinct")
-    links = near_pairs(single, distance).mapInArrow(_local_stars, "a long, b long").distinct()
-    groups = components(links).select("id", "component_id")
+    groups = near_groups(single, distance)
     named = written(
         filled.groupBy("id").agg(F.min("first").alias("first")).join(groups, "id", "left")
         .select("id", "first", F.coalesce("component_id", "id").alias("line_class")), "lines")

@@ -261,6 +261,32 @@ def test_rules_are_learned_and_counts_are_exact(spark, odd):
     assert rules.apply_rules(rules.measure(odd), found).count() == odd.count()
 
 
+def test_groups_of_near_lines_match_all_pairs(spark):
+    """Groups found by way of the smallest line are those of all pairs, over made-up lines with changed characters and words."""
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choice("abcdef") for _ in range(rng.randint(2, 7)))
+    rows = []
+    for size in (9, 9, 14, 20, 40):
+        line = [word() for _ in range(size)]
+        for _ in range(40):
+            changed = [*line]
+            for _ in range(rng.randint(0, 3)):
+                changed[rng.randrange(size)] = word()
+            rows.append(" ".join(changed))
+    rows = sorted(set(rows))
+    rng.shuffle(rows)
+    label = list(range(len(rows)))
+    for i in range(len(rows)):
+        for j in range(i):
+            if label[i] != label[j] and lines.alike(rows[i], rows[j], 2):
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    want = {i: x for i, x in enumerate(label) if label.count(x) > 1}
+    table = spark.createDataFrame(list(enumerate(rows)), "id long, word string")
+    assert {r.id: r.component_id for r in lines.near_groups(table).collect()} == want
+    assert len(set(want.values())) > 3
+
+
 def test_base_scores_match_a_plain_count(spark, odd):
     rows = [(r.doc_id, r.text) for r in odd.where("doc_id is not null").collect()]
     tokens = lambda t: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), ""]
