@@ -2,7 +2,10 @@
 
 from datetime import datetime
 
+from helpers import trip, trips_df
+
 from hotgrid.streaming.closing import ClosingTotals
+from hotgrid.streaming.jobs import zone_hour_rows
 
 
 def rows(spark, *made_up):
@@ -19,3 +22,15 @@ def test_totals_close_once_and_replays_change_nothing(spark, tmp_path):
     assert [tuple(r) for r in totals.final.read("zone int, value bigint, trips bigint").collect()] == [(1, 6, 3)]
     assert not totals.add(2, rows(spark), None)
     assert sorted(tuple(r) for r in totals.read().collect()) == [(1, 6, 3), (2, 6, 2)]
+
+
+def test_zone_hours_take_rows_until_two_hours_after_they_end(spark):
+    at = lambda hour, minute=0: datetime(2015, 1, 5, hour, minute)
+    made_up = [
+        trip(1, at(9, 59), -73.95, 40.7, 2, received_at=at(11, 59), zone=7),
+        trip(2, at(9), -73.95, 40.7, None, received_at=at(9, 5), zone=7),
+        trip(3, at(9, 30), -73.95, 40.7, received_at=at(12), zone=7),
+        trip(4, at(9, 30), -73.95, 40.7, zone=None),
+    ]
+    got = zone_hour_rows(trips_df(spark, made_up)).select("dropoff_zone_id", "window_start", "weight").collect()
+    assert sorted(map(tuple, got), key=repr) == [(7, at(9), 2), (7, at(9), None)]
