@@ -58,14 +58,14 @@ def cell_moments(cube: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def attach_moments(local: DataFrame, moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Put n, mean and stddev on every row.
 
-    With ``by`` the moments are one row per group and are joined on the
-    group key; adaptive execution broadcasts them when the measured size is
-    small. Without ``by`` they are exactly one row (a global aggregate), so
-    they are broadcast on a constant key. Both branches then hang off the
-    same cube exchange, which Spark reuses: the trips are read once.
+    With ``by`` the moments are one row per group, a whole analysis each, so
+    they are broadcast: a shuffle by group would put all cells of a group into
+    one task. Without ``by`` they are exactly one row (a global aggregate),
+    broadcast on a constant key. Both branches then hang off the same cube
+    exchange, which Spark reuses: the trips are read once.
     """
     if by:
-        return local.join(moments.select(*by, "n", "mean", "stddev"), on=list(by), how="inner")
+        return local.join(F.broadcast(moments.select(*by, "n", "mean", "stddev")), on=list(by), how="inner")
     return attach_one_row(local, moments.select("n", "mean", "stddev"))
 
 

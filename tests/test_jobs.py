@@ -64,3 +64,9 @@ def test_dedupe_is_idempotent(spark, tables):
     from hotgrid.operators.cleaning import dedupe_trips
     assert sorted(dedupe_trips(once).collect()) == sorted(once.collect())
     assert once.count() == once.select("trip_id").distinct().count()
+
+
+def test_settings_are_compared_with_one_neighbour_step(spark, tables):
+    step = "Generate inline([[-1,-1,-1]"
+    plan = lambda job: job(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert step not in plan(jobs.hot_spots_grid_sweep_job)  # the sort, which reads its input twice, starts from written scores
