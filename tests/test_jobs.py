@@ -69,4 +69,5 @@ def test_dedupe_is_idempotent(spark, tables):
 def test_settings_are_compared_with_one_neighbour_step(spark, tables):
     step = "Generate inline([[-1,-1,-1]"
     plan = lambda job: job(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan(jobs.grid_resolution_summary_job).count(step) == 1
     assert step not in plan(jobs.hot_spots_grid_sweep_job)  # the sort, which reads its input twice, starts from written scores
