@@ -18,6 +18,7 @@ from hotgrid.functions.binning import seconds_since, step_index
 from hotgrid.operators.cleaning import with_sound_clock
 from hotgrid.operators.cube import KEY
 from hotgrid.operators.neighbors import SPATIAL_OFFSETS, neighbor_sums
+from hotgrid.session import written_once
 
 
 def kmeans_centers(points: DataFrame, k: int = 8, seed: int = 1, max_iter: int = 30) -> DataFrame:
@@ -61,20 +62,17 @@ def demand_features(cube: DataFrame, first_step: int, last_step: int) -> DataFra
     """
     cube = cube.where(F.col("time_step").between(first_step - 3, last_step)).select(*KEY, "value")
     spatial = neighbor_sums(cube, offsets=SPATIAL_OFFSETS).select(*KEY, F.col("neighbor_sum").alias("nb"))
-    candidates = (
-        cube.select("cell_x", "cell_y", F.explode(F.sequence(F.col("time_step") + 1, F.col("time_step") + 3)).alias("time_step"))
+    later = lambda df, col, lags: df.select(
+        "cell_x", "cell_y", F.explode(F.array(*map(F.lit, lags))).alias("_lag"), "time_step", F.col(col).alias("_value"), F.lit(col).alias("_of")
+    ).withColumn("time_step", F.col("time_step") + F.col("_lag"))
+    is_at = lambda col, lag: (F.col("_of") == col) & (F.col("_lag") == lag)
+    parts = {"target": ("value", 0)} | {f"lag{i}": ("value", i) for i in (1, 2, 3)} | {f"nb_lag{i}": ("nb", i) for i in (1, 2)}
+    rows = (
+        later(cube, "value", (0, 1, 2, 3)).unionByName(later(spatial, "nb", (1, 2)))
         .where(F.col("time_step").between(first_step, last_step))
-        .distinct()
+        .groupBy(*KEY).agg(*(F.max(F.when(is_at(*at), F.col("_value"))).alias(name) for name, at in parts.items()))
+        .where("coalesce(lag1, lag2, lag3) is not null")
     )
-
-    def shifted(df: DataFrame, col: str, lag: int, name: str) -> DataFrame:
-        return df.select("cell_x", "cell_y", (F.col("time_step") + lag).alias("time_step"), F.col(col).alias(name))
-
-    rows = candidates.join(cube.withColumnRenamed("value", "target"), list(KEY), "left")
-    for lag in (1, 2, 3):
-        rows = rows.join(shifted(cube, "value", lag, f"lag{lag}"), list(KEY), "left")
-    for lag in (1, 2):
-        rows = rows.join(shifted(spatial, "nb", lag, f"nb_lag{lag}"), list(KEY), "left")
     return rows.fillna(0, subset=["target", *FEATURES]).select(
         *KEY, *[F.col(c).cast("double").alias(c) for c in ("target", *FEATURES)]
     )
@@ -101,9 +99,11 @@ def forecast_demand(cube: DataFrame, first_step: int, split_step: int, last_step
 
     Returns cell_x, cell_y, time_step, actual, predicted (clipped at 0) for
     the held-out steps [split_step, last_step] and for the step after them,
-    whose ``actual`` is null.
+    whose ``actual`` is null. The cube and its features are written once, as
+    both are read several times.
     """
-    rows = demand_features(cube.where(F.col("time_step") <= last_step), first_step, last_step + 1)
+    cube = written_once(cube.where(F.col("time_step") <= last_step), "demand_cube")
+    rows = written_once(demand_features(cube, first_step, last_step + 1), "demand_features")
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
     train = assembled.where(F.col("time_step") < split_step)
     test = assembled.where(F.col("time_step") >= split_step)

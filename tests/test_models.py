@@ -63,3 +63,8 @@ def test_quiet_steps_count_but_wrong_clocks_and_the_running_step_do_not(spark):
     trips = spark.createDataFrame(rows, "d string, r string").selectExpr("cast(d as timestamp_ntz) dropoff_ts", "cast(r as timestamp_ntz) received_at")
     assert covered_steps(trips) == (0, 4)
     assert covered_steps(trips.where("dropoff_ts > '2030-01-01'")) == (0, 0)
+
+
+def test_features_come_from_one_aggregation(spark):
+    cube = spark.createDataFrame([(0, 0, 0, 5)], "cell_x long, cell_y long, time_step long, value long")
+    assert "Join" not in demand_features(cube, 0, 3)._jdf.queryExecution().executedPlan().toString()
