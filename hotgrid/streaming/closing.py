@@ -9,23 +9,14 @@ and leave the open ones.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType
 
 from hotgrid.sources.sinks import BatchLog, VersionedTable
 
-# The pandas functions below run in Python workers, which need not have this
-# package installed: ship this module's code with each function.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 ARRIVAL = "received_at"
 # Rows reach the stream in arrival order; the delay only guards against
 # equal arrival times that straddle two micro-batches.
@@ -52,10 +43,6 @@ def started(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> S
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 
 
-def event_millis(ts: Column) -> Column:
-    return F.unix_millis(ts.cast("timestamp"))
-
-
 class ClosingTotals:
     """Totals per key from a stream of on-time rows, each put out once its window takes no more.
 
@@ -102,47 +89,41 @@ class ClosingTotals:
         return self._summed(self.final.read(schema).unionByName(still_open))
 
 
-# First arrivals within a memory window ---------------------------------------------------
+class FirstArrivals:
+    """Trips without their re-deliveries, from a stream of trip rows in arrival order.
+
+    A row is kept unless the same trip_id was kept within the previous
+    ``memory_hours``; of exact copies one is kept. Each micro-batch adds the
+    arrivals it keeps to a table and writes the last one of each trip for the
+    next batch, without those whose memory has ended. Both writes know the
+    batch they belong to, so a batch that is processed again changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, memory_hours: int = 48):
+        self.kept = BatchLog(spark, f"{root}/kept")
+        self.last = VersionedTable(spark, f"{root}/last")
+        self.memory = F.expr(f"interval {memory_hours} hours")
 
+    def _keep(self, seen: Column, arrival: Column) -> Column:
+        late = F.coalesce(arrival > seen["last"] + self.memory, F.lit(True))
+        return F.when(late, F.struct(arrival.alias("last"), F.concat(seen["kept"], F.array(arrival)).alias("kept"))).otherwise(seen)
 
-def _first_arrivals(memory_ms: int):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
+    def add(self, epoch: int, rows: DataFrame) -> None:
+        """Merge a micro-batch of ``rows`` (trip_id, received_at)."""
+        head = self.last.latest()
+        if head and head["meta"]["epoch"] >= epoch:
             return
-        last = state.get[0] if state.exists else None
-        arrivals = pd.concat(list(batches), ignore_index=True)
-        arrivals = arrivals.sort_values("_ms", kind="stable")
-        kept = []
-        for ms, ts in zip(arrivals["_ms"].tolist(), arrivals[ARRIVAL].tolist()):
-            if last is None or ms - last > memory_ms:
-                kept.append(ts)
-                last = ms
-        state.update((last,))
-        state.setTimeoutTimestamp(last + memory_ms + 1)
-        if kept:
-            yield pd.DataFrame({"trip_id": [key[0]] * len(kept), ARRIVAL: kept})
-
-    return step
-
-
-def first_arrivals(rows: DataFrame, memory_hours: int = 48) -> DataFrame:
-    """Drop re-deliveries: keep a row unless the same trip_id was kept within the previous ``memory_hours``.
-
-    Of exact copies one is kept; a repeat arriving more than the memory
-    after the last kept row of its trip_id is kept again. The state per
-    trip_id is one timestamp and expires when the arrival watermark passes
-    the end of its memory.
-    """
-    memory_ms = memory_hours * 3600 * 1000
-    out = StructType([rows.schema["trip_id"], rows.schema[ARRIVAL]])
-    state = StructType([StructField("last_ms", LongType())])
-    prepared = rows.select("trip_id", ARRIVAL).withColumns({
-        "_event": F.col(ARRIVAL).cast("timestamp"),
-        "_ms": event_millis(F.col(ARRIVAL)),
-    })
-    return (
-        prepared.withWatermark("_event", ARRIVAL_DELAY)
-        .groupBy("trip_id")
-        .applyInPandasWithState(_first_arrivals(memory_ms), out, state, "append", GroupStateTimeout.EventTimeTimeout)
-    )
+        clock = max(filter(None, [latest_arrival(rows), head and head["meta"]["clock"]]), default=None)
+        never = F.lit(None).cast("timestamp_ntz")
+        seen = rows.select("trip_id", ARRIVAL, never.alias("last"))
+        if head:
+            seen = seen.unionByName(self.last.read(head["version"]).select("trip_id", never.alias(ARRIVAL), "last"))
+        of_trip = seen.groupBy("trip_id").agg(F.sort_array(F.collect_set(ARRIVAL)).alias("_arrivals"), F.max("last").alias("_last"))
+        start = F.struct(F.col("_last").alias("last"), F.array().cast("array<timestamp_ntz>").alias("kept"))
+        state = of_trip.select("trip_id", F.aggregate("_arrivals", start, self._keep).alias("_state"))
+        self.kept.append(str(epoch), state.select("trip_id", F.explode("_state.kept").alias(ARRIVAL)))
+        remembered = F.col("last") >= F.lit(clock).cast("timestamp_ntz") - self.memory - F.expr(f"interval {ARRIVAL_DELAY}")
+        self.last.write(state.select("trip_id", "_state.last").where(remembered), meta={"epoch": epoch, "clock": clock})
+
+    def read(self) -> DataFrame:
+        return self.kept.read(f"trip_id bigint, {ARRIVAL} timestamp_ntz")

@@ -2,7 +2,7 @@
 
 Each ``start_*`` function takes a streaming DataFrame of trips rows, in
 arrival order, and starts a query that writes to a folder with exactly-once
-semantics (a file sink, or tables that know the micro-batches they have)
+semantics (tables that know the micro-batches they have)
 and keeps its progress and state in a checkpoint folder, so a stopped
 query resumes where it left off. ``read_*`` functions turn a sink folder
 into the current result.
@@ -19,7 +19,7 @@ from hotgrid.operators.cube import KEY, assign_cells
 from hotgrid.operators.points import complete_points, filter_study_area, to_points
 from hotgrid.plans.hot_spots import RESULT_COLUMNS, rank_cube, score_cube
 from hotgrid.sources.sinks import BatchLog
-from hotgrid.streaming.closing import ClosingTotals, first_arrivals, hour_start, latest_arrival, plus_seconds, started
+from hotgrid.streaming.closing import ClosingTotals, FirstArrivals, hour_start, latest_arrival, plus_seconds, started
 
 STEP_GRACE_SECONDS = 48 * 3600
 ZONE_GRACE_HOURS = 3
@@ -88,8 +88,12 @@ def start_zone_counts(trips: DataFrame, out: str, checkpoint: str, available_now
 
 
 def start_dedupe(trips: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Write the first arrivals of each trip to Parquet files under ``out``."""
-    return started(first_arrivals(trips).writeStream.format("parquet").option("path", out), checkpoint, available_now)
+    """Keep the first arrivals of each trip under ``out``."""
+
+    def add(batch: DataFrame, epoch: int) -> None:
+        FirstArrivals(batch.sparkSession, out).add(epoch, batch.select("trip_id", "received_at"))
+
+    return started(trips.writeStream.foreachBatch(add), checkpoint, available_now)
 
 
 def read_cube(spark: SparkSession, out: str) -> DataFrame:
@@ -101,6 +105,10 @@ def read_late_rows(spark: SparkSession, out: str) -> DataFrame:
     return BatchLog(spark, f"{out}/late").read(LATE_SCHEMA)
 
 
+def read_first_arrivals(spark: SparkSession, out: str) -> DataFrame:
+    return FirstArrivals(spark, out).read()
+
+
 def read_zone_counts(spark: SparkSession, out: str) -> DataFrame:
     return ClosingTotals(spark, out, ZONE_HOUR).read().select(*ZONE_HOUR, "trips", F.col("value").alias("passengers"))
 

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from helpers import trip, trips_df
 
-from hotgrid.streaming.closing import ClosingTotals
+from hotgrid.streaming.closing import ClosingTotals, FirstArrivals
 from hotgrid.streaming.jobs import zone_hour_rows
 
 
@@ -34,3 +34,13 @@ def test_zone_hours_take_rows_until_two_hours_after_they_end(spark):
     ]
     got = zone_hour_rows(trips_df(spark, made_up)).select("dropoff_zone_id", "window_start", "weight").collect()
     assert sorted(map(tuple, got), key=repr) == [(7, at(9), 2), (7, at(9), None)]
+
+
+def test_redeliveries_are_dropped_for_two_days_after_the_last_kept_one(spark, tmp_path):
+    at = lambda day, hour=0: datetime(2015, 1, day, hour)
+    made_up = lambda *rows: spark.createDataFrame(rows, "trip_id bigint, received_at timestamp_ntz")
+    first = made_up((1, at(1)), (1, at(1)), (1, at(3)), (2, at(3)))
+    stream = FirstArrivals(spark, str(tmp_path / "first"))
+    for epoch, batch in enumerate([first, first, made_up((1, at(3, 1)), (2, at(5)), (1, at(5))), made_up((2, at(5, 1)))]):
+        stream.add(max(0, epoch - 1), batch)  # the first batch comes twice
+    assert sorted(map(tuple, stream.read().collect())) == [(1, at(1)), (1, at(3, 1)), (2, at(3)), (2, at(5, 1))]
