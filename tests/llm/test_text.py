@@ -360,6 +360,17 @@ def test_vector_links_match_all_pairs(spark):
     assert vectors.near_vectors(table.limit(0)).count() == 0
 
 
+def test_vector_groups_all_meet_with_few_copies_at_a_time(spark):
+    groups, rounds = 21, 11
+    trees = spark.createDataFrame([(16, 0, g, groups, b"") for g in range(groups)], "dims int, cell int, group long, groups int, tree binary")
+    met = Counter()
+    for number in range(rounds):
+        rows = vectors.meetings(trees, number, rounds).collect()
+        assert max(Counter(r.group for r in rows).values()) <= vectors.COPIES
+        met.update((r.a, r.b) for r in rows)
+    assert met == {(a, b): 1 if a == b else 2 for a in range(groups) for b in range(a, groups)}
+
+
 def test_page_text_without_what_surrounds_it(spark):
     page = """<html><head><title>T</title><style>p{}</style></head><body><div id="header"><p>The best site for all news of the day.</p></div>
     <ul class="menu"><li><a href="/">Home</a></li><li><a href="/n">News</a></li></ul><div class="cookie-notice"><p>We use cookies on this site, please accept.</p></div>
