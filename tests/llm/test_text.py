@@ -144,6 +144,25 @@ def test_lines_of_one_template_are_not_gathered(spark):
     assert "collect_" not in plan and "Join" in plan and "ReusedExchange" in plan
 
 
+def test_texts_of_lines_are_not_shuffled_to_learn_their_group(spark, monkeypatch):
+    plans, write = {}, lines.written
+
+    def noting(df, name, by=None):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, name, by)
+
+    monkeypatch.setattr(lines, "written", noting)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        texts = [f"a line of this page that others have with another number {i}" for i in range(9)]
+        got = lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sum(r.n_dropped for r in got) == 8
+    assert "Bucketed: true" in plans["keys"]
+
+
 def test_pieces_give_the_text_back_and_the_best_path(spark, odd):
     from sentencepiece import SentencePieceProcessor
 
