@@ -74,3 +74,25 @@ def test_dense_places_match_all_pairs(spark):
     got = density.density_clusters(spark.createDataFrame(rows, "trip_id long, lon double, lat double, passengers int").repartition(3), one_in=40).collect()
     assert len(want) > 3 and {r.cluster_id for r in got} == set(want)
     assert all(tuple(r)[1:] == pytest.approx(want[r.cluster_id]) for r in got)
+
+
+def test_few_positions_are_counted_one_by_one(monkeypatch):
+    rng = np.random.default_rng(8)
+    x, y = (rng.normal(size=(2, 4000)) * 1500).round().astype(int)
+    near = ((x[:, None] - x) ** 2 + (y[:, None] - y) ** 2 <= 1000**2).sum(axis=1)
+    asked, count = [], density.within_reach
+
+    def noting(qx, *others):
+        asked.append(len(qx))
+        return count(qx, *others)
+
+    monkeypatch.setattr(density, "within_reach", noting)
+    for least in (100, 400, 700):
+        assert (density.has_near(x, y, x, y, np.ones(len(x), int), 1000, least) == (near >= least)).all()
+    assert sum(asked) < 3 * len(x) / 5
+
+
+def test_sets_of_positions_that_just_touch():
+    a, b = np.array([0, 3]), np.array([0, 4])
+    assert density.any_near(a, b, a + 600, b + 800, 1000) and density.any_near(a, b, a + 603, b + 804, 1000)
+    assert not density.any_near(a, b, a + 604, b + 804, 1000)
