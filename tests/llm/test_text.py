@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 from math import log10
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hotgrid.llm import credentials, jobs, language_model, lines, mixing, pages, pieces, quality, rules, simhash, vectors
 from hotgrid.llm.common import components
+from hotgrid.session import job_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, bits int, size string, id long"
 
@@ -163,6 +165,17 @@ def test_texts_of_lines_are_not_shuffled_to_learn_their_group(spark, monkeypatch
     assert "Bucketed: true" in plans["keys"]
 
 
+def test_tables_of_no_further_use_are_deleted(spark):
+    folder = Path(job_dir(spark, "llm"))
+    there = lambda: {(p.parent.name, p.name) for p in folder.glob("*/*")}
+    before, entries = there(), spark.catalog.listTables()
+    texts = [f"a line of this page that others have with another number {i}" for i in range(9)]
+    got = lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert sorted(name for name, _ in there() - before) == ["lines", "vocabulary"]
+    assert len(spark.catalog.listTables()) == len(entries) + 1
+    assert sum(r.n_dropped for r in got.collect()) == 8
+
+
 def test_pieces_give_the_text_back_and_the_best_path(spark, odd):
     from sentencepiece import SentencePieceProcessor
 
