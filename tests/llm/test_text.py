@@ -265,6 +265,28 @@ def test_language_model_knows_the_order_of_words(spark):
     assert got[100].base_score == pytest.approx(got[101].base_score) and got[100].score > got[101].score + 20
 
 
+def test_pairs_of_words_are_packed_in_blocks(spark, monkeypatch):
+    """Made-up texts of nearly as many different pairs as words: no table has a row for each, and blocks give the scores of one."""
+    rng = random.Random(11)
+    words = [f"w{i}" for i in range(300)]
+    docs = spark.createDataFrame([(i, " ".join(rng.choices(words, k=200))) for i in range(200)], "doc_id long, text string").coalesce(2)
+    whole = _by_id(language_model.score_texts(docs, F.col("doc_id") < 150))
+    rows, write = [], language_model.written
+
+    def counted(df, *args, **more):
+        found = write(df, *args, **more)
+        rows.append(found.count())
+        return found
+
+    monkeypatch.setattr(language_model, "written", counted)
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 8000)
+    cut = _by_id(language_model.score_texts(docs, F.col("doc_id") < 150))
+    assert max(rows) < 2000
+    for i, r in whole.items():
+        assert cut[i].base_score == pytest.approx(r.base_score) and cut[i].n_known == r.n_known
+        assert cut[i].score == pytest.approx(r.score, rel=0.02)
+
+
 def test_quality_is_learned_from_labels(spark, odd):
     rng = random.Random(4)
     good = lambda: " ".join(rng.choice(["river", "stone", "letter", "garden", "window"]) + "ing" * rng.randint(0, 1) for _ in range(40))
