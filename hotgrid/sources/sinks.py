streaming_hot_spots: rank the scores already written for the current cube

Symptom: Reading the hot spots scored the whole cube again, although the last batch had just written its scores.
Evidence: Over 140,000 trips (0.01 GB) the neighbour stages ran once more for the moments, once to sample for the sort and once to sort.
Fix: If the newest batch closed a step, its stored scores are ranked; otherwise the cube is scored as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1605 -> 982 s, shuffle 0.90 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 7.30 -> 3.83 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 92 -> 92 MB; at 6 GB of input CPU 5951 -> 2535 s, shuffle 2.93 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 42.92 -> 22.44 GB, longest task 43 -> 10 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 1792 -> 914 s, shuffle 0.90 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 7.30 -> 3.83 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 92 -> 92 MB.

@@ -190,3 +190,8 @@ class BatchLog:
             return self.spark.createDataFrame([], schema)
         wanted = self.commits() if attempts is None else attempts
         return rows.join(wanted.select("attempt"), "attempt", "left_semi").drop("attempt")
+
+    def read_batch(self, batch_id: str, schema: str) -> DataFrame | None:
+        """The rows of one batch; None if the table lacks it."""
+        commit = self.commits().where(F.col("batch_id") == batch_id).first()
+        return commit and self.spark.read.schema(schema).parquet(f"{self.root}/rows/attempt={commit.attempt}")

@@ -82,6 +82,11 @@ class ClosingTotals:
         self.open.write(totals.where(~over), meta={"epoch": epoch, "clock": clock})
         return some
 
+    def newest_batch(self) -> int | None:
+        """The number of the last micro-batch merged; None before the first."""
+        head = self.open.latest()
+        return head and head["meta"]["epoch"]
+
     def read(self) -> DataFrame:
         """The final totals, and those so far of windows still open."""
         still_open = self.open.read().drop("_close")

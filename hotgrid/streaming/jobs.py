@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hotgrid.config import DEFAULT_GRID, GridSpec
 from hotgrid.operators.cube import KEY, assign_cells
 from hotgrid.operators.points import complete_points, filter_study_area, to_points
+from hotgrid.operators.scoring import sort_by_score
 from hotgrid.plans.hot_spots import RESULT_COLUMNS, rank_cube, score_cube
 from hotgrid.sources.sinks import BatchLog
 from hotgrid.streaming.closing import ClosingTotals, FirstArrivals, hour_start, latest_arrival, plus_seconds, started
@@ -25,6 +26,7 @@ STEP_GRACE_SECONDS = 48 * 3600
 ZONE_GRACE_HOURS = 3
 ZONE_HOUR = ("dropoff_zone_id", "window_start")
 LATE_SCHEMA = "trip_id bigint, received_at timestamp_ntz, time_step bigint, lateness_seconds bigint"
+SCORE_SCHEMA = "cell_x bigint, cell_y bigint, time_step bigint, z_score double, p_value double"
 
 
 def cube_rows(trips: DataFrame, spec: GridSpec = DEFAULT_GRID) -> DataFrame:
@@ -114,5 +116,13 @@ def read_zone_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_hot_spots(spark: SparkSession, out: str) -> DataFrame:
-    """Scores over the cube of every on-time row processed so far."""
-    return rank_cube(read_cube(spark, out).select(*KEY, "value"))
+    """Scores over the cube of every on-time row processed so far, hottest first.
+
+    Scores that the newest batch wrote are those of the current cube and are
+    only ranked; after a batch that closed no step the cube is scored anew.
+    """
+    totals = ClosingTotals(spark, f"{out}/cube", KEY)
+    scores = BatchLog(spark, f"{out}/scores").read_batch(str(totals.newest_batch()), SCORE_SCHEMA)
+    if scores is None:
+        return rank_cube(totals.read().select(*KEY, "value"))
+    return sort_by_score(scores)

@@ -2,10 +2,12 @@
 
 from datetime import datetime
 
-from helpers import trip, trips_df
+from helpers import cell_trip, trip, trips_df
 
+from hotgrid.operators.cube import KEY
+from hotgrid.plans.hot_spots import rank_cube
 from hotgrid.streaming.closing import ClosingTotals, FirstArrivals
-from hotgrid.streaming.jobs import zone_hour_rows
+from hotgrid.streaming.jobs import read_cube, read_hot_spots, start_streaming_cube, zone_hour_rows
 
 
 def rows(spark, *made_up):
@@ -44,3 +46,22 @@ def test_redeliveries_are_dropped_for_two_days_after_the_last_kept_one(spark, tm
     for epoch, batch in enumerate([first, first, made_up((1, at(3, 1)), (2, at(5)), (1, at(5))), made_up((2, at(5, 1)))]):
         stream.add(max(0, epoch - 1), batch)  # the first batch comes twice
     assert sorted(map(tuple, stream.read().collect())) == [(1, at(1)), (1, at(3, 1)), (2, at(3)), (2, at(5, 1))]
+
+
+def deliver(spark, folder, trips, scores=False):
+    """Add made-up trips to the feed in ``folder`` and process them."""
+    trips.coalesce(1).write.mode("append").parquet(f"{folder}/feed")
+    feed = spark.readStream.schema(trips.schema).parquet(f"{folder}/feed")
+    start_streaming_cube(feed, f"{folder}/out", f"{folder}/checkpoint", scores=scores).awaitTermination()
+
+
+def test_scores_of_the_newest_batch_are_ranked_without_scoring_again(spark, tmp_path):
+    cells = [(-73900 + x, 40700 + y, t, 1 + (x * y + t) % 5) for x in range(3) for y in range(3) for t in (0, 4)]
+    trips = trips_df(spark, [cell_trip(i, *cell) for i, cell in enumerate([*cells, cells[0], (-73800, 40600, 4, 2)])])
+    later = trips_df(spark, [cell_trip(99, -73899, 40701, 4, 7)])
+    for batch, scored_again in ((trips, False), (later, True)):  # the later trip closes no step
+        deliver(spark, tmp_path, batch, scores=True)
+        got = read_hot_spots(spark, f"{tmp_path}/out")
+        assert ("Generate" in got._jdf.queryExecution().optimizedPlan().toString()) == scored_again
+        want = rank_cube(read_cube(spark, f"{tmp_path}/out").select(*KEY, "value"))
+        assert got.columns == want.columns and got.collect() == want.collect() != []
