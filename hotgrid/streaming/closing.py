streaming_cube: read each micro-batch twice instead of five times

Symptom: Every micro-batch was read for late rows, for its latest arrival, to see whether a step closed, for closed and for open totals, each time with all 24 columns.
Evidence: Over 140,000 trips (0.01 GB) 1,341,927 rows were read; each plan in a batch began with a scan of every column of the stream.
Fix: The stream has only the 6 columns in use, the pass for late rows also finds the latest arrival, and totals are summed once and kept on disk until both tables are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1028 -> 614 s, shuffle 0.25 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 7.23 -> 3.71 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 84 -> 75 MB; at 6 GB of input CPU 4618 -> 1374 s, shuffle 1.06 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 42.72 -> 22.16 GB, longest task 43 -> 8 s, peak JVM execution memory of a task 168 -> 134 MB; with hot keys, at 1 GB of input CPU 1119 -> 568 s, shuffle 0.25 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 7.22 -> 3.70 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 84 -> 75 MB.

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -48,7 +49,7 @@ class ClosingTotals:
 
     Every micro-batch is summed with built-in aggregates and merged into a small
     table of the windows still open. Those that have closed move to the final
-    table. Both writes know the batch they belong to, so a batch that is
+    table. The sums are kept on disk until both tables are written. Both writes know the batch they belong to, so a batch that is
     processed again after a stop changes nothing.
     """
 
@@ -75,11 +76,15 @@ class ClosingTotals:
         if head:
             totals = self._summed(totals.unionByName(self.open.read(head["version"])), "_close")
         over = F.coalesce(F.col("_close") <= F.lit(clock).cast("timestamp_ntz") - F.expr(f"interval {ARRIVAL_DELAY}"), F.lit(False))
-        closed = totals.where(over).drop("_close")
-        some = not closed.isEmpty()
-        if some:
-            self.final.append(str(epoch), closed)
-        self.open.write(totals.where(~over), meta={"epoch": epoch, "clock": clock})
+        totals = totals.persist(StorageLevel.DISK_ONLY)
+        try:
+            closed = totals.where(over).drop("_close")
+            some = not closed.isEmpty()
+            if some:
+                self.final.append(str(epoch), closed)
+            self.open.write(totals.where(~over), meta={"epoch": epoch, "clock": clock})
+        finally:
+            totals.unpersist()
         return some
 
     def newest_batch(self) -> int | None:

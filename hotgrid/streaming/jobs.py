@@ -10,7 +10,7 @@ into the current result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,11 +20,12 @@ from hotgrid.operators.points import complete_points, filter_study_area, to_poin
 from hotgrid.operators.scoring import sort_by_score
 from hotgrid.plans.hot_spots import RESULT_COLUMNS, rank_cube, score_cube
 from hotgrid.sources.sinks import BatchLog
-from hotgrid.streaming.closing import ClosingTotals, FirstArrivals, hour_start, latest_arrival, plus_seconds, started
+from hotgrid.streaming.closing import ARRIVAL, ClosingTotals, FirstArrivals, hour_start, latest_arrival, plus_seconds, started
 
 STEP_GRACE_SECONDS = 48 * 3600
 ZONE_GRACE_HOURS = 3
 ZONE_HOUR = ("dropoff_zone_id", "window_start")
+CUBE_INPUT = ("trip_id", ARRIVAL, "dropoff_ts", "dropoff_lon", "dropoff_lat", "passenger_count")
 LATE_SCHEMA = "trip_id bigint, received_at timestamp_ntz, time_step bigint, lateness_seconds bigint"
 SCORE_SCHEMA = "cell_x bigint, cell_y bigint, time_step bigint, z_score double, p_value double"
 
@@ -67,17 +68,24 @@ def start_streaming_cube(trips: DataFrame, out: str, checkpoint: str, available_
     With ``scores``, a batch that closes a step also writes the scores over
     the current cube as a new snapshot under ``out/scores``, unsorted; readers
     rank them.
+
+    A batch is read twice: for its late rows, which also finds its latest
+    arrival, and for its totals. Every read of a batch takes all columns of the
+    stream, so the stream has only those that are used.
     """
 
     def add(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        BatchLog(spark, f"{out}/late").append(str(epoch), late_rows(batch))
+        arrivals = Observation()
+        late = late_rows(batch.observe(arrivals, F.max(ARRIVAL).cast("string").alias("latest")))
+        written = BatchLog(spark, f"{out}/late").append(str(epoch), late)
+        arrived = arrivals.get["latest"] if written else latest_arrival(batch)
         totals = ClosingTotals(spark, f"{out}/cube", KEY)
-        if totals.add(epoch, cube_rows(batch).where("_on_time"), latest_arrival(batch)) and scores:
+        if totals.add(epoch, cube_rows(batch).where("_on_time"), arrived) and scores:
             found = score_cube(totals.read().select(*KEY, "value")).select(*RESULT_COLUMNS)
             BatchLog(spark, f"{out}/scores").append(str(epoch), found)
 
-    return started(trips.writeStream.foreachBatch(add), checkpoint, available_now)
+    return started(trips.select(*CUBE_INPUT).writeStream.foreachBatch(add), checkpoint, available_now)
 
 
 def start_zone_counts(trips: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

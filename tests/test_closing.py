@@ -3,11 +3,13 @@
 from datetime import datetime
 
 from helpers import cell_trip, trip, trips_df
+from pyspark.sql import functions as F
 
 from hotgrid.operators.cube import KEY
 from hotgrid.plans.hot_spots import rank_cube
+from hotgrid.sources.sinks import BatchLog
 from hotgrid.streaming.closing import ClosingTotals, FirstArrivals
-from hotgrid.streaming.jobs import read_cube, read_hot_spots, start_streaming_cube, zone_hour_rows
+from hotgrid.streaming.jobs import late_rows, read_cube, read_hot_spots, read_late_rows, start_streaming_cube, zone_hour_rows
 
 
 def rows(spark, *made_up):
@@ -65,3 +67,28 @@ def test_scores_of_the_newest_batch_are_ranked_without_scoring_again(spark, tmp_
         assert ("Generate" in got._jdf.queryExecution().optimizedPlan().toString()) == scored_again
         want = rank_cube(read_cube(spark, f"{tmp_path}/out").select(*KEY, "value"))
         assert got.columns == want.columns and got.collect() == want.collect() != []
+
+
+def test_a_batch_is_read_once_for_late_rows_and_once_for_totals(spark, tmp_path):
+    used, unused = (spark.sparkContext.accumulator(0) for _ in range(2))
+    counted = lambda seen, kind: F.udf(lambda x: (seen.add(1), x)[1], kind)
+    in_order = [cell_trip(i, -73900, 40700, t, 1) for i, t in enumerate((0, 0, 1, 4))]
+    late = trip(9, datetime(2015, 1, 2), -73.8995, 40.7005, 3, received_at=datetime(2015, 1, 9))
+    nowhere = trip(10, datetime(2015, 1, 2), None, 40.7005, None, received_at=datetime(2015, 2, 1))  # arrives last
+    trips_df(spark, [*in_order, late, nowhere]).coalesce(1).write.parquet(f"{tmp_path}/feed")
+    feed = spark.readStream.schema(trips_df(spark, []).schema).parquet(f"{tmp_path}/feed")
+    feed = feed.withColumns({"trip_id": counted(used, "bigint")("trip_id"), "vendor_id": counted(unused, "string")("vendor_id")})
+    out = f"{tmp_path}/out"
+    start_streaming_cube(feed, out, f"{tmp_path}/checkpoint").awaitTermination()
+    assert (used.value, unused.value) == (2 * 6, 0)
+    assert sorted(r.time_step for r in read_cube(spark, out).collect()) == [0, 1, 4]
+    assert [r.trip_id for r in read_late_rows(spark, out).collect()] == [9]
+    assert ClosingTotals(spark, f"{out}/cube", KEY).open.latest()["meta"]["clock"] == "2015-02-01 00:00:00"
+
+
+def test_a_batch_whose_late_rows_were_written_before_a_stop_is_finished(spark, tmp_path):
+    trips = trips_df(spark, [cell_trip(i, -73900, 40700, t, 1) for i, t in enumerate((0, 4))])
+    BatchLog(spark, f"{tmp_path}/out/late").append("0", late_rows(trips))
+    deliver(spark, tmp_path, trips)
+    totals = ClosingTotals(spark, f"{tmp_path}/out/cube", KEY)
+    assert totals.final.applied(["0"]) and totals.open.read().count() == 1 and totals.read().count() == 2
